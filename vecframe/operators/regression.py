@@ -172,8 +172,11 @@ def scale_moments(m: DataFrame, factors: Column) -> DataFrame:
         * F.get(factors, F.floor(q / p).cast("int"))
         * F.get(factors, (q % p).cast("int")),
     )
+    # New names first: an alias reused in the same select could be picked up by the
+    # lambdas above in place of the input column.
     others = [c for c in m.columns if c not in ("mean", "cov")]
-    return m.select(*others, mean.alias("mean"), cov.alias("cov"))
+    scaled = m.select(*others, mean.alias("_scaled_mean"), cov.alias("_scaled_cov"))
+    return scaled.withColumnsRenamed({"_scaled_mean": "mean", "_scaled_cov": "cov"})
 
 
 def unit_scale_factors(k: int) -> Column:
@@ -242,6 +245,11 @@ def _ols_two(m: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _kernel_input(by: Sequence[str]) -> list[str]:
+    """Columns handed to a per-group kernel: the keys (and carried columns), n, moments."""
+    return [*by, "n", *[c for c in ("mean", "cov") if c not in by]]
+
+
 def _model_schema(m: DataFrame, by: Sequence[str], extra: Sequence[T.StructField]) -> T.StructType:
     fields = [m.schema[b] for b in by]
     fields += [
@@ -295,7 +303,12 @@ def _solve_general(m: DataFrame, by: Sequence[str], fixed_k: int | None = None)
             out["weights"] = pd.Series(weights, dtype="object", index=pdf.index)
             yield out
 
-    return m.select(*by, "n", "mean", "cov").mapInPandas(solve, schema)
+    return m.select(*_kernel_input(by)).mapInPandas(solve, schema)
+
+
+def ols_general(m: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Exact least squares from a moment table of any feature count (per-group solve)."""
+    return _solve_general(m, by)
 
 
 def ols(
@@ -456,17 +469,19 @@ def gd_from_moments(
             out["converged"] = pd.Series(conv, dtype="bool", index=pdf.index)
             yield out
 
-    return m.select(*by, "n", "mean", "cov").mapInPandas(run, schema)
+    return m.select(*_kernel_input(by)).mapInPandas(run, schema)
 
 
-def with_mse(model: DataFrame, m: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Attach the training ``mse`` of each group's model, computed from its moments."""
-    joined = model.join(m.select(*by, "mean", "cov"), on=list(by), how="left") if by else model.crossJoin(
-        m.select("mean", "cov")
-    )
-    return joined.withColumn("mse", mse_from_moments(F.col("intercept"), F.col("weights"))).drop(
-        "mean", "cov"
-    )
+def with_mse(fitted: DataFrame) -> DataFrame:
+    """Attach the training ``mse`` to a model table that still carries ``mean`` and
+    ``cov`` (fit with ``by=[*by, "mean", "cov"]``), then drop the moments."""
+    mse = mse_from_moments(F.col("intercept"), F.col("weights"))
+    return fitted.withColumn("mse", mse).drop("mean", "cov")
+
+
+def ols_with_mse(m: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
+    """Exact fit per group plus its training mean squared error, from one moment table."""
+    return with_mse(ols_from_moments(m, k, [*by, "mean", "cov"]))
 
 
 # ---------------------------------------------------------------------------------------

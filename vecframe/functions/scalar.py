@@ -61,9 +61,19 @@ def is_blank(c: ColumnOrName) -> Column:
     return trim_control(c) == F.lit("")
 
 
+# Unicode White_Space: the separators (Zs, Zl, Zp) plus tab, line feed, vertical tab,
+# form feed, carriage return and next line.
+UNICODE_SPACE = r"[\p{Z}\t\n\x0B\f\r\x{85}]"
+
+
 def trim_unicode(c: ColumnOrName) -> Column:
     """Strip leading and trailing white space, Unicode white space included."""
-    return F.regexp_replace(_col(c), r"^[\p{Z}\s\x{FEFF}]+|[\p{Z}\s\x{FEFF}]+$", "")
+    return F.regexp_replace(_col(c), f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$", "")
+
+
+def is_white(c: ColumnOrName) -> Column:
+    """True for an empty string or one made only of (Unicode) white space."""
+    return _col(c).rlike(f"^{UNICODE_SPACE}*$")
 
 
 def empty_to_null(c: ColumnOrName) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from vecframe.functions.scalar import (
     field,
     is_blank,
+    is_white,
     parse_double,
     parse_int,
     parse_long,
@@ -75,7 +76,7 @@ def people_text_reason(fields: Column) -> Column:
     age = parse_long(field(fields, 2))
     return (
         F.when(F.size(fields) < 2, F.lit("short"))
-        .when(F.trim(F.regexp_replace(name, r"\s", " ")) == F.lit(""), F.lit("name"))
+        .when(is_white(name), F.lit("name"))
         .when(age.isNull(), F.lit("age"))
         .when(F.size(fields) > 2, F.lit("extra"))
     )

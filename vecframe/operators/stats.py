@@ -57,7 +57,8 @@ def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
 
 def centred_norm(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Length of ``x`` centred on its mean, over rows where both ``x`` and ``y`` are set."""
-    return F.sqrt(F.regr_syy(_col(y), _col(x)))
+    # regr_syy(a, b) is the centred sum of squares of its first argument.
+    return F.sqrt(F.regr_syy(_col(x), _col(y)))
 
 
 def describe(x: ColumnOrName, prefix: str = "") -> list[Column]:

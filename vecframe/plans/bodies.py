@@ -78,3 +78,20 @@ def body_csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
     files.write_csv(bodies, path)
     typed = files.read_csv(spark, path, BODY_SCHEMA)
     return conform_schema(typed, BODY_SCHEMA)
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
+BODY_VOLUMES_SQL = "SELECT id, width * height * depth AS volume FROM bodies"
+
+COLOR_VOLUME_REFERENCE_SQL = """
+SELECT color, count(*)::BIGINT AS n, sum(width * height * depth) AS volume_sum FROM bodies GROUP BY color
+"""
+
+MATERIAL_STATS_SQL = """
+SELECT lower(trim(material)) AS material, count(*)::BIGINT AS n, count(width * height * depth)::BIGINT AS n_volume,
+       avg(width * height * depth) AS mean_volume, stddev_samp(width * height * depth) AS stddev_volume,
+       max(width * height * depth) AS max_volume
+FROM bodies GROUP BY lower(trim(material))
+"""
+
+BODY_ROWS_SQL = "SELECT id, width, height, depth, material, color FROM bodies"

@@ -180,3 +180,37 @@ def standardized_fit(rows: DataFrame, by: list[str]) -> DataFrame:
         *by, "n", F.lit(None).cast("double").alias("intercept"), F.lit(None).cast("array<double>").alias("weights")
     )
     return raw.unionByName(unfit)
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
+_DEC = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+LABELED_POINTS_SQL = f"""
+WITH cut AS (
+    SELECT file_name, line_no, value, instr(value, ',') AS c FROM labeled_lines WHERE value <> ''
+), parts AS (
+    SELECT file_name, line_no,
+           CASE WHEN c > 0 THEN substr(value, 1, c - 1) ELSE value END AS head,
+           CASE WHEN c > 0 THEN string_split(substr(value, c + 1), ' ') END AS tail
+    FROM cut
+)
+SELECT file_name, line_no,
+       CASE WHEN regexp_full_match(head, {_DEC}) THEN TRY_CAST(head AS DOUBLE) END AS label,
+       list_transform(tail, lambda t: CASE WHEN regexp_full_match(t, {_DEC}) THEN TRY_CAST(t AS DOUBLE) END) AS features
+FROM parts
+"""
+
+FEATURE_STATS_SQL = f"""
+WITH pts AS ({LABELED_POINTS_SQL}), ok AS (
+    SELECT * FROM pts WHERE label IS NOT NULL AND features IS NOT NULL
+      AND len(list_filter(features, lambda v: v IS NULL)) = 0
+), kept AS (
+    SELECT * FROM ok QUALIFY len(features) = max(len(features)) OVER (PARTITION BY file_name)
+), cells AS (
+    SELECT file_name, label, unnest(features) AS v, unnest(range(1, len(features) + 1)) AS feature FROM kept
+)
+SELECT file_name, feature::INTEGER AS feature, count(v)::BIGINT AS n, avg(v) AS mean, stddev_samp(v) AS stddev,
+       max(v) AS max, sqrt(sum(v * v)) AS norm,
+       CASE WHEN regr_sxx(label, v) > 0 AND regr_syy(label, v) > 0
+            THEN regr_sxy(label, v) / sqrt(regr_sxx(label, v) * regr_syy(label, v)) END AS r_label
+FROM cells GROUP BY file_name, feature
+"""

@@ -125,3 +125,79 @@ def customer_spend_vs_age_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.ols_from_moments(m, 1, ["subscribed", "r"]).select(
         "subscribed", "n", "intercept", "weights", "r"
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
+_WS = r"[\p{Z}\t\n\x0B\f\r\x{85}]"
+MEMBERS_CLEAN_SQL = f"""
+SELECT uid,
+       nullif(regexp_replace(name, '^{_WS}+|{_WS}+$', '', 'g'), '') AS name,
+       nullif(lower(regexp_replace(email, '^{_WS}+|{_WS}+$', '', 'g')), '') AS email,
+       CASE WHEN age BETWEEN 1 AND 120 THEN age END AS age,
+       CASE WHEN latitude BETWEEN -90 AND 90 THEN latitude END AS latitude,
+       CASE WHEN longitude BETWEEN -180 AND 180 THEN longitude END AS longitude,
+       subscribed
+FROM members
+"""
+
+MEMBER_AGE_STATS_SQL = """
+SELECT subscribed, count(*)::BIGINT AS n_members, count(age)::BIGINT AS n_age, avg(age) AS mean_age,
+       stddev_samp(age) AS stddev_age, max(age) AS max_age
+FROM members GROUP BY subscribed
+"""
+
+NAME_LENGTHS_SQL = "SELECT uid, length(name)::INTEGER AS name_length FROM members"
+
+ACTION_COUNTS_SQL = """
+SELECT action, count(*)::BIGINT AS n_rows,
+       count(DISTINCT {'u': uid, 'a': action, 't': "at"})::BIGINT AS n_unique
+FROM member_actions GROUP BY action
+"""
+
+ACTIVITY_SUMMARY_SQL = """
+SELECT uid, count(*)::BIGINT AS n_actions, count(DISTINCT action)::BIGINT AS n_codes,
+       min("at") AS first_at, max("at") AS last_at
+FROM (SELECT DISTINCT uid, action, "at" FROM member_actions) GROUP BY uid
+"""
+
+_SPEND_CTE = """
+effective AS (
+    SELECT * FROM purchases
+    QUALIFY row_number() OVER (
+        PARTITION BY purchase_id
+        ORDER BY ingested_at DESC NULLS LAST, amount DESC NULLS LAST, customer_id DESC NULLS LAST,
+                 date DESC NULLS LAST, time DESC NULLS LAST, tz DESC NULLS LAST) = 1
+), spend AS (
+    SELECT customer_id AS uid, sum(amount) AS spend FROM effective
+    WHERE amount IS NOT NULL AND customer_id IS NOT NULL GROUP BY customer_id
+)
+"""
+
+ACTIVITY_SPEND_CORRELATION_SQL = f"""
+WITH {_SPEND_CTE}, acts AS (
+    SELECT uid, count(*) AS actions FROM (SELECT DISTINCT uid, action, "at" FROM member_actions) GROUP BY uid
+), rows AS (
+    SELECT m.subscribed, coalesce(a.actions, 0)::DOUBLE AS actions, s.spend
+    FROM members m JOIN spend s ON s.uid = m.uid LEFT JOIN acts a ON a.uid = m.uid
+)
+SELECT subscribed, count(*)::BIGINT AS n,
+       CASE WHEN var_pop(actions) > 0 AND var_pop(spend) > 0
+            THEN covar_pop(actions, spend) / sqrt(var_pop(actions) * var_pop(spend)) END AS r
+FROM rows GROUP BY subscribed
+"""
+
+SPEND_VS_AGE_FIT_SQL = f"""
+WITH {_SPEND_CTE}, rows AS (
+    SELECT m.subscribed, m.age::DOUBLE AS age, s.spend FROM members m JOIN spend s ON s.uid = m.uid
+    WHERE m.age IS NOT NULL
+), f AS (
+    SELECT subscribed, count(*) AS n, avg(age) AS mx, avg(spend) AS my, covar_pop(age, spend) AS cxy,
+           var_pop(age) AS vx, var_pop(spend) AS vy
+    FROM rows GROUP BY subscribed
+)
+SELECT subscribed, n::BIGINT AS n,
+       CASE WHEN n > 1 AND vx > 0 THEN my - cxy / vx * mx END AS intercept,
+       CASE WHEN n > 1 AND vx > 0 THEN [cxy / vx] END AS weights,
+       CASE WHEN vx > 0 AND vy > 0 THEN cxy / sqrt(vx * vy) END AS r
+FROM f
+"""

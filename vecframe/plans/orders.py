@@ -86,3 +86,22 @@ def order_revenue_multi_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.ols_arrays(stacked, "revenue", "features", ["model"]).select(
         "model", "n", "intercept", "weights"
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
+REVENUE_FIT_BY_FLAG_SQL = """
+WITH per_order AS (
+    SELECT l_returnflag, l_orderkey, sum(l_quantity) AS x, sum(l_extendedprice) AS y
+    FROM lineitem GROUP BY l_returnflag, l_orderkey
+), m AS (
+    SELECT l_returnflag, count(*) AS n, avg(x) AS mx, avg(y) AS my,
+           covar_pop(x, y) AS cxy, var_pop(x) AS vx, var_pop(y) AS vy
+    FROM per_order WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY l_returnflag
+)
+SELECT l_returnflag, n::BIGINT AS n,
+       CASE WHEN vx > 0 THEN my - (cxy / vx) * mx END AS intercept,
+       CASE WHEN vx > 0 THEN cxy / vx END AS slope,
+       CASE WHEN vx > 0 AND vy > 0 THEN cxy / sqrt(vx * vy) END AS r,
+       CASE WHEN vx > 0 THEN sqrt(greatest(vy - (cxy / vx) * cxy, 0)) END AS rmse
+FROM m
+"""

@@ -134,3 +134,44 @@ def pair_gd_step_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
         )
         out = fitted if out is None else out.unionByName(fitted)
     return out
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
+_DEC = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+PAIR_ROWS_CTE = f"""
+pr AS (
+    SELECT file_name, line_no,
+           CASE WHEN regexp_full_match(f[1], {_DEC}) THEN TRY_CAST(f[1] AS DOUBLE) END AS x,
+           CASE WHEN regexp_full_match(f[2], {_DEC}) THEN TRY_CAST(f[2] AS DOUBLE) END AS label
+    FROM (SELECT file_name, line_no, string_split(value, ' ') AS f FROM pair_lines WHERE value <> '')
+)
+"""
+
+PAIR_POINTS_SQL = f"WITH {PAIR_ROWS_CTE} SELECT file_name, line_no, label, [x / 1.0] AS features FROM pr"
+
+_LINE_CTE = f"""
+{PAIR_ROWS_CTE}, m AS (
+    SELECT file_name, count(*) AS n, avg(x) AS mx, avg(label) AS my, covar_pop(x, label) AS cxy, var_pop(x) AS vx
+    FROM pr WHERE x IS NOT NULL AND label IS NOT NULL GROUP BY file_name
+), line AS (
+    SELECT file_name, n, CASE WHEN vx > 0 THEN cxy / vx END AS slope, my, mx FROM m
+)
+"""
+
+PAIR_LINES_SQL = f"""
+WITH {_LINE_CTE}
+SELECT file_name, n::BIGINT AS n, my - slope * mx AS intercept,
+       CASE WHEN slope IS NOT NULL THEN [slope] END AS weights
+FROM line
+"""
+
+PAIR_SCORES_SQL = f"""
+WITH {_LINE_CTE}
+SELECT p.file_name, p.line_no, p.label, (l.my - l.slope * l.mx) + l.slope * p.x AS prediction
+FROM pr p LEFT JOIN line l ON l.file_name = p.file_name WHERE p.x IS NOT NULL
+"""
+
+UNIT_SCALED_X_SQL = f"""
+WITH {PAIR_ROWS_CTE}
+SELECT file_name, line_no, x / nullif(sqrt(sum(x * x) OVER (PARTITION BY file_name)), 0) AS x_unit, label FROM pr
+"""

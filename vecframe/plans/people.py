@@ -199,3 +199,132 @@ def student_dept_age_stats(spark: SparkSession, base_dir: str) -> DataFrame:
             F.max("age").alias("max_age"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
+_TRIMMED_AGE = r"regexp_replace(f[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+PEOPLE_TEXT_ROWS_SQL = (
+    """
+WITH parts AS (
+    SELECT file_name, line_no, string_split(value, ',') AS f FROM person_lines
+    WHERE ends_with(file_name, '.txt')
+)
+SELECT file_name, line_no, f[1] AS name,
+       CASE WHEN regexp_full_match("""
+    + _TRIMMED_AGE
+    + """, '[+-]?[0-9]+') THEN TRY_CAST("""
+    + _TRIMMED_AGE
+    + """ AS BIGINT) END AS age
+FROM parts WHERE len(list_filter(f, lambda x: x <> '')) > 0
+"""
+)
+
+PEOPLE_TEXT_REASONS_SQL = (
+    """
+WITH parts AS (
+    SELECT file_name, line_no, string_split(value, ',') AS f FROM person_lines
+    WHERE ends_with(file_name, '.txt')
+)
+SELECT file_name, line_no,
+  CASE
+    WHEN len(f) < 2 THEN 'short'
+    WHEN regexp_full_match(f[1], '[\\p{Z}\\t\\n\\x0B\\f\\r\\x{85}]*') THEN 'name'
+    WHEN NOT regexp_full_match("""
+    + _TRIMMED_AGE
+    + """, '[+-]?[0-9]+') OR TRY_CAST("""
+    + _TRIMMED_AGE
+    + """ AS BIGINT) IS NULL THEN 'age'
+    WHEN len(f) > 2 THEN 'extra'
+  END AS reason
+FROM parts WHERE len(list_filter(f, lambda x: x <> '')) > 0
+"""
+)
+
+_JSON_ROWS_CTE = """
+rows AS (
+    SELECT file_name, line_no,
+           CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object,
+           CASE WHEN json_valid(value) THEN json_type(value, '$.name') END AS name_kind,
+           CASE WHEN json_valid(value) THEN json_type(value, '$.age') END AS age_kind,
+           CASE WHEN json_valid(value) THEN json_type(value, '$.email') END AS email_kind,
+           value
+    FROM person_json
+    WHERE regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> ''
+), people AS (
+    SELECT file_name, line_no,
+           CASE WHEN is_object AND name_kind = 'VARCHAR' THEN json_extract_string(value, '$.name') END AS name,
+           CASE WHEN is_object AND age_kind IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract_string(value, '$.age') AS BIGINT) END AS age,
+           CASE WHEN is_object AND email_kind = 'VARCHAR' THEN json_extract_string(value, '$.email') END AS email,
+           NOT is_object AS bad_line
+    FROM rows
+)
+"""
+
+PEOPLE_JSON_ROWS_SQL = "WITH " + _JSON_ROWS_CTE + " SELECT * FROM people"
+PEOPLE_OVER_50_SQL = "WITH " + _JSON_ROWS_CTE + " SELECT file_name, line_no, name, age FROM people WHERE age > 50"
+PEOPLE_PER_AGE_SQL = "WITH " + _JSON_ROWS_CTE + " SELECT age, count(*)::BIGINT AS n FROM people GROUP BY age"
+
+JSON_FIELD_TYPES_SQL = """
+WITH objs AS (
+    SELECT value FROM person_json
+    WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+), kv AS (
+    SELECT k, json_type(json_extract(value, '$."' || k || '"')) AS kind
+    FROM (SELECT value, unnest(json_keys(value)) AS k FROM objs)
+), per_key AS (
+    SELECT k,
+           count(*) FILTER (WHERE kind <> 'NULL') AS n,
+           count(*) FILTER (WHERE kind IN ('BIGINT', 'UBIGINT')) AS n_int,
+           count(*) FILTER (WHERE kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS n_num,
+           count(*) FILTER (WHERE kind = 'BOOLEAN') AS n_bool
+    FROM kv GROUP BY k
+)
+SELECT k AS field,
+       CASE WHEN n = 0 THEN 'string' WHEN n_int = n THEN 'bigint' WHEN n_num = n THEN 'double'
+            WHEN n_bool = n THEN 'boolean' ELSE 'string' END AS type,
+       (row_number() OVER (ORDER BY k))::INTEGER AS position
+FROM per_key
+"""
+
+JSON_FILE_BINDING_SQL = """
+WITH rows AS (
+    SELECT file_name,
+           CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object,
+           CASE WHEN json_valid(value) THEN json_type(value, '$.name') END AS name_kind,
+           CASE WHEN json_valid(value) THEN json_type(value, '$.age') END AS age_kind
+    FROM person_json
+)
+SELECT file_name,
+       CASE WHEN bool_or(is_object AND (coalesce(name_kind, 'NULL') NOT IN ('VARCHAR', 'NULL')
+                                    OR coalesce(age_kind, 'NULL') NOT IN ('BIGINT', 'UBIGINT', 'NULL')))
+            THEN 'rejected' ELSE 'bound' END AS status,
+       count(*) FILTER (WHERE is_object)::BIGINT AS n_objects
+FROM rows GROUP BY file_name
+"""
+
+_STUDENT_AGE = r"regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+_STUDENT_PARTS_CTE = (
+    """
+parts AS (SELECT file_name, line_no, string_split(value, chr(9)) AS f FROM student_lines),
+roster AS (
+    SELECT file_name, line_no, f[1] AS name, f[2] AS dept,
+           CASE WHEN regexp_full_match("""
+    + _STUDENT_AGE
+    + """, '[+-]?[0-9]+') THEN TRY_CAST("""
+    + _STUDENT_AGE
+    + """ AS INTEGER) END AS age
+    FROM parts WHERE len(list_filter(f, lambda x: x <> '')) > 0
+)
+"""
+)
+STUDENT_ROSTER_SQL = "WITH " + _STUDENT_PARTS_CTE + " SELECT * FROM roster"
+DEPT_AGE_STATS_SQL = (
+    "WITH "
+    + _STUDENT_PARTS_CTE
+    + """
+SELECT lower(trim(dept)) AS dept, count(*)::BIGINT AS n, count(age)::BIGINT AS n_age, avg(age) AS mean_age,
+       stddev_samp(age) AS stddev_age, max(age) AS max_age
+FROM roster WHERE dept IS NOT NULL GROUP BY lower(trim(dept))
+"""
+)

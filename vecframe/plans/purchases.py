@@ -241,3 +241,67 @@ def purchase_event_time_utc(spark: SparkSession, base_dir: str) -> DataFrame:
         local.alias("local_time"),
         F.when(offset_min.isNotNull(), utc).alias("event_time_utc"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
+EFFECTIVE_PURCHASES_CTE = """
+effective AS (
+    SELECT purchase_id, customer_id, date, time, tz, amount, ingested_at
+    FROM purchases
+    QUALIFY row_number() OVER (
+        PARTITION BY purchase_id
+        ORDER BY ingested_at DESC NULLS LAST, amount DESC NULLS LAST, customer_id DESC NULLS LAST,
+                 date DESC NULLS LAST, time DESC NULLS LAST, tz DESC NULLS LAST) = 1
+)
+"""
+
+LATEST_VERSIONS_SQL = f"WITH {EFFECTIVE_PURCHASES_CTE} SELECT * FROM effective"
+
+VALIDATION_REASONS_SQL = """
+SELECT purchase_id, ingested_at,
+  CASE
+    WHEN customer_id IS NULL THEN 'customer_id'
+    WHEN date IS NULL OR NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         OR try_strptime(date, '%Y-%m-%d') IS NULL
+         OR strftime(try_strptime(date, '%Y-%m-%d'), '%Y-%m-%d') <> date THEN 'date'
+    WHEN time IS NULL OR NOT regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]') THEN 'time'
+    WHEN tz IS NULL OR upper(trim(tz)) NOT IN ('UTC', 'PST', 'EST', 'CET', 'JST', 'IST') THEN 'tz'
+    WHEN amount IS NULL THEN 'amount'
+  END AS reason
+FROM purchases
+"""
+
+CUSTOMER_DAILY_SPEND_SQL = f"""
+WITH {EFFECTIVE_PURCHASES_CTE}
+SELECT customer_id, date, count(*)::BIGINT AS n_purchases, sum(amount) AS total_amount
+FROM effective WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+GROUP BY customer_id, date
+"""
+
+ORPHAN_PURCHASES_SQL = f"""
+WITH {EFFECTIVE_PURCHASES_CTE}
+SELECT purchase_id, customer_id FROM effective e
+WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM members m WHERE m.uid = e.customer_id)
+"""
+
+PURCHASES_OVER_1000_SQL = """
+SELECT purchase_id, customer_id, amount, ingested_at FROM purchases WHERE amount > 1000.0
+"""
+
+FIRST_20_PURCHASES_SQL = """
+SELECT purchase_id, ingested_at FROM purchases ORDER BY purchase_id, ingested_at LIMIT 20
+"""
+
+AMOUNT_STATS_BY_TZ_SQL = f"""
+WITH {EFFECTIVE_PURCHASES_CTE}
+SELECT upper(trim(tz)) AS tz, count(*)::BIGINT AS n_purchases, count(amount)::BIGINT AS n_amount,
+       avg(amount) AS mean, stddev_samp(amount) AS stddev, max(amount) AS max
+FROM effective GROUP BY upper(trim(tz))
+"""
+
+DATETIME_LABELS_SQL = """
+SELECT purchase_id, customer_id,
+       coalesce(date, 'null') || ' ' || coalesce(time, 'null') || ' ' || coalesce(tz, 'null') AS dt_label,
+       amount
+FROM purchases
+"""

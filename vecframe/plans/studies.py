@@ -195,3 +195,161 @@ def study_derived_columns(spark: SparkSession, base_dir: str, s: float = 2.5, c:
         S.shift("Y", -c).alias("y_minus_c"),
         S.scalar_minus(c, "Y").alias("c_minus_y"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
+def _num(cell: str) -> str:
+    t = f"regexp_replace({cell}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({t} AS DOUBLE) END"
+    )
+
+
+STUDY_ROWS_CTE = f"""
+study AS (
+    SELECT file_name, line_no, nullif(f[1], '') AS id, {_num('f[2]')} AS X1, {_num('f[3]')} AS X2,
+           {_num('f[4]')} AS Y
+    FROM (SELECT file_name, line_no, string_split(value, ',') AS f FROM measure_lines
+          WHERE regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> '')
+)
+"""
+
+STUDY_RECORDS_SQL = f"WITH {STUDY_ROWS_CTE} SELECT file_name, id, X1, X2, Y FROM study"
+
+_TWO_FIT_CTE = f"""
+{STUDY_ROWS_CTE}, m AS (
+    SELECT file_name, count(*) AS n, avg(X1) AS m1, avg(X2) AS m2, avg(Y) AS my,
+           var_pop(X1) AS s11, var_pop(X2) AS s22, covar_pop(X1, X2) AS s12,
+           covar_pop(X1, Y) AS s1y, covar_pop(X2, Y) AS s2y
+    FROM study WHERE X1 IS NOT NULL AND X2 IS NOT NULL AND Y IS NOT NULL GROUP BY file_name
+), fit AS (
+    SELECT *, s11 * s22 - s12 * s12 AS d,
+           CASE WHEN s11 * s22 <> 0 THEN (s11 * s22 - s12 * s12) / (s11 * s22) END AS ratio
+    FROM m
+), model AS (
+    SELECT file_name, n,
+           CASE WHEN n > 2 AND ratio >= 1e-12 THEN (s22 * s1y - s12 * s2y) / d END AS b1,
+           CASE WHEN n > 2 AND ratio >= 1e-12 THEN (s11 * s2y - s12 * s1y) / d END AS b2,
+           m1, m2, my
+    FROM fit
+)
+"""
+
+TWO_PREDICTOR_FIT_SQL = f"""
+WITH {_TWO_FIT_CTE}
+SELECT file_name, n::BIGINT AS n, my - b1 * m1 - b2 * m2 AS intercept,
+       CASE WHEN b1 IS NOT NULL THEN [b1, b2] END AS weights
+FROM model
+"""
+
+TWO_PREDICTOR_MSE_SQL = f"""
+WITH {_TWO_FIT_CTE}
+SELECT m.file_name, m.n::BIGINT AS n,
+       CASE WHEN m.b1 IS NOT NULL THEN avg(power(s.Y - (m.my - m.b1 * m.m1 - m.b2 * m.m2) - m.b1 * s.X1 - m.b2 * s.X2, 2)) END AS mse
+FROM model m JOIN study s ON s.file_name = m.file_name
+WHERE s.X1 IS NOT NULL AND s.X2 IS NOT NULL AND s.Y IS NOT NULL
+GROUP BY m.file_name, m.n, m.b1
+"""
+
+TWO_PREDICTOR_SCORES_SQL = f"""
+WITH {_TWO_FIT_CTE}
+SELECT s.file_name, s.line_no, s.id,
+       (m.my - m.b1 * m.m1 - m.b2 * m.m2) + m.b1 * s.X1 + m.b2 * s.X2 AS prediction,
+       s.Y - ((m.my - m.b1 * m.m1 - m.b2 * m.m2) + m.b1 * s.X1 + m.b2 * s.X2) AS residual
+FROM study s LEFT JOIN model m ON s.file_name = m.file_name
+WHERE s.X1 IS NOT NULL AND s.X2 IS NOT NULL
+"""
+
+COLLINEARITY_SQL = f"""
+WITH {_TWO_FIT_CTE}
+SELECT file_name, n::BIGINT AS n, ratio AS det_ratio, (ratio IS NULL OR ratio < 1e-12) AS near_singular FROM fit
+"""
+
+# Three predictors X1, X2, X3 = X1 * X2 by Cramer's rule on the centred normal equations.
+THREE_PREDICTOR_FIT_SQL = f"""
+WITH {STUDY_ROWS_CTE}, r AS (
+    SELECT file_name, X1 AS a1, X2 AS a2, X1 * X2 AS a3, Y AS y FROM study
+    WHERE X1 IS NOT NULL AND X2 IS NOT NULL AND Y IS NOT NULL
+), m AS (
+    SELECT file_name, count(*) AS n, avg(a1) AS m1, avg(a2) AS m2, avg(a3) AS m3, avg(y) AS my,
+           var_pop(a1) AS a, covar_pop(a1, a2) AS b, covar_pop(a1, a3) AS c, var_pop(a2) AS e,
+           covar_pop(a2, a3) AS f, var_pop(a3) AS i,
+           covar_pop(a1, y) AS k, covar_pop(a2, y) AS l, covar_pop(a3, y) AS q
+    FROM r GROUP BY file_name
+), d AS (
+    SELECT *, a * (e * i - f * f) - b * (b * i - c * f) + c * (b * f - c * e) AS det,
+           k * (e * i - f * f) - b * (l * i - f * q) + c * (l * f - e * q) AS d1,
+           a * (l * i - f * q) - k * (b * i - c * f) + c * (b * q - l * c) AS d2,
+           a * (e * q - f * l) - b * (b * q - l * c) + k * (b * f - c * e) AS d3
+    FROM m
+), w AS (
+    SELECT file_name, n, m1, m2, m3, my,
+           CASE WHEN n > 3 AND a > 0 AND e > 0 AND i > 0 AND det / (a * e * i) >= 1e-12 THEN true ELSE false END AS ok,
+           d1 / det AS b1, d2 / det AS b2, d3 / det AS b3
+    FROM d
+)
+SELECT file_name, n::BIGINT AS n,
+       CASE WHEN ok THEN my - b1 * m1 - b2 * m2 - b3 * m3 END AS intercept,
+       CASE WHEN ok THEN [b1, b2, b3] END AS weights
+FROM w
+"""
+
+X1_X2_REPORT_SQL = f"""
+WITH {STUDY_ROWS_CTE}
+SELECT file_name, count(*)::BIGINT AS n, avg(X1) AS mean_x1, avg(X2) AS mean_x2,
+       sqrt(var_pop(X1) * count(*)) AS norm_cx1, sqrt(var_pop(X2) * count(*)) AS norm_cx2,
+       CASE WHEN var_pop(X1) > 0 AND var_pop(X2) > 0 THEN covar_pop(X1, X2) / sqrt(var_pop(X1) * var_pop(X2)) END AS r_x1_x2
+FROM study WHERE X1 IS NOT NULL AND X2 IS NOT NULL GROUP BY file_name
+"""
+
+COLUMN_STATS_SQL = f"""
+WITH {STUDY_ROWS_CTE}, long AS (
+    SELECT file_name, 'X1' AS "column", X1 AS v, Y FROM study
+    UNION ALL SELECT file_name, 'X2', X2, Y FROM study
+    UNION ALL SELECT file_name, 'Y', Y, Y FROM study
+)
+SELECT file_name, "column", count(v)::BIGINT AS n, avg(v) AS mean, stddev_samp(v) AS stddev, max(v) AS max,
+       sqrt(sum(v * v)) AS norm, sum(v * Y) AS dot_y
+FROM long GROUP BY file_name, "column"
+"""
+
+PAIR_CORRELATIONS_SQL = f"""
+WITH {STUDY_ROWS_CTE}, long AS (
+    SELECT file_name, 'X1,X2' AS pair, X1 AS a, X2 AS b FROM study
+    UNION ALL SELECT file_name, 'X1,Y', X1, Y FROM study
+    UNION ALL SELECT file_name, 'X2,Y', X2, Y FROM study
+), c AS (
+    SELECT file_name, pair, count(*) FILTER (WHERE a IS NOT NULL AND b IS NOT NULL) AS n,
+           CASE WHEN regr_sxx(b, a) > 0 AND regr_syy(b, a) > 0
+                THEN regr_sxy(b, a) / sqrt(regr_sxx(b, a) * regr_syy(b, a)) END AS r
+    FROM long GROUP BY file_name, pair
+)
+SELECT file_name, pair, n::BIGINT AS n, r, degrees(acos(CASE WHEN r > 1 THEN 1 WHEN r < -1 THEN -1 ELSE r END)) AS angle_deg
+FROM c
+"""
+
+CENTERED_SQL = f"""
+WITH {STUDY_ROWS_CTE}
+SELECT file_name, line_no, id,
+       X1 - avg(X1) OVER (PARTITION BY file_name) AS c_x1,
+       X2 - avg(X2) OVER (PARTITION BY file_name) AS c_x2,
+       Y - avg(Y) OVER (PARTITION BY file_name) AS c_y
+FROM study
+"""
+
+Z_SCORES_SQL = f"""
+WITH {STUDY_ROWS_CTE}
+SELECT file_name, line_no, id,
+       (X1 - avg(X1) OVER w) / nullif(stddev_samp(X1) OVER w, 0) AS z_x1,
+       (X2 - avg(X2) OVER w) / nullif(stddev_samp(X2) OVER w, 0) AS z_x2,
+       (Y - avg(Y) OVER w) / nullif(stddev_samp(Y) OVER w, 0) AS z_y
+FROM study WINDOW w AS (PARTITION BY file_name)
+"""
+
+DERIVED_COLUMNS_SQL = f"""
+WITH {STUDY_ROWS_CTE}
+SELECT file_name, line_no, id, X1 + X2 AS x1_plus_x2, X1 - X2 AS x1_minus_x2, X1 * 2.5 AS x1_times_s,
+       X1 / 2.5 AS x1_div_s, Y + 10.0 AS y_plus_c, Y - 10.0 AS y_minus_c, 10.0 - Y AS c_minus_y
+FROM study
+"""

@@ -71,9 +71,15 @@ def moments(
     values = [_col(f) for f in features] + [_col(label)]
     p = len(values)
     names = [f"_v{i}" for i in range(p)]
-    rows = df.select(*_by_cols(by), *[v.cast("double").alias(n) for v, n in zip(values, names)])
-    rows = rows.where(complete_of(names))
-    aggs = [F.count(F.lit(1)).alias("n")]
+    complete = F.lit(True)
+    for v in values:
+        complete = complete & v.isNotNull()
+    # Incomplete rows are masked rather than filtered, so a group without any complete
+    # row still gets its moment row (n = 0, null moments).
+    rows = df.select(
+        *_by_cols(by), *[F.when(complete, v.cast("double")).alias(n) for v, n in zip(values, names)]
+    )
+    aggs = [F.count(names[0]).alias("n")]
     aggs += [F.avg(n).alias(f"_m{i}") for i, n in enumerate(names)]
     aggs += [
         F.covar_pop(names[i], names[j]).alias(f"_c{i}_{j}")
@@ -89,13 +95,6 @@ def moments(
     )
 
 
-def complete_of(names: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for n in names:
-        cond = cond & F.col(n).isNotNull()
-    return cond
-
-
 def moments_of_arrays(
     df: DataFrame,
     label: ColumnOrName,

@@ -31,7 +31,10 @@ def labeled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def labeled_moments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.moments_of_arrays(labeled_rows(spark, base_dir), "label", "features", BY)
+    """Moment table of every labeled file; a file without usable rows gets n = 0."""
+    m = R.moments_of_arrays(labeled_rows(spark, base_dir), "label", "features", BY)
+    files_seen = read_table(spark, base_dir, "labeled_lines").select("file_name").distinct()
+    return files_seen.join(m, BY, "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
 
 
 def labeled_points_parse(spark: SparkSession, base_dir: str) -> DataFrame:

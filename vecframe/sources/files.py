@@ -20,13 +20,16 @@ _CSV_WRITE = {
     "emptyValue": '""',
     "nullValue": "",
 }
+# On reading, an unquoted empty cell is null and a quoted one ("") the empty string. The
+# null marker is set to a NUL character, which text data does not hold, so that "" is
+# not turned into null as well.
 _CSV_READ = {
     "header": "true",
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "enforceSchema": "true",
 }
 

@@ -130,7 +130,8 @@ def csv_cells(value: Column | str, n: int) -> Column:
     """
     v = F.col(value) if isinstance(value, str) else value
     schema = ", ".join(f"c{i} STRING" for i in range(1, n + 1))
-    return F.from_csv(v, schema, {"mode": "PERMISSIVE"})
+    # Unquoted empty cells are null; a NUL null marker keeps a quoted "" as "".
+    return F.from_csv(v, schema, {"mode": "PERMISSIVE", "nullValue": "\u0000"})
 
 
 def study_records(lines: DataFrame) -> DataFrame:

@@ -77,10 +77,10 @@ def labeled_gd_vs_exact_compare(spark: SparkSession, base_dir: str) -> DataFrame
     m = labeled_moments(spark, base_dir)
     exact = R.with_mse(R.ols_general(m, [*BY, "mean", "cov"]))
     gd = _gd(m, GD_STEP, GD_MAX_ITER, True)
-    cols = [*BY, "n", "intercept", "weights", "mse"]
+    cols = ["n", "intercept", "weights", "mse"]
     return exact.select(
-        *cols, F.lit("exact").alias("method"), F.lit(None).cast("int").alias("iterations")
-    ).unionByName(gd.select(*cols, F.lit("gd").alias("method"), "iterations"))
+        *BY, F.lit("exact").alias("method"), *cols, F.lit(None).cast("int").alias("iterations")
+    ).unionByName(gd.select(*BY, F.lit("gd").alias("method"), *cols, "iterations"))
 
 
 def exact_models(spark: SparkSession, base_dir: str) -> DataFrame:

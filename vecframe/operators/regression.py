@@ -425,13 +425,15 @@ def gradient_descent(
 def gd_from_moments(
     m: DataFrame,
     by: Sequence[str],
-    step: float,
+    step: float | str,
     max_iter: int,
     intercept: bool = True,
     tol: float = 1e-3,
 ) -> DataFrame:
     """Gradient-descent fit per group from a moment table.
 
+    ``step`` is a number, or the name of a column of ``m`` (listed in ``by``) holding each
+    row's step size, so several step sizes run in one pass over the moment rows.
     Output: the model table plus ``iterations int`` and ``converged boolean``. Groups
     with no rows or non-finite moments get null coefficients and ``converged = false``.
     """
@@ -442,11 +444,12 @@ def gd_from_moments(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             icpt, wts, iters, conv = [], [], [], []
-            for n, mean, cov in zip(pdf["n"], pdf["mean"], pdf["cov"]):
+            steps = pdf[step] if isinstance(step, str) else [step] * len(pdf)
+            for n, mean, cov, a in zip(pdf["n"], pdf["mean"], pdf["cov"], steps):
                 theta, it, ok = None, 0, False
                 if mean is not None and cov is not None and n and n > 0:
                     theta, it, ok = gradient_descent(
-                        int(n), *_unpack(mean, cov), step, max_iter, intercept, tol
+                        int(n), *_unpack(mean, cov), float(a), max_iter, intercept, tol
                     )
                 if theta is None:
                     icpt.append(None)

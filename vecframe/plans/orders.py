@@ -63,28 +63,11 @@ def order_revenue_multi_fit(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("l_quantity").alias("quantity"),
         F.sum("l_discount").alias("discount"),
     )
-    specs = {
-        "lines_quantity": ["line_count", "quantity"],
-        "lines_quantity_discount": ["line_count", "quantity", "discount"],
-    }
-    # Both models read the same orders: stack them as one grouped fit, so the per-order
-    # table is computed and scanned once.
-    stacked = per_order.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("model"),
-                        F.array(*[F.col(c) for c in feats]).alias("features"),
-                    )
-                    for name, feats in specs.items()
-                ]
-            )
-        ),
-        F.col("revenue"),
-    ).where(~F.exists("features", lambda v: v.isNull()) & F.col("revenue").isNotNull())
-    return R.ols_arrays(stacked, "revenue", "features", ["model"]).select(
-        "model", "n", "intercept", "weights"
+    # Both models read the same per-order table; its shuffle is computed once and reused.
+    two = R.ols_from_moments(R.moments(per_order, "revenue", ["line_count", "quantity"]), 2)
+    three = R.ols_general(R.moments(per_order, "revenue", ["line_count", "quantity", "discount"]))
+    return two.select(F.lit("lines_quantity").alias("model"), "n", "intercept", "weights").unionByName(
+        three.select(F.lit("lines_quantity_discount").alias("model"), "n", "intercept", "weights")
     )
 
 

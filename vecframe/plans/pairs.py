@@ -74,15 +74,19 @@ def pair_unit_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _gd(m: DataFrame, step: float, max_iter: int) -> DataFrame:
-    """Gradient descent on unit-scaled x; a zero-length x gives no fit."""
+def _gd(m: DataFrame, step: float | str, max_iter: int, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Gradient descent on unit-scaled x; a zero-length x gives no fit.
+
+    ``step`` may name a carried column holding each row's step size.
+    """
     u = unit_moments(m)
     usable = F.col("n") > 0
     for i in range(4):
         usable = usable & F.get("cov", i).isNotNull() & F.get("mean", i % 2).isNotNull()
-    fitted = R.gd_from_moments(u.where(usable), [*BY, "mean", "cov"], step, max_iter)
+    fitted = R.gd_from_moments(u.where(usable), [*BY, *carry, "mean", "cov"], step, max_iter)
     unfit = u.where(~usable).select(
         *BY,
+        *carry,
         "mean",
         "cov",
         "n",
@@ -120,20 +124,20 @@ def pair_gd_step_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gradient descent per pair file for several step sizes: coefficients, error and
     convergence side by side. The moments are computed once and shared by every step."""
     m = pair_moments(spark, base_dir)
-    out = None
-    for step in SWEEP_STEPS:
-        fitted = R.with_mse(_gd(m, step, GD_MAX_ITER)).select(
-            *BY,
-            F.lit(step).alias("step"),
-            "n",
-            "intercept",
-            F.get("weights", 0).alias("weight"),
-            "mse",
-            "iterations",
-            "converged",
-        )
-        out = fitted if out is None else out.unionByName(fitted)
-    return out
+    # One moment row per (file, step): a handful of steps, so the copies stay small and all
+    # runs go through a single Python stage.
+    per_step = m.withColumn("step", F.explode(F.array(*[F.lit(float(a)) for a in SWEEP_STEPS])))
+    fitted = R.with_mse(_gd(per_step, "step", GD_MAX_ITER, carry=("step",)))
+    return fitted.select(
+        *BY,
+        "step",
+        "n",
+        "intercept",
+        F.get("weights", 0).alias("weight"),
+        "mse",
+        "iterations",
+        "converged",
+    )
 
 
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as views.

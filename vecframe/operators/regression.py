@@ -375,6 +375,61 @@ def mse_from_moments(intercept: Column, weights: Column) -> Column:
 # ---------------------------------------------------------------------------------------
 
 
+def _normal_matrices(mean: np.ndarray, cov: np.ndarray, intercept: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``G = mean(z z^T)``, ``q = mean(z y)`` and the start point for one group."""
+    k = len(mean) - 1
+    exx = cov[:k, :k] + np.outer(mean[:k], mean[:k])
+    exy = cov[:k, k] + mean[:k] * mean[k]
+    if not intercept:
+        return exx, exy, np.zeros(k)
+    g = np.empty((k + 1, k + 1))
+    g[:k, :k] = exx
+    g[:k, k] = mean[:k]
+    g[k, :k] = mean[:k]
+    g[k, k] = 1.0
+    theta = np.zeros(k + 1)
+    theta[k] = 1.0
+    return g, np.append(exy, mean[k]), theta
+
+
+def gradient_descent_batch(
+    g: np.ndarray, q: np.ndarray, theta: np.ndarray, step: np.ndarray, max_iter: int, tol: float = 1e-3
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Full-batch gradient descent for ``B`` groups of the same width at once.
+
+    ``g`` is ``(B, p, p)``, ``q`` and ``theta`` are ``(B, p)``, ``step`` is ``(B,)``.
+    Step ``t`` sets ``theta -= step / sqrt(t) * (G theta - q)``; from ``t = 2`` a group
+    stops once its change is shorter than ``tol * max(|theta|, 1)``. Each group keeps
+    its own stopping point. Returns ``(theta, iterations, converged, failed)`` where
+    ``failed`` marks groups whose iterate stopped being finite.
+    """
+    b = len(theta)
+    theta = theta.copy()
+    active = np.all(np.isfinite(g.reshape(b, -1)), axis=1) & np.all(np.isfinite(q), axis=1)
+    failed = ~active
+    iterations = np.zeros(b, dtype=np.int64)
+    converged = np.zeros(b, dtype=bool)
+    for t in range(1, max_iter + 1):
+        idx = np.flatnonzero(active)
+        if idx.size == 0:
+            break
+        old = theta[idx]
+        grad = np.einsum("bij,bj->bi", g[idx], old) - q[idx]
+        new = old - (step[idx] / np.sqrt(t))[:, None] * grad
+        iterations[idx] = t
+        finite = np.all(np.isfinite(new), axis=1)
+        failed[idx[~finite]] = True
+        active[idx[~finite]] = False
+        ok = idx[finite]
+        new, old = new[finite], old[finite]
+        theta[ok] = new
+        if t >= 2:
+            done = np.linalg.norm(new - old, axis=1) < tol * np.maximum(np.linalg.norm(new, axis=1), 1.0)
+            converged[ok[done]] = True
+            active[ok[done]] = False
+    return theta, iterations, converged, failed
+
+
 def gradient_descent(
     n: int,
     mean: np.ndarray,
@@ -384,42 +439,15 @@ def gradient_descent(
     intercept: bool = True,
     tol: float = 1e-3,
 ) -> tuple[np.ndarray | None, int, bool]:
-    """Full-batch gradient descent on the mean squared error of one group.
+    """Gradient descent on the mean squared error of one group (see the batch form).
 
     ``theta = (w, b)`` starts at weights 0 and intercept 1 (weights 0 without an
-    intercept). Step ``t`` sets ``theta -= step / sqrt(t) * (G theta - q)``. From
-    ``t = 2`` it stops once the change is shorter than ``tol * max(|theta|, 1)``.
-    Returns ``(theta, iterations, converged)``; ``theta`` is None when it stops being
-    finite.
+    intercept). Returns ``(theta, iterations, converged)``; ``theta`` is None when it
+    stops being finite.
     """
-    k = len(mean) - 1
-    exx = cov[:k, :k] + np.outer(mean[:k], mean[:k])
-    exy = cov[:k, k] + mean[:k] * mean[k]
-    if intercept:
-        g = np.empty((k + 1, k + 1))
-        g[:k, :k] = exx
-        g[:k, k] = mean[:k]
-        g[k, :k] = mean[:k]
-        g[k, k] = 1.0
-        q = np.append(exy, mean[k])
-        theta = np.zeros(k + 1)
-        theta[k] = 1.0
-    else:
-        g, q, theta = exx, exy, np.zeros(k)
-    if not (np.all(np.isfinite(g)) and np.all(np.isfinite(q))):
-        return None, 0, False
-    converged = False
-    t = 0
-    for t in range(1, max_iter + 1):
-        new = theta - (step / np.sqrt(t)) * (g @ theta - q)
-        if not np.all(np.isfinite(new)):
-            return None, t, False
-        if t >= 2 and np.linalg.norm(new - theta) < tol * max(np.linalg.norm(new), 1.0):
-            theta = new
-            converged = True
-            break
-        theta = new
-    return theta, t, converged
+    g, q, theta = _normal_matrices(mean, cov, intercept)
+    th, it, conv, bad = gradient_descent_batch(g[None], q[None], theta[None], np.array([step]), max_iter, tol)
+    return (None if bad[0] else th[0]), int(it[0]), bool(conv[0])
 
 
 def gd_from_moments(
@@ -443,27 +471,40 @@ def gd_from_moments(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            icpt, wts, iters, conv = [], [], [], []
-            steps = pdf[step] if isinstance(step, str) else [step] * len(pdf)
-            for n, mean, cov, a in zip(pdf["n"], pdf["mean"], pdf["cov"], steps):
-                theta, it, ok = None, 0, False
-                if mean is not None and cov is not None and n and n > 0:
-                    theta, it, ok = gradient_descent(
-                        int(n), *_unpack(mean, cov), float(a), max_iter, intercept, tol
-                    )
-                if theta is None:
-                    icpt.append(None)
-                    wts.append(None)
-                    conv.append(False)
-                elif intercept:
-                    icpt.append(float(theta[-1]))
-                    wts.append([float(w) for w in theta[:-1]])
-                    conv.append(ok)
-                else:
-                    icpt.append(0.0)
-                    wts.append([float(w) for w in theta])
-                    conv.append(ok)
-                iters.append(it)
+            count = len(pdf)
+            steps = np.asarray(pdf[step] if isinstance(step, str) else [step] * count, dtype=float)
+            icpt = [None] * count
+            wts = [None] * count
+            iters = np.zeros(count, dtype=np.int32)
+            conv = np.zeros(count, dtype=bool)
+            # Rows of one batch are fitted together, grouped by their width.
+            by_width: dict[int, list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]] = {}
+            for row, (n, mean, cov) in enumerate(zip(pdf["n"], pdf["mean"], pdf["cov"])):
+                if mean is None or cov is None or not n or n <= 0:
+                    continue
+                g, q, theta = _normal_matrices(*_unpack(mean, cov), intercept)
+                by_width.setdefault(len(theta), []).append((row, g, q, theta))
+            for items in by_width.values():
+                rows = np.array([r for r, _, _, _ in items])
+                th, it, ok, bad = gradient_descent_batch(
+                    np.stack([x[1] for x in items]),
+                    np.stack([x[2] for x in items]),
+                    np.stack([x[3] for x in items]),
+                    steps[rows],
+                    max_iter,
+                    tol,
+                )
+                for j, row in enumerate(rows):
+                    iters[row] = it[j]
+                    if bad[j]:
+                        continue
+                    conv[row] = ok[j]
+                    if intercept:
+                        icpt[row] = float(th[j, -1])
+                        wts[row] = [float(w) for w in th[j, :-1]]
+                    else:
+                        icpt[row] = 0.0
+                        wts[row] = [float(w) for w in th[j]]
             out = pdf[by + ["n"]].copy()
             out["intercept"] = pd.Series(icpt, dtype="float64", index=pdf.index)
             out["weights"] = pd.Series(wts, dtype="object", index=pdf.index)

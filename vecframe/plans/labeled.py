@@ -31,9 +31,17 @@ def labeled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def labeled_moments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Moment table of every labeled file; a file without usable rows gets n = 0."""
-    m = R.moments_of_arrays(labeled_rows(spark, base_dir), "label", "features", BY)
-    files_seen = read_table(spark, base_dir, "labeled_lines").select("file_name").distinct()
+    """Moment table of every labeled file; a file without usable rows gets n = 0.
+
+    Moments are aggregated per (file, feature count) in one pass; each file then keeps
+    the group of its largest feature count, picked from the small moment table instead
+    of joining every row with a per-file maximum.
+    """
+    lines = read_table(spark, base_dir, "labeled_lines")
+    per_width = R.moments_of_arrays(L.usable_labeled_points(lines), "label", "features", [*BY, "k"])
+    widest = per_width.groupBy(*BY).agg(F.max_by(F.struct("n", "mean", "cov"), "k").alias("_m"))
+    m = widest.select(*BY, "_m.n", "_m.mean", "_m.cov")
+    files_seen = lines.select("file_name").distinct()
     return files_seen.join(m, BY, "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
 
 

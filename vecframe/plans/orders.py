@@ -88,3 +88,44 @@ SELECT l_returnflag, n::BIGINT AS n,
        CASE WHEN vx > 0 THEN sqrt(greatest(vy - (cxy / vx) * cxy, 0)) END AS rmse
 FROM m
 """
+
+# Both order models: two features in closed form, three by Cramer's rule on the centred
+# normal equations; null when det(M) / prod(diag(M)) < 1e-12.
+REVENUE_MULTI_FIT_SQL = """
+WITH per_order AS (
+    SELECT l_orderkey, sum(l_extendedprice) AS revenue, count(*)::DOUBLE AS line_count,
+           sum(l_quantity) AS quantity, sum(l_discount) AS discount
+    FROM lineitem GROUP BY l_orderkey
+), m2 AS (
+    SELECT count(*) AS n, avg(line_count) AS m1, avg(quantity) AS m2, avg(revenue) AS my,
+           var_pop(line_count) AS a, covar_pop(line_count, quantity) AS b, var_pop(quantity) AS e,
+           covar_pop(line_count, revenue) AS k, covar_pop(quantity, revenue) AS l
+    FROM per_order WHERE revenue IS NOT NULL AND line_count IS NOT NULL AND quantity IS NOT NULL
+), f2 AS (
+    SELECT *, a * e - b * b AS det, (a * e - b * b) / nullif(a * e, 0) AS ratio FROM m2
+), m3 AS (
+    SELECT count(*) AS n, avg(line_count) AS m1, avg(quantity) AS m2, avg(discount) AS m3, avg(revenue) AS my,
+           var_pop(line_count) AS a, covar_pop(line_count, quantity) AS b, covar_pop(line_count, discount) AS c,
+           var_pop(quantity) AS e, covar_pop(quantity, discount) AS f, var_pop(discount) AS i,
+           covar_pop(line_count, revenue) AS k, covar_pop(quantity, revenue) AS l, covar_pop(discount, revenue) AS q
+    FROM per_order
+    WHERE revenue IS NOT NULL AND line_count IS NOT NULL AND quantity IS NOT NULL AND discount IS NOT NULL
+), f3 AS (
+    SELECT *, a * (e * i - f * f) - b * (b * i - c * f) + c * (b * f - c * e) AS det,
+           k * (e * i - f * f) - b * (l * i - f * q) + c * (l * f - e * q) AS d1,
+           a * (l * i - f * q) - k * (b * i - c * f) + c * (b * q - l * c) AS d2,
+           a * (e * q - f * l) - b * (b * q - l * c) + k * (b * f - c * e) AS d3
+    FROM m3
+)
+SELECT 'lines_quantity' AS model, n::BIGINT AS n,
+       CASE WHEN n > 2 AND ratio >= 1e-12 THEN my - (e * k - b * l) / det * m1 - (a * l - b * k) / det * m2 END AS intercept,
+       CASE WHEN n > 2 AND ratio >= 1e-12 THEN [(e * k - b * l) / det, (a * l - b * k) / det] END AS weights
+FROM f2
+UNION ALL
+SELECT 'lines_quantity_discount', n::BIGINT,
+       CASE WHEN n > 3 AND a > 0 AND e > 0 AND i > 0 AND det / (a * e * i) >= 1e-12
+            THEN my - d1 / det * m1 - d2 / det * m2 - d3 / det * m3 END,
+       CASE WHEN n > 3 AND a > 0 AND e > 0 AND i > 0 AND det / (a * e * i) >= 1e-12
+            THEN [d1 / det, d2 / det, d3 / det] END
+FROM f3
+"""

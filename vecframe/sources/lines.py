@@ -240,14 +240,30 @@ def labeled_points(lines: DataFrame) -> DataFrame:
     )
 
 
-def complete_labeled_points(lines: DataFrame) -> DataFrame:
-    """Labeled points usable for fitting: a label, all features numeric, and the file's
-    largest feature count among such rows. Adds ``k``, the feature count."""
-    pts = labeled_points(lines).where(
+def parsed_once(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row generator.
+
+    Filters on parsed columns are otherwise pushed below the parsing projection with the
+    parse expressions inlined, evaluating an element-wise parse once per predicate; a
+    generator is a boundary they are not pushed across, so each line is parsed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def usable_labeled_points(lines: DataFrame) -> DataFrame:
+    """Labeled points with a label and all features numeric; adds ``k``, the feature count."""
+    pts = parsed_once(labeled_points(lines))
+    return pts.where(
         F.col("label").isNotNull()
         & F.col("features").isNotNull()
         & ~F.exists("features", lambda f: f.isNull())
     ).withColumn("k", F.size("features"))
+
+
+def complete_labeled_points(lines: DataFrame) -> DataFrame:
+    """Labeled points usable for fitting: a label, all features numeric, and the file's
+    largest feature count among such rows. Adds ``k``, the feature count."""
+    pts = usable_labeled_points(lines)
     widest = pts.groupBy("file_name").agg(F.max("k").alias("_kmax"))
     return pts.join(widest, "file_name").where(F.col("k") == F.col("_kmax")).drop("_kmax")
 

@@ -165,3 +165,50 @@ def test_labeled_exact_fit_matches_study_fit(spark):
     s = one(labeled.standardized_fit_unscale(spark, folder))
     assert s.intercept == approx(1115 / 52)
     assert s.weights == [approx(-21 / 26), approx(-55 / 52)]
+
+
+def brute_gd(x, y, step, max_iter, intercept=True, tol=1e-3):
+    """Plain row-by-row full-batch gradient descent, for comparison."""
+    import numpy as np
+
+    x, y = np.asarray(x, float), np.asarray(y, float)
+    theta = np.array([0.0, 1.0]) if intercept else np.array([0.0])
+    t_done = 0
+    for t in range(1, max_iter + 1):
+        z = np.c_[x, np.ones_like(x)] if intercept else x[:, None]
+        grad = z.T @ (z @ theta - y) / len(y)
+        new = theta - step / math.sqrt(t) * grad
+        t_done = t
+        if t >= 2 and np.linalg.norm(new - theta) < tol * max(np.linalg.norm(new), 1.0):
+            theta = new
+            break
+        theta = new
+    return theta, t_done
+
+
+def test_pair_gd_standardized_against_brute_force(spark, pair_dir):
+    import numpy as np
+
+    rows = {r.method: r for r in pairs.pair_gd_standardized(spark, pair_dir).collect()}
+    x = np.array(BX, float)
+    m, s = x.mean(), x.std(ddof=1)
+    theta, iters = brute_gd((x - m) / s, BY, 2.0, 600)
+    assert rows["gd_standardized"].iterations == iters
+    assert rows["gd_standardized"].weight == approx(theta[0] / s, rel=1e-9)
+    assert rows["gd_standardized"].intercept == approx(theta[1] - theta[0] * m / s, rel=1e-9)
+    res = np.array(BY) - (rows["gd_standardized"].intercept + rows["gd_standardized"].weight * x)
+    assert rows["gd_standardized"].mse == approx(float(np.mean(res**2)), rel=1e-9)
+    assert rows["exact_raw"].mse == approx(3.4)
+    assert rows["gd_standardized"].mse >= rows["exact_raw"].mse
+
+
+def test_pair_gd_no_intercept_against_brute_force(spark, pair_dir):
+    import numpy as np
+
+    r = one(pairs.pair_gd_no_intercept(spark, pair_dir))
+    x = np.array(BX, float)
+    u = x / np.sqrt((x * x).sum())
+    theta, iters = brute_gd(u, BY, 2.0, 600, intercept=False)
+    assert r.iterations == iters
+    assert r.weight == approx(theta[0], rel=1e-9)
+    assert r.mse == approx(float(np.mean((np.array(BY) - theta[0] * u) ** 2)), rel=1e-9)

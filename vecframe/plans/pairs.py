@@ -74,16 +74,25 @@ def pair_unit_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _gd(m: DataFrame, step: float | str, max_iter: int, carry: tuple[str, ...] = ()) -> DataFrame:
+def _gd(
+    m: DataFrame, step: float | str, max_iter: int, carry: tuple[str, ...] = (), intercept: bool = True
+) -> DataFrame:
     """Gradient descent on unit-scaled x; a zero-length x gives no fit.
 
     ``step`` may name a carried column holding each row's step size.
     """
-    u = unit_moments(m)
+    return _gd_on(unit_moments(m), step, max_iter, carry, intercept)
+
+
+def _gd_on(
+    u: DataFrame, step: float | str, max_iter: int, carry: tuple[str, ...] = (), intercept: bool = True
+) -> DataFrame:
+    """Gradient descent on a prepared one-feature moment table (rows with unusable moments
+    get null coefficients and ``converged = false``)."""
     usable = F.col("n") > 0
     for i in range(4):
         usable = usable & F.get("cov", i).isNotNull() & F.get("mean", i % 2).isNotNull()
-    fitted = R.gd_from_moments(u.where(usable), [*BY, *carry, "mean", "cov"], step, max_iter)
+    fitted = R.gd_from_moments(u.where(usable), [*BY, *carry, "mean", "cov"], step, max_iter, intercept=intercept)
     unfit = u.where(~usable).select(
         *BY,
         *carry,
@@ -140,6 +149,52 @@ def pair_gd_step_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def pair_gd_no_intercept(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gradient descent through the origin on unit-scaled x per pair file (step 2.0,
+    at most 600 steps): the no-intercept variant of the pair study, with training error."""
+    fitted = R.with_mse(_gd(pair_moments(spark, base_dir), GD_STEP, GD_MAX_ITER, intercept=False))
+    return fitted.select(*BY, "n", F.get("weights", 0).alias("weight"), "mse", "iterations", "converged")
+
+
+def standardized_moments(m: DataFrame) -> DataFrame:
+    """Moments of ``z = (x - mean) / sd`` (sample sd) from those of ``x``; adds ``x_mean``
+    and ``x_sd`` for converting coefficients back. A constant or single x gives null sd."""
+    sd = F.when(F.col("n") > 1, F.sqrt(F.get("cov", 0) * F.col("n") / (F.col("n") - 1)))
+    prepared = m.withColumn("x_mean", F.get("mean", 0)).withColumn("x_sd", F.when(sd > 0, sd))
+    z = R.scale_moments(prepared, F.array(F.try_divide(F.lit(1.0), F.col("x_sd")), F.lit(1.0)))
+    return z.withColumn("mean", F.array(F.lit(0.0), F.get("mean", 1)))
+
+
+def pair_gd_standardized(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The standardized-feature experiment of the pair study, per pair file.
+
+    Gradient descent with intercept (step 2.0, at most 600 steps) on the z-scored x,
+    its coefficients converted back to raw units (``C = c / sd``,
+    ``I = i0 - c * mean / sd``), next to the exact least-squares fit on raw x; both with
+    training error on the raw rows. Standardizing speeds up convergence compared with the
+    unit-length scaling of ``pair_gd_fit``.
+    """
+    m = pair_moments(spark, base_dir)
+    carry = ("x_mean", "x_sd")
+    fitted = _gd_on(standardized_moments(m), GD_STEP, GD_MAX_ITER, carry)
+    c = F.get("weights", 0)
+    raw_weight = F.try_divide(c, F.col("x_sd"))
+    raw = fitted.select(
+        *BY,
+        "n",
+        (F.col("intercept") - c * F.col("x_mean") / F.col("x_sd")).alias("intercept"),
+        F.when(raw_weight.isNotNull(), F.array(raw_weight)).alias("weights"),
+        "iterations",
+        "converged",
+    )
+    gd = R.with_mse(raw.join(m.select(*BY, "mean", "cov"), BY))
+    exact = R.with_mse(R.ols_from_moments(m, 1, [*BY, "mean", "cov"]))
+    cols = [*BY, "method", "n", "intercept", F.get("weights", 0).alias("weight"), "mse"]
+    return exact.withColumn("method", F.lit("exact_raw")).select(
+        *cols, F.lit(None).cast("int").alias("iterations")
+    ).unionByName(gd.withColumn("method", F.lit("gd_standardized")).select(*cols, "iterations"))
+
+
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
 _DEC = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
 PAIR_ROWS_CTE = f"""

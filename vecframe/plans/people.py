@@ -328,3 +328,78 @@ SELECT lower(trim(dept)) AS dept, count(*)::BIGINT AS n, count(age)::BIGINT AS n
 FROM roster WHERE dept IS NOT NULL GROUP BY lower(trim(dept))
 """
 )
+
+# CSV cells of a two-column line by pattern: a cell is a quoted string (with "" for a
+# quote) or text up to the next comma; quotes are removed, an empty unquoted cell is null.
+_CELL = """'^("([^"]|"")*"|[^,]*)'"""
+_CSV_CELLS_CTE = (
+    """
+csv_lines AS (
+    SELECT file_name, line_no, value FROM person_lines
+    WHERE ends_with(file_name, '.csv') AND regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> ''
+), headed AS (
+    SELECT *, min(line_no) OVER (PARTITION BY file_name) AS header_line,
+           first(value ORDER BY line_no) OVER (PARTITION BY file_name) AS header
+    FROM csv_lines
+), split1 AS (
+    SELECT file_name, line_no, header, value, regexp_extract(value, """
+    + _CELL
+    + """, 1) AS raw1 FROM headed WHERE line_no > header_line
+), split2 AS (
+    SELECT *, CASE WHEN length(raw1) < length(value) THEN substr(value, length(raw1) + 2) END AS rest FROM split1
+), raw AS (
+    SELECT *, CASE WHEN rest IS NOT NULL THEN regexp_extract(rest, """
+    + _CELL
+    + """, 1) END AS raw2,
+           regexp_extract(header, """
+    + _CELL
+    + """, 1) AS hraw1 FROM split2
+), cells AS (
+    SELECT file_name, line_no,
+           CASE WHEN raw1 = '' THEN NULL WHEN raw1 LIKE '"%' THEN replace(substr(raw1, 2, length(raw1) - 2), '""', '"') ELSE raw1 END AS c1,
+           CASE WHEN raw2 IS NULL OR raw2 = '' THEN NULL
+                WHEN raw2 LIKE '"%' THEN replace(substr(raw2, 2, length(raw2) - 2), '""', '"') ELSE raw2 END AS c2,
+           lower(trim(hraw1)) AS h1,
+           lower(trim(CASE WHEN length(hraw1) < length(header) THEN regexp_extract(substr(header, length(hraw1) + 2), """
+    + _CELL
+    + """, 1) END)) AS h2
+    FROM raw
+)
+"""
+)
+
+CSV_BY_POSITION_SQL = (
+    "WITH "
+    + _CSV_CELLS_CTE
+    + """
+SELECT file_name, c1 AS name, CASE WHEN regexp_full_match(c2, '[+-]?[0-9]+') THEN TRY_CAST(c2 AS BIGINT) END AS age
+FROM cells
+"""
+)
+
+CSV_BY_HEADER_SQL = (
+    "WITH "
+    + _CSV_CELLS_CTE
+    + """
+SELECT file_name,
+       CASE WHEN h1 = 'name' THEN c1 WHEN h2 = 'name' THEN c2 END AS name,
+       CASE WHEN h1 = 'age' THEN c1 WHEN h2 = 'age' THEN c2 END AS age
+FROM cells
+"""
+)
+
+ALL_SOURCES_SQL = (
+    "WITH "
+    + _CSV_CELLS_CTE
+    + ", txt AS ("
+    + PEOPLE_TEXT_ROWS_SQL
+    + "), "
+    + _JSON_ROWS_CTE.strip()
+    + """
+SELECT 'txt' AS source, file_name, name, age FROM txt
+UNION ALL
+SELECT 'csv', file_name, c1, CASE WHEN regexp_full_match(c2, '[+-]?[0-9]+') THEN TRY_CAST(c2 AS BIGINT) END FROM cells
+UNION ALL
+SELECT 'json', file_name, name, age FROM people WHERE NOT bad_line
+"""
+)

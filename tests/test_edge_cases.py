@@ -257,3 +257,19 @@ def test_moments_of_arrays_match_fixed_columns(spark):
     b = R.ols(cols, "y", ["f0", "f1"], ["g"]).first()
     assert a.intercept == pytest.approx(b.intercept, rel=1e-9)
     assert a.weights == pytest.approx(b.weights, rel=1e-9)
+
+
+def test_label_function_forms_agree(spark):
+    from vecframe.functions import udfs
+    from vecframe.functions.scalar import datetime_label
+
+    df = spark.createDataFrame(
+        [("2025-01-01", "10:30", "UTC"), (None, "10:30", None), ("2025/01/02", None, " pst")],
+        "date string, time string, tz string",
+    )
+    udfs.register_datetime_label(spark)
+    df.createOrReplaceTempView("label_rows")
+    by_sql = [r[0] for r in spark.sql("SELECT dt_label(date, time, tz) FROM label_rows").collect()]
+    by_expr = [r[0] for r in df.select(datetime_label("date", "time", "tz")).collect()]
+    by_pandas = [r[0] for r in df.select(udfs.datetime_label_vectorized("date", "time", "tz")).collect()]
+    assert by_sql == by_expr == by_pandas == ["2025-01-01 10:30 UTC", "null 10:30 null", "2025/01/02 null  pst"]

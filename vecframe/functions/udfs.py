@@ -9,7 +9,10 @@ single rows.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,3 +49,7 @@ def _label_part(s: pd.Series) -> pd.Series:
 def datetime_label_vectorized(date: pd.Series, time: pd.Series, tz: pd.Series) -> pd.Series:
     """Vectorized ``date time tz`` label, for use where a Python function is required."""
     return _label_part(date) + " " + _label_part(time) + " " + _label_part(tz)
+
+
+# Ship the vectorized function with the task by value, so executors need only pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

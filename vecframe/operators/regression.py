@@ -212,7 +212,7 @@ def ols_from_moments(m: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
         return _ols_one(m, by)
     if k == 2:
         return _ols_two(m, by)
-    return _solve_general(m, by, fixed_k=k)
+    return _solve_general(m, by)
 
 
 def _ols_one(m: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -284,7 +284,7 @@ def solve_normal(n: int, mean: np.ndarray, cov: np.ndarray) -> tuple[float, np.n
     return a, b
 
 
-def _solve_general(m: DataFrame, by: Sequence[str], fixed_k: int | None = None) -> DataFrame:
+def _solve_general(m: DataFrame, by: Sequence[str]) -> DataFrame:
     by = list(by)
     schema = _model_schema(m, by, [])
 

@@ -33,11 +33,6 @@ _CSV_READ = {
     "enforceSchema": "true",
 }
 
-MODEL_SCHEMA_FIELDS = [
-    T.StructField("n", T.LongType()),
-    T.StructField("intercept", T.DoubleType()),
-    T.StructField("weights", T.ArrayType(T.DoubleType())),
-]
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -273,3 +273,19 @@ def test_label_function_forms_agree(spark):
     by_expr = [r[0] for r in df.select(datetime_label("date", "time", "tz")).collect()]
     by_pandas = [r[0] for r in df.select(udfs.datetime_label_vectorized("date", "time", "tz")).collect()]
     assert by_sql == by_expr == by_pandas == ["2025-01-01 10:30 UTC", "null 10:30 null", "2025/01/02 null  pst"]
+
+
+def test_merging_in_batches_gives_the_same_table(spark, sf001):
+    from vecframe.operators.relational import merge_latest
+    from vecframe.plans.purchases import PURCHASE_COLUMNS, VERSION_ORDER, effective_purchases
+    from vecframe.storage import read_table
+
+    raw = read_table(spark, sf001, "purchases").select(*PURCHASE_COLUMNS)
+    whole = effective_purchases(raw)
+    a = raw.where(F.abs(F.xxhash64("purchase_id", "ingested_at")) % 3 == 0)
+    b = raw.where(F.abs(F.xxhash64("purchase_id", "ingested_at")) % 3 != 0)
+    in_two = merge_latest(merge_latest(None, b, "purchase_id", VERSION_ORDER), a, "purchase_id", VERSION_ORDER)
+    again = merge_latest(in_two, raw, "purchase_id", VERSION_ORDER)
+    assert whole.exceptAll(in_two).count() == 0 and in_two.exceptAll(whole).count() == 0
+    assert again.exceptAll(whole).count() == 0 and again.count() == whole.count()
+    assert whole.count() == raw.select("purchase_id").distinct().count()

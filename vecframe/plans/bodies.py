@@ -83,7 +83,7 @@ def body_csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
 BODY_VOLUMES_SQL = "SELECT id, width * height * depth AS volume FROM bodies"
 
-COLOR_VOLUME_SQL = """
+COLOR_VOLUME_TOTALS_SQL = """
 SELECT color, count(*)::BIGINT AS n, sum(width * height * depth) AS volume_sum FROM bodies GROUP BY color
 """
 

@@ -289,3 +289,25 @@ def test_merging_in_batches_gives_the_same_table(spark, sf001):
     assert whole.exceptAll(in_two).count() == 0 and in_two.exceptAll(whole).count() == 0
     assert again.exceptAll(whole).count() == 0 and again.count() == whole.count()
     assert whole.count() == raw.select("purchase_id").distinct().count()
+
+
+def test_file_readers_round_trip(spark, tmp_path):
+    # Made-up people rows written as files, then read back with each reader.
+    people = spark.createDataFrame([("Ann", 29), ("Bob", None), ("Cy", 56)], "name string, age long")
+    csv_dir = str(tmp_path / "csv")
+    people.coalesce(1).write.option("header", "false").csv(csv_dir)
+    back = files.read_csv_headerless(spark, csv_dir, people.schema)
+    assert sorted(back.collect(), key=lambda r: r.name) == sorted(people.collect(), key=lambda r: r.name)
+
+    json_dir = str(tmp_path / "json")
+    people.coalesce(1).write.json(json_dir)
+    inferred = files.read_json(spark, json_dir)
+    assert inferred.columns == ["age", "name"]  # inferred columns come back in name order
+    assert sorted((r.name, r.age) for r in inferred.collect()) == [("Ann", 29), ("Bob", None), ("Cy", 56)]
+
+    text_dir = tmp_path / "text"
+    text_dir.mkdir()
+    (text_dir / "people.txt").write_text("Ann, 29\n\nBob, 30\n")
+    lines = files.read_text_lines(spark, str(text_dir))
+    assert [r.value for r in lines.collect()] == ["Ann, 29", "", "Bob, 30"]
+    assert all(r.file_name.endswith("people.txt") for r in lines.collect())

@@ -8,6 +8,7 @@ becomes null rather than failing the job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that keep strings exactly as stored: no trimming, and an empty string
@@ -58,6 +59,15 @@ def read_csv_headerless(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.read.options(**{**_CSV_READ, "header": "false"}).schema(schema).csv(path)
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as one row per line (``file_name, value``), blank lines kept.
+
+    Files are split across tasks like any text input, so a large file is read in
+    parallel; the source file of each line comes from the scan's file metadata.
+    """
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
+
+
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read JSON Lines files; without a schema Spark infers one (an extra pass)."""
     reader = spark.read.option("mode", "PERMISSIVE")

@@ -311,3 +311,12 @@ def test_file_readers_round_trip(spark, tmp_path):
     lines = files.read_text_lines(spark, str(text_dir))
     assert [r.value for r in lines.collect()] == ["Ann, 29", "", "Bob, 30"]
     assert all(r.file_name.endswith("people.txt") for r in lines.collect())
+
+
+def test_number_in_order_is_dense_across_partitions(spark):
+    from vecframe.operators.relational import number_in_order
+
+    keys = [f"k{i:04d}" for i in range(500)]
+    df = spark.createDataFrame([(k,) for k in reversed(keys)], "key string").repartition(7)
+    got = {r.key: r.position for r in number_in_order(df, "key").collect()}
+    assert got == {k: i + 1 for i, k in enumerate(keys)}

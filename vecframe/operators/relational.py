@@ -1,9 +1,10 @@
 """Relational helpers: latest-version merge, schema binding, quarantine splits.
 
-``latest_versions`` keeps one row per key with a single hash-partitioned aggregation:
-the maximum of a struct whose leading fields are the ordering columns picks the winning
-row, partial maxima are combined map-side, and a key that repeats only a few times never
-concentrates work. The rule is deterministic, so merging the same rows again, or in any
+``latest_versions`` keeps one row per key with a single aggregation on the key: the
+maximum of a struct whose leading fields are the ordering columns picks the winning row.
+Spark runs it sort-based (the struct is variable-width) with partial maxima combined on
+the map side, so repeats are dropped before the shuffle and a key that repeats only a
+few times never concentrates work. The rule is deterministic, so merging the same rows again, or in any
 split into batches, gives the same table.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,3 +101,24 @@ def split_by_reason(
     clean = stored.where(F.col("_status") == "clean").select(*clean_cols)
     bad = stored.where(F.col("_status") == "quarantine").drop("_status")
     return clean, bad
+
+
+def number_in_order(df: DataFrame, key: str, name: str = "position") -> DataFrame:
+    """Add ``name``: 1, 2, 3, ... in ascending order of ``key`` (rows with distinct keys).
+
+    Distributed: a range sort spreads the rows over ordered partitions, rows are numbered
+    within each partition, and each partition's offset is the number of rows in the
+    partitions before it (a table with one row per partition). No step gathers all rows
+    in one task, however many there are.
+    """
+    ordered = df.repartitionByRange(key).sortWithinPartitions(key).withColumn("_part", F.spark_partition_id())
+    local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(key)))
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+    ).select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    numbered = local.join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_part", "_local", "_offset"
+    )

@@ -6,7 +6,7 @@ Every job is a projection over the line table plus at most one per-file aggregat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecframe.functions.scalar import is_blank
@@ -109,10 +109,8 @@ def people_json_schema(spark: SparkSession, base_dir: str) -> DataFrame:
         .when(F.col("n_bool") == F.col("n"), "boolean")
         .otherwise("string")
     )
-    # One row per distinct key: numbering them in one partition is bounded by the
-    # number of field names, not by the data.
-    pos = F.row_number().over(Window.orderBy("key"))
-    return per_key.select(F.col("key").alias("field"), kind.alias("type"), pos.cast("int").alias("position"))
+    typed = per_key.select(F.col("key").alias("field"), kind.alias("type"))
+    return rel.number_in_order(typed, "field").select("field", "type", "position")
 
 
 def _json_binding(lines: DataFrame) -> DataFrame:

@@ -212,3 +212,16 @@ def test_pair_gd_no_intercept_against_brute_force(spark, pair_dir):
     assert r.iterations == iters
     assert r.weight == approx(theta[0], rel=1e-9)
     assert r.mse == approx(float(np.mean((np.array(BY) - theta[0] * u) ** 2)), rel=1e-9)
+
+
+def test_reloaded_models_score_like_the_fitted_ones(spark):
+    from vecframe.operators import regression as R
+
+    lines = [("labeled/w.data", i + 1, f"{y},{a} {b}") for i, (a, b, y) in enumerate(zip(X1, X2, Y))]
+    folder = land(spark, {"labeled_lines": lines})
+    saved = one(labeled.labeled_gd_no_intercept(spark, folder))
+    m = labeled.labeled_moments(spark, folder)
+    fitted = one(R.with_mse(R.gd_from_moments(m, ["file_name", "mean", "cov"], 1e-8, 100, intercept=False)))
+    assert saved.weights == fitted.weights
+    assert saved.mse == fitted.mse
+    assert (saved.iterations, saved.converged) == (fitted.iterations, fitted.converged)

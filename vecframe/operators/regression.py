@@ -552,7 +552,13 @@ def predict(
     without a model (or with null coefficients) get a null prediction.
     """
     mt = model.select(*by, F.col("intercept").alias("_a"), F.col("weights").alias("_w"))
-    joined = rows.join(mt, on=list(by), how="left") if by else rows.crossJoin(mt)
+    if by:
+        joined = rows.join(mt, on=list(by), how="left")
+    else:
+        # One model row for the whole table, joined on a constant key.
+        joined = rows.withColumn("_all", F.lit(0)).join(
+            F.broadcast(mt.withColumn("_all", F.lit(0))), "_all", "left"
+        ).drop("_all")
     pred = F.when(
         F.col("_a").isNotNull() & F.col("_w").isNotNull() & (F.size("_w") == F.size(_col(features))),
         F.col("_a") + dot("_w", features),

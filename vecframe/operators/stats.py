@@ -75,8 +75,10 @@ def describe(x: ColumnOrName, prefix: str = "") -> list[Column]:
 
 def _join_stats(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     if not by:
-        # A single row of statistics: broadcasting it is bounded by construction.
-        return df.crossJoin(F.broadcast(stats))
+        # A single row of statistics, joined on a constant key; broadcasting one row is
+        # bounded by construction.
+        one = stats.withColumn("_all", F.lit(0))
+        return df.withColumn("_all", F.lit(0)).join(F.broadcast(one), "_all").drop("_all")
     keys = [f"_k{i}" for i in range(len(by))]
     renamed = stats.select(*[F.col(b).alias(k) for b, k in zip(by, keys)], *[c for c in stats.columns if c not in by])
     cond = None

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from vecframe.functions import udfs
 from vecframe.functions.scalar import box_volume
-from vecframe.operators.relational import conform_schema
+from vecframe.operators.relational import SchemaMismatch, conform_schema
 from vecframe.sources import files
 from vecframe.storage import new_output_dir, read_table
 
@@ -76,10 +76,22 @@ def body_csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
     bodies = read_table(spark, base_dir, "bodies").select(*BODY_SCHEMA.fieldNames())
     path = new_output_dir(spark, "body_csv")
     files.write_csv(bodies, path)
+    if binds_as_strings(spark, path):
+        raise SchemaMismatch("an all-string read of the body files was bound to the body record type")
     typed = files.read_csv(spark, path, BODY_SCHEMA)
     return conform_schema(typed, BODY_SCHEMA)
 
 
+def binds_as_strings(spark: SparkSession, path: str) -> bool:
+    """Whether the files read with header names and all-string columns bind to the body
+    record type (they must not: string to number is not a safe cast)."""
+    try:
+        conform_schema(files.read_csv(spark, path), BODY_SCHEMA)
+    except SchemaMismatch:
+        return False
+    return True
+
+
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
 BODY_VOLUMES_SQL = "SELECT id, width * height * depth AS volume FROM bodies"
 

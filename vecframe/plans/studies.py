@@ -99,7 +99,7 @@ def study_collinearity_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def study_stats_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per study file: means and centred lengths of X1 and X2 and their correlation,
     over rows where both are set."""
-    rows = study_rows(spark, base_dir)
+    rows = conform_schema(study_rows(spark, base_dir), STUDY_SCHEMA)
     both = rows.where(F.col("X1").isNotNull() & F.col("X2").isNotNull())
     return both.groupBy(*BY).agg(
         F.count(F.lit(1)).alias("n"),

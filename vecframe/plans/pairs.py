@@ -208,10 +208,13 @@ pr AS (
 
 PAIR_POINTS_SQL = f"WITH {PAIR_ROWS_CTE} SELECT file_name, line_no, label, [x / 1.0] AS features FROM pr"
 
+_BOTH = "x IS NOT NULL AND label IS NOT NULL"
 _LINE_CTE = f"""
 {PAIR_ROWS_CTE}, m AS (
-    SELECT file_name, count(*) AS n, avg(x) AS mx, avg(label) AS my, covar_pop(x, label) AS cxy, var_pop(x) AS vx
-    FROM pr WHERE x IS NOT NULL AND label IS NOT NULL GROUP BY file_name
+    SELECT file_name, count(*) FILTER (WHERE {_BOTH}) AS n, avg(x) FILTER (WHERE {_BOTH}) AS mx,
+           avg(label) FILTER (WHERE {_BOTH}) AS my, covar_pop(x, label) FILTER (WHERE {_BOTH}) AS cxy,
+           var_pop(x) FILTER (WHERE {_BOTH}) AS vx
+    FROM pr GROUP BY file_name
 ), line AS (
     SELECT file_name, n, CASE WHEN vx > 0 THEN cxy / vx END AS slope, my, mx FROM m
 )
@@ -234,3 +237,88 @@ UNIT_SCALED_X_SQL = f"""
 WITH {PAIR_ROWS_CTE}
 SELECT file_name, line_no, x / nullif(sqrt(sum(x * x) OVER (PARTITION BY file_name)), 0) AS x_unit, label FROM pr
 """
+
+
+def _gd_sql(steps: tuple[float, ...], intercept: bool) -> str:
+    """Gradient descent on unit-scaled x per file and step, iterated by a recursive CTE.
+
+    Columns: file_name, step, n, b (intercept), w (weight), t (iterations), done
+    (converged), bad (stopped on a non-finite value), mse (over the file's rows).
+    """
+    values = ", ".join(f"({a})" for a in steps)
+    b0, db = ("1.0", "g.eu * it.w + it.b - g.ey") if intercept else ("0.0", "0.0")
+    return f"""
+WITH RECURSIVE {PAIR_ROWS_CTE}, mom AS (
+    SELECT file_name, count(*) FILTER (WHERE {_BOTH}) AS n, avg(x) FILTER (WHERE {_BOTH}) AS ex,
+           avg(label) FILTER (WHERE {_BOTH}) AS ey, avg(x * x) FILTER (WHERE {_BOTH}) AS exx,
+           avg(x * label) FILTER (WHERE {_BOTH}) AS exy, sqrt(sum(x * x) FILTER (WHERE {_BOTH})) AS len
+    FROM pr GROUP BY file_name
+), steps(step) AS (VALUES {values}),
+g AS (
+    SELECT file_name, step, ex / len AS eu, exx / (len * len) AS euu, exy / len AS euy, ey, len
+    FROM mom, steps WHERE n > 0 AND len > 0
+), it(file_name, step, t, w, b, done, bad) AS (
+    SELECT file_name, step, 0, 0.0::DOUBLE, {b0}::DOUBLE, false, false FROM g
+    UNION ALL
+    SELECT s.file_name, s.step, s.t, s.nw, s.nb,
+           s.t >= 2 AND sqrt((s.nw - s.w) * (s.nw - s.w) + (s.nb - s.b) * (s.nb - s.b))
+                        < 0.001 * greatest(sqrt(s.nw * s.nw + s.nb * s.nb), 1.0),
+           NOT (isfinite(s.nw) AND isfinite(s.nb))
+    FROM (
+        SELECT it.file_name, it.step, it.t + 1 AS t, it.w, it.b,
+               it.w - g.step / sqrt(it.t + 1) * (g.euu * it.w + g.eu * it.b - g.euy) AS nw,
+               it.b - g.step / sqrt(it.t + 1) * ({db}) AS nb
+        FROM it JOIN g ON g.file_name = it.file_name AND g.step = it.step
+        WHERE NOT it.done AND NOT it.bad AND it.t < 600
+    ) s
+), last AS (
+    SELECT * FROM it QUALIFY t = max(t) OVER (PARTITION BY file_name, step)
+), fit AS (
+    SELECT m.file_name, st.step, m.n, f.t, f.done, f.bad,
+           CASE WHEN NOT f.bad THEN f.b END AS b, CASE WHEN NOT f.bad THEN f.w / m.len END AS w_raw,
+           CASE WHEN NOT f.bad THEN f.w END AS w
+    FROM mom m CROSS JOIN steps st
+    LEFT JOIN last f ON f.file_name = m.file_name AND f.step = st.step
+)
+SELECT fit.file_name, fit.step, fit.n, fit.b, fit.w, coalesce(fit.t, 0) AS t,
+       coalesce(fit.done AND NOT fit.bad, false) AS done,
+       avg(power(pr.label - fit.b - fit.w_raw * pr.x, 2)) FILTER (WHERE pr.x IS NOT NULL AND pr.label IS NOT NULL) AS mse
+FROM fit JOIN pr ON pr.file_name = fit.file_name
+GROUP BY fit.file_name, fit.step, fit.n, fit.b, fit.w, fit.t, fit.done, fit.bad
+"""
+
+
+PAIR_GD_FIT_SQL = f"""
+SELECT file_name, n::BIGINT AS n, b AS intercept, CASE WHEN w IS NOT NULL THEN [w] END AS weights,
+       t::INTEGER AS iterations, done AS converged
+FROM ({_gd_sql((2.0,), True)})
+"""
+
+PAIR_GD_STEP_SWEEP_SQL = f"""
+SELECT file_name, step::DOUBLE AS step, n::BIGINT AS n, b AS intercept, w AS weight, mse,
+       t::INTEGER AS iterations, done AS converged
+FROM ({_gd_sql((0.5, 1.0, 2.0, 4.0), True)})
+"""
+
+PAIR_GD_NO_INTERCEPT_SQL = f"""
+SELECT file_name, n::BIGINT AS n, w AS weight, mse, t::INTEGER AS iterations, done AS converged
+FROM ({_gd_sql((2.0,), False)})
+"""
+
+PAIR_FIT_COMPARE_SQL = f"""
+WITH {_LINE_CTE}, norms AS (
+    SELECT file_name, sqrt(sum(x * x) FILTER (WHERE {_BOTH})) AS len FROM pr GROUP BY file_name
+), errors AS (
+    SELECT l.file_name, avg(power(p.label - (l.my - l.slope * l.mx) - l.slope * p.x, 2)) FILTER (WHERE p.x IS NOT NULL AND p.label IS NOT NULL) AS mse
+    FROM line l JOIN pr p ON p.file_name = l.file_name GROUP BY l.file_name
+)
+SELECT l.file_name, 'exact_raw' AS method, l.n::BIGINT AS n, l.my - l.slope * l.mx AS intercept, l.slope AS weight,
+       CASE WHEN l.slope IS NOT NULL THEN e.mse END AS mse, NULL::INTEGER AS iterations
+FROM line l JOIN errors e ON e.file_name = l.file_name
+UNION ALL
+SELECT l.file_name, 'exact_unit', l.n::BIGINT, l.my - l.slope * l.mx, l.slope * nr.len,
+       CASE WHEN l.slope IS NOT NULL THEN e.mse END, NULL::INTEGER
+FROM line l JOIN errors e ON e.file_name = l.file_name JOIN norms nr ON nr.file_name = l.file_name
+UNION ALL
+SELECT file_name, 'gd_unit', n::BIGINT, b, w, mse, t::INTEGER FROM ({_gd_sql((2.0,), True)})
+"""

@@ -218,11 +218,15 @@ study AS (
 STUDY_RECORDS_SQL = f"WITH {STUDY_ROWS_CTE} SELECT file_name, id, X1, X2, Y FROM study"
 
 _TWO_FIT_CTE = f"""
-{STUDY_ROWS_CTE}, m AS (
-    SELECT file_name, count(*) AS n, avg(X1) AS m1, avg(X2) AS m2, avg(Y) AS my,
-           var_pop(X1) AS s11, var_pop(X2) AS s22, covar_pop(X1, X2) AS s12,
-           covar_pop(X1, Y) AS s1y, covar_pop(X2, Y) AS s2y
-    FROM study WHERE X1 IS NOT NULL AND X2 IS NOT NULL AND Y IS NOT NULL GROUP BY file_name
+{STUDY_ROWS_CTE}, full_rows AS (
+    SELECT *, X1 IS NOT NULL AND X2 IS NOT NULL AND Y IS NOT NULL AS ok FROM study
+), m AS (
+    SELECT file_name, count(*) FILTER (WHERE ok) AS n, avg(X1) FILTER (WHERE ok) AS m1,
+           avg(X2) FILTER (WHERE ok) AS m2, avg(Y) FILTER (WHERE ok) AS my,
+           var_pop(X1) FILTER (WHERE ok) AS s11, var_pop(X2) FILTER (WHERE ok) AS s22,
+           covar_pop(X1, X2) FILTER (WHERE ok) AS s12, covar_pop(X1, Y) FILTER (WHERE ok) AS s1y,
+           covar_pop(X2, Y) FILTER (WHERE ok) AS s2y
+    FROM full_rows GROUP BY file_name
 ), fit AS (
     SELECT *, s11 * s22 - s12 * s12 AS d,
            CASE WHEN s11 * s22 <> 0 THEN (s11 * s22 - s12 * s12) / (s11 * s22) END AS ratio

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vecframe.storage import write_table
 
 
 def latest_versions(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -225,3 +225,81 @@ SELECT file_name, feature::INTEGER AS feature, count(v)::BIGINT AS n, avg(v) AS
             THEN regr_sxy(label, v) / sqrt(regr_sxx(label, v) * regr_syy(label, v)) END AS r_label
 FROM cells GROUP BY file_name, feature
 """
+
+
+_KEPT_CTE = f"""
+pts AS ({LABELED_POINTS_SQL}), ok AS (
+    SELECT * FROM pts WHERE label IS NOT NULL AND features IS NOT NULL
+      AND len(list_filter(features, lambda v: v IS NULL)) = 0
+), kept AS (
+    SELECT * FROM ok QUALIFY len(features) = max(len(features)) OVER (PARTITION BY file_name)
+)
+"""
+
+
+def _gd_sql(step: float, max_iter: int, intercept: bool) -> str:
+    """Gradient descent per labeled file, iterated by a recursive CTE over list columns.
+
+    ``G = mean(z z^T)`` and ``q = mean(z label)`` are averaged from the kept rows (``z``
+    is the features, with a trailing 1 for the intercept); the training error is the
+    mean squared residual over those rows. Columns: file_name, n, theta (weights then
+    intercept), t, done, bad, mse.
+    """
+    z = "list_append(features, 1.0::DOUBLE)" if intercept else "features"
+    return f"""
+WITH RECURSIVE {_KEPT_CTE}, zs AS (
+    SELECT file_name, line_no, label, {z} AS z FROM kept
+), cells AS (
+    SELECT file_name, line_no, label, z, unnest(z) AS zi, unnest(range(1, len(z) + 1)) AS i FROM zs
+), cross_cells AS (
+    SELECT file_name, i, zi, unnest(z) AS zj, unnest(range(1, len(z) + 1)) AS j FROM cells
+), gm AS (
+    SELECT file_name, i, list(g ORDER BY j) AS grow
+    FROM (SELECT file_name, i, j, avg(zi * zj) AS g FROM cross_cells GROUP BY file_name, i, j)
+    GROUP BY file_name, i
+), qm AS (
+    SELECT file_name, i, avg(zi * label) AS q FROM cells GROUP BY file_name, i
+), mat AS (
+    SELECT gm.file_name, list(gm.grow ORDER BY gm.i) AS gmat, list(qm.q ORDER BY qm.i) AS qvec
+    FROM gm JOIN qm ON qm.file_name = gm.file_name AND qm.i = gm.i GROUP BY gm.file_name
+), it(file_name, t, theta, done, bad) AS (
+    SELECT file_name, 0,
+           list_transform(range(1, len(qvec) + 1),
+                          lambda k: CASE WHEN {str(intercept).lower()} AND k = len(qvec) THEN 1.0 ELSE 0.0 END)::DOUBLE[],
+           false, false
+    FROM mat
+    UNION ALL
+    SELECT s.file_name, s.t, s.nt,
+           s.t >= 2 AND sqrt(list_sum(list_transform(range(1, len(s.nt) + 1), lambda k: (s.nt[k] - s.theta[k]) * (s.nt[k] - s.theta[k]))))
+                        < 0.001 * greatest(sqrt(list_sum(list_transform(s.nt, lambda v: v * v))), 1.0),
+           NOT list_bool_and(list_transform(s.nt, lambda v: isfinite(v)))
+    FROM (
+        SELECT it.file_name, it.t + 1 AS t, it.theta,
+               list_transform(range(1, len(it.theta) + 1),
+                   lambda k: it.theta[k] - {step}::DOUBLE / sqrt(it.t + 1) * (list_dot_product(m.gmat[k], it.theta) - m.qvec[k])) AS nt
+        FROM it JOIN mat m ON m.file_name = it.file_name
+        WHERE NOT it.done AND NOT it.bad AND it.t < {max_iter}
+    ) s
+), last AS (
+    SELECT * FROM it QUALIFY t = max(t) OVER (PARTITION BY file_name)
+), files AS (
+    SELECT file_name, count(k.line_no) AS n
+    FROM (SELECT DISTINCT file_name FROM labeled_lines) f LEFT JOIN kept k USING (file_name) GROUP BY file_name
+)
+SELECT f.file_name, f.n, CASE WHEN NOT l.bad THEN l.theta END AS theta, coalesce(l.t, 0) AS t,
+       coalesce(l.done AND NOT l.bad, false) AS done,
+       CASE WHEN NOT l.bad THEN (SELECT avg(power(zs.label - list_dot_product(zs.z, l.theta), 2)) FROM zs WHERE zs.file_name = f.file_name) END AS mse
+FROM files f LEFT JOIN last l ON l.file_name = f.file_name
+"""
+
+
+GD_WITH_INTERCEPT_SQL = f"""
+SELECT file_name, n::BIGINT AS n, theta[len(theta)] AS intercept, theta[1:len(theta) - 1] AS weights,
+       t::INTEGER AS iterations, done AS converged, mse
+FROM ({_gd_sql(GD_STEP, GD_MAX_ITER, True)})
+"""
+
+GD_THROUGH_ORIGIN_SQL = f"""
+SELECT file_name, n::BIGINT AS n, theta AS weights, t::INTEGER AS iterations, done AS converged, mse
+FROM ({_gd_sql(NO_INTERCEPT_STEP, NO_INTERCEPT_MAX_ITER, False)})
+"""

@@ -239,24 +239,36 @@ SELECT file_name, line_no, x / nullif(sqrt(sum(x * x) OVER (PARTITION BY file_na
 """
 
 
-def _gd_sql(steps: tuple[float, ...], intercept: bool) -> str:
-    """Gradient descent on unit-scaled x per file and step, iterated by a recursive CTE.
+def _gd_sql(steps: tuple[float, ...], intercept: bool, standardize: bool = False) -> str:
+    """Gradient descent on scaled x per file and step, iterated by a recursive CTE.
 
-    Columns: file_name, step, n, b (intercept), w (weight), t (iterations), done
-    (converged), bad (stopped on a non-finite value), mse (over the file's rows).
+    x is scaled to unit length, or with ``standardize`` to z-scores (sample sd).
+    Columns: file_name, step, n, b and w (intercept and weight on the scaled x), b_raw
+    and w_raw (in raw x units), t (iterations), done (converged), bad (stopped on a
+    non-finite value), mse (over the file's rows).
     """
     values = ", ".join(f"({a})" for a in steps)
     b0, db = ("1.0", "g.eu * it.w + it.b - g.ey") if intercept else ("0.0", "0.0")
+    if standardize:
+        scaled = "0.0 AS eu, vx / (sd * sd) AS euu, cxy / sd AS euy, ey, sd AS len"
+        usable = "n > 1 AND sd > 0"
+        raw = "f.w / m.sd", "f.b - f.w * m.ex / m.sd"
+    else:
+        scaled = "ex / len AS eu, exx / (len * len) AS euu, exy / len AS euy, ey, len"
+        usable = "n > 0 AND len > 0"
+        raw = "f.w / m.len", "f.b"
     return f"""
 WITH RECURSIVE {PAIR_ROWS_CTE}, mom AS (
     SELECT file_name, count(*) FILTER (WHERE {_BOTH}) AS n, avg(x) FILTER (WHERE {_BOTH}) AS ex,
            avg(label) FILTER (WHERE {_BOTH}) AS ey, avg(x * x) FILTER (WHERE {_BOTH}) AS exx,
-           avg(x * label) FILTER (WHERE {_BOTH}) AS exy, sqrt(sum(x * x) FILTER (WHERE {_BOTH})) AS len
+           avg(x * label) FILTER (WHERE {_BOTH}) AS exy, sqrt(sum(x * x) FILTER (WHERE {_BOTH})) AS len,
+           var_pop(x) FILTER (WHERE {_BOTH}) AS vx, covar_pop(x, label) FILTER (WHERE {_BOTH}) AS cxy,
+           stddev_samp(x) FILTER (WHERE {_BOTH}) AS sd
     FROM pr GROUP BY file_name
 ), steps(step) AS (VALUES {values}),
 g AS (
-    SELECT file_name, step, ex / len AS eu, exx / (len * len) AS euu, exy / len AS euy, ey, len
-    FROM mom, steps WHERE n > 0 AND len > 0
+    SELECT file_name, step, {scaled}
+    FROM mom, steps WHERE {usable}
 ), it(file_name, step, t, w, b, done, bad) AS (
     SELECT file_name, step, 0, 0.0::DOUBLE, {b0}::DOUBLE, false, false FROM g
     UNION ALL
@@ -275,16 +287,16 @@ g AS (
     SELECT * FROM it QUALIFY t = max(t) OVER (PARTITION BY file_name, step)
 ), fit AS (
     SELECT m.file_name, st.step, m.n, f.t, f.done, f.bad,
-           CASE WHEN NOT f.bad THEN f.b END AS b, CASE WHEN NOT f.bad THEN f.w / m.len END AS w_raw,
-           CASE WHEN NOT f.bad THEN f.w END AS w
+           CASE WHEN NOT f.bad THEN f.b END AS b, CASE WHEN NOT f.bad THEN {raw[0]} END AS w_raw,
+           CASE WHEN NOT f.bad THEN {raw[1]} END AS b_raw, CASE WHEN NOT f.bad THEN f.w END AS w
     FROM mom m CROSS JOIN steps st
     LEFT JOIN last f ON f.file_name = m.file_name AND f.step = st.step
 )
-SELECT fit.file_name, fit.step, fit.n, fit.b, fit.w, coalesce(fit.t, 0) AS t,
+SELECT fit.file_name, fit.step, fit.n, fit.b, fit.w, fit.b_raw, fit.w_raw, coalesce(fit.t, 0) AS t,
        coalesce(fit.done AND NOT fit.bad, false) AS done,
-       avg(power(pr.label - fit.b - fit.w_raw * pr.x, 2)) FILTER (WHERE pr.x IS NOT NULL AND pr.label IS NOT NULL) AS mse
+       avg(power(pr.label - fit.b_raw - fit.w_raw * pr.x, 2)) FILTER (WHERE pr.x IS NOT NULL AND pr.label IS NOT NULL) AS mse
 FROM fit JOIN pr ON pr.file_name = fit.file_name
-GROUP BY fit.file_name, fit.step, fit.n, fit.b, fit.w, fit.t, fit.done, fit.bad
+GROUP BY fit.file_name, fit.step, fit.n, fit.b, fit.w, fit.b_raw, fit.w_raw, fit.t, fit.done, fit.bad
 """
 
 
@@ -322,3 +334,16 @@ FROM line l JOIN errors e ON e.file_name = l.file_name JOIN norms nr ON nr.file_
 UNION ALL
 SELECT file_name, 'gd_unit', n::BIGINT, b, w, mse, t::INTEGER FROM ({_gd_sql((2.0,), True)})
 """
+
+PAIR_GD_STANDARDIZED_SQL = f"""
+WITH {_LINE_CTE}, errors AS (
+    SELECT l.file_name, avg(power(p.label - (l.my - l.slope * l.mx) - l.slope * p.x, 2)) FILTER (WHERE p.x IS NOT NULL AND p.label IS NOT NULL) AS mse
+    FROM line l JOIN pr p ON p.file_name = l.file_name GROUP BY l.file_name
+)
+SELECT l.file_name, 'exact_raw' AS method, l.n::BIGINT AS n, l.my - l.slope * l.mx AS intercept, l.slope AS weight,
+       CASE WHEN l.slope IS NOT NULL THEN e.mse END AS mse, NULL::INTEGER AS iterations
+FROM line l JOIN errors e ON e.file_name = l.file_name
+UNION ALL
+SELECT file_name, 'gd_standardized', n::BIGINT, b_raw, w_raw, mse, t::INTEGER
+FROM ({_gd_sql((2.0,), True, standardize=True)})
+"""

@@ -328,8 +328,12 @@ def ols_arrays(
 
 
 def correlation_from_moments(i: int, j: int, p: int) -> Column:
-    """Pearson r between variables ``i`` and ``j`` of a moment table; null if constant."""
-    return F.try_divide(_cov(p, i, j), F.sqrt(_cov(p, i, i) * _cov(p, j, j)))
+    """Pearson r between variables ``i`` and ``j`` of a moment table; null if constant.
+
+    Clamped to [-1, 1], which rounding can otherwise overshoot by an ulp.
+    """
+    r = F.try_divide(_cov(p, i, j), F.sqrt(_cov(p, i, i) * _cov(p, j, j)))
+    return F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
 
 
 def mse_from_moments(intercept: Column, weights: Column) -> Column:

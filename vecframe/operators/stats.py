@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vecframe.functions.scalar import clamp_unit
+
 ColumnOrName = Column | str
 
 
@@ -52,7 +54,8 @@ def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
     or a constant column (where the built-in ``corr`` would fail under ANSI mode).
     """
     a, b = _col(y), _col(x)
-    return F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
+    # Clamped: rounding can carry a perfect correlation a hair past 1.
+    return clamp_unit(F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))))
 
 
 def centred_norm(x: ColumnOrName, y: ColumnOrName) -> Column:

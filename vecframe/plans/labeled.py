@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecframe.operators import regression as R
+from vecframe.operators import stats
 from vecframe.sources import files
 from vecframe.sources import lines as L
 from vecframe.storage import new_output_dir, read_table
@@ -151,9 +152,7 @@ def labeled_feature_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         F.stddev_samp("v").alias("stddev"),
         F.max("v").alias("max"),
         F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"),
-        F.try_divide(
-            F.regr_sxy("label", "v"), F.sqrt(F.regr_sxx("label", "v") * F.regr_syy("label", "v"))
-        ).alias("r_label"),
+        stats.correlation("v", "label").alias("r_label"),
     ).select(*BY, (F.col("pos") + 1).cast("int").alias("feature"), "n", "mean", "stddev", "max", "norm", "r_label")
 
 

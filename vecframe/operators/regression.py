@@ -58,6 +58,39 @@ def _by_cols(by: Sequence[str]) -> list[Column]:
 # ---------------------------------------------------------------------------------------
 
 
+def _masked_values(label: ColumnOrName, features: Sequence[ColumnOrName], prefix: str) -> list[Column]:
+    """The variables as doubles, null in every row where any of them is null.
+
+    Masking instead of filtering keeps groups without a complete row (they get n = 0 and
+    null moments) and lets several variable sets share one aggregation.
+    """
+    values = [_col(f) for f in features] + [_col(label)]
+    complete = F.lit(True)
+    for v in values:
+        complete = complete & v.isNotNull()
+    return [F.when(complete, v.cast("double")).alias(f"{prefix}v{i}") for i, v in enumerate(values)]
+
+
+def _moment_aggregates(prefix: str, p: int) -> list[Column]:
+    names = [f"{prefix}v{i}" for i in range(p)]
+    aggs = [F.count(names[0]).alias(f"{prefix}n")]
+    aggs += [F.avg(n).alias(f"{prefix}m{i}") for i, n in enumerate(names)]
+    aggs += [
+        F.covar_pop(names[i], names[j]).alias(f"{prefix}c{i}_{j}")
+        for i, j in combinations_with_replacement(range(p), 2)
+    ]
+    return aggs
+
+
+def _moment_fields(prefix: str, p: int) -> list[Column]:
+    cov = [F.col(f"{prefix}c{min(i, j)}_{max(i, j)}") for i in range(p) for j in range(p)]
+    return [
+        F.col(f"{prefix}n").alias("n"),
+        F.array(*[F.col(f"{prefix}m{i}") for i in range(p)]).alias("mean"),
+        F.array(*cov).alias("cov"),
+    ]
+
+
 def moments(
     df: DataFrame,
     label: ColumnOrName,
@@ -68,31 +101,33 @@ def moments(
 
     One aggregation: ``count``, ``avg`` of each variable and ``covar_pop`` of each pair.
     """
-    values = [_col(f) for f in features] + [_col(label)]
-    p = len(values)
-    names = [f"_v{i}" for i in range(p)]
-    complete = F.lit(True)
-    for v in values:
-        complete = complete & v.isNotNull()
-    # Incomplete rows are masked rather than filtered, so a group without any complete
-    # row still gets its moment row (n = 0, null moments).
-    rows = df.select(
-        *_by_cols(by), *[F.when(complete, v.cast("double")).alias(n) for v, n in zip(values, names)]
-    )
-    aggs = [F.count(names[0]).alias("n")]
-    aggs += [F.avg(n).alias(f"_m{i}") for i, n in enumerate(names)]
-    aggs += [
-        F.covar_pop(names[i], names[j]).alias(f"_c{i}_{j}")
-        for i, j in combinations_with_replacement(range(p), 2)
-    ]
+    p = len(features) + 1
+    rows = df.select(*_by_cols(by), *_masked_values(label, features, ""))
+    aggs = _moment_aggregates("", p)
     grouped = rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
-    cov = [F.col(f"_c{min(i, j)}_{max(i, j)}") for i in range(p) for j in range(p)]
-    return grouped.select(
-        *_by_cols(by),
-        F.col("n"),
-        F.array(*[F.col(f"_m{i}") for i in range(p)]).alias("mean"),
-        F.array(*cov).alias("cov"),
-    )
+    return grouped.select(*_by_cols(by), *_moment_fields("", p))
+
+
+def stacked_moments(
+    df: DataFrame,
+    specs: dict[str, tuple[ColumnOrName, Sequence[ColumnOrName]]],
+    by: Sequence[str] = (),
+    key: str = "model",
+) -> DataFrame:
+    """Moment tables of several ``{name: (label, features)}`` sets from one aggregation.
+
+    Each set keeps its own complete-row mask; the result has one row per group and set,
+    with the set's name in ``key``, ready for :func:`ols_general` with ``by=[*by, key]``.
+    """
+    masked, aggs, rows = [], [], []
+    for idx, (name, (label, features)) in enumerate(specs.items()):
+        prefix, p = f"_s{idx}_", len(features) + 1
+        masked += _masked_values(label, features, prefix)
+        aggs += _moment_aggregates(prefix, p)
+        rows.append(F.struct(F.lit(name).alias(key), *_moment_fields(prefix, p)))
+    values = df.select(*_by_cols(by), *masked)
+    grouped = values.groupBy(*by).agg(*aggs) if by else values.agg(*aggs)
+    return grouped.select(*_by_cols(by), F.inline(F.array(*rows)))
 
 
 def moments_of_arrays(

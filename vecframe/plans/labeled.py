@@ -16,7 +16,7 @@ from vecframe.operators import regression as R
 from vecframe.operators import stats
 from vecframe.sources import files
 from vecframe.sources import lines as L
-from vecframe.storage import new_output_dir, read_table
+from vecframe.storage import materialize, new_output_dir, read_table
 
 BY = ["file_name"]
 # Gradient-descent settings used for labeled files.
@@ -74,7 +74,7 @@ def labeled_gd_no_intercept(spark: SparkSession, base_dir: str) -> DataFrame:
     The fitted models are saved and reloaded; the training error is computed from the
     reloaded models, so the result shows that they score exactly as the fitted ones.
     """
-    m = labeled_moments(spark, base_dir)
+    m = materialize(labeled_moments(spark, base_dir), "labeled_gd_no_intercept")
     fitted = R.gd_from_moments(m, BY, NO_INTERCEPT_STEP, NO_INTERCEPT_MAX_ITER, intercept=False)
     reloaded = files.save_model(fitted, new_output_dir(spark, "labeled_gd_no_intercept"))
     scored = R.with_mse(reloaded.join(m.select(*BY, "mean", "cov"), BY))
@@ -82,8 +82,9 @@ def labeled_gd_no_intercept(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def labeled_gd_vs_exact_compare(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per labeled file: exact fit next to gradient descent (step 0.1, 100 steps)."""
-    m = labeled_moments(spark, base_dir)
+    """Per labeled file: exact fit next to gradient descent (step 0.1, 100 steps), both
+    from one stored moment table."""
+    m = materialize(labeled_moments(spark, base_dir), "labeled_gd_vs_exact_compare")
     exact = R.with_mse(R.ols_general(m, [*BY, "mean", "cov"]))
     gd = _gd(m, GD_STEP, GD_MAX_ITER, True)
     cols = ["n", "intercept", "weights", "mse"]

@@ -63,12 +63,16 @@ def order_revenue_multi_fit(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("l_quantity").alias("quantity"),
         F.sum("l_discount").alias("discount"),
     )
-    # Both models read the same per-order table; its shuffle is computed once and reused.
-    two = R.ols_from_moments(R.moments(per_order, "revenue", ["line_count", "quantity"]), 2)
-    three = R.ols_general(R.moments(per_order, "revenue", ["line_count", "quantity", "discount"]))
-    return two.select(F.lit("lines_quantity").alias("model"), "n", "intercept", "weights").unionByName(
-        three.select(F.lit("lines_quantity_discount").alias("model"), "n", "intercept", "weights")
+    # Both models' moments come from one aggregation over the orders, as two rows (one
+    # per model) solved together, so lineitem is read and shuffled once.
+    stacked = R.stacked_moments(
+        per_order,
+        {
+            "lines_quantity": ("revenue", ["line_count", "quantity"]),
+            "lines_quantity_discount": ("revenue", ["line_count", "quantity", "discount"]),
+        },
     )
+    return R.ols_general(stacked, ["model"]).select("model", "n", "intercept", "weights")
 
 
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as views.

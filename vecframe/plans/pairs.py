@@ -14,7 +14,7 @@ from vecframe.operators import regression as R
 from vecframe.operators import stats
 from vecframe.sources import files
 from vecframe.sources import lines as L
-from vecframe.storage import new_output_dir, read_table
+from vecframe.storage import materialize, new_output_dir, read_table
 
 BY = ["file_name"]
 # Gradient-descent settings of the pair study: step size 2.0 and at most 600 steps.
@@ -115,8 +115,9 @@ def pair_gd_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pair_fit_compare(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per pair file: exact fits on raw and unit-scaled x next to gradient descent on
-    unit-scaled x, each with its training mean squared error."""
-    m = pair_moments(spark, base_dir)
+    unit-scaled x, each with its training mean squared error. The moment table is
+    stored once and read by all three fits."""
+    m = materialize(pair_moments(spark, base_dir), "pair_fit_compare")
     carry = [*BY, "mean", "cov"]
     raw = R.with_mse(R.ols_from_moments(m, 1, carry)).withColumn("method", F.lit("exact_raw"))
     unit = R.with_mse(R.ols_from_moments(unit_moments(m), 1, carry)).withColumn("method", F.lit("exact_unit"))
@@ -174,7 +175,7 @@ def pair_gd_standardized(spark: SparkSession, base_dir: str) -> DataFrame:
     training error on the raw rows. Standardizing speeds up convergence compared with the
     unit-length scaling of ``pair_gd_fit``.
     """
-    m = pair_moments(spark, base_dir)
+    m = materialize(pair_moments(spark, base_dir), "pair_gd_standardized")
     carry = ("x_mean", "x_sd")
     fitted = _gd_on(standardized_moments(m), GD_STEP, GD_MAX_ITER, carry)
     c = F.get("weights", 0)

@@ -49,3 +49,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from the folder ``base_dir``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Store a small intermediate table (such as a moment table, one row per group) and
+    return it read back.
+
+    Several fits reading the same moment table would otherwise each re-run the scan and
+    aggregation behind it, because the optimizer prunes different unused columns in each
+    branch and no shuffle is shared. Writing the few rows once keeps the input read once.
+    """
+    return write_table(df, new_output_dir(df.sparkSession, job, "moments"))

@@ -521,6 +521,8 @@ def gd_from_moments(
             for row, (n, mean, cov) in enumerate(zip(pdf["n"], pdf["mean"], pdf["cov"])):
                 if mean is None or cov is None or not n or n <= 0:
                     continue
+                if any(v is None for v in mean) or any(v is None for v in cov):
+                    continue
                 g, q, theta = _normal_matrices(*_unpack(mean, cov), intercept)
                 by_width.setdefault(len(theta), []).append((row, g, q, theta))
             for items in by_width.values():

@@ -126,16 +126,17 @@ def labeled_gd_holdout_eval(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     rows = labeled_rows(spark, base_dir).withColumn("_test", (F.col("line_no") % 5) == 0)
     train = rows.where(~F.col("_test"))
-    model = R.ols_general(R.moments_of_arrays(train, "label", "features", BY), BY)
+    # The model table (stored once, a row per file) carries n_train; the scored test rows
+    # give n_test and the error.
+    model = materialize(R.ols_general(R.moments_of_arrays(train, "label", "features", BY), BY), "holdout_models")
     test = R.predict(rows.where(F.col("_test")), model, "features", BY)
     err = test.groupBy(*BY).agg(
         F.count(F.lit(1)).alias("n_test"),
         F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("test_mse"),
     )
-    counts = rows.groupBy(*BY).agg(F.count_if(~F.col("_test")).alias("n_train"))
-    return counts.join(err, BY, "left").select(
+    return model.select(*BY, F.col("n").alias("n_train")).join(err, BY, "full").select(
         *BY,
-        "n_train",
+        F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
         F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
         "test_mse",
     )
@@ -168,7 +169,9 @@ def standardized_fit_unscale(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def standardized_fit(rows: DataFrame, by: list[str]) -> DataFrame:
     """Exact fit on z-scored features, reported in raw feature units, per group."""
-    m = R.moments_of_arrays(rows, "label", "features", by).withColumn("_k", F.size("mean") - 1)
+    # Stored once: the fit, the statistics for unscaling and the unfit groups all read it.
+    m = materialize(R.moments_of_arrays(rows, "label", "features", by), "standardized_fit")
+    m = m.withColumn("_k", F.size("mean") - 1)
     k = F.col("_k")
     # Sample standard deviations of the features from the population covariance.
     sd = F.transform(

@@ -87,24 +87,10 @@ def _gd(
 def _gd_on(
     u: DataFrame, step: float | str, max_iter: int, carry: tuple[str, ...] = (), intercept: bool = True
 ) -> DataFrame:
-    """Gradient descent on a prepared one-feature moment table (rows with unusable moments
-    get null coefficients and ``converged = false``)."""
-    usable = F.col("n") > 0
-    for i in range(4):
-        usable = usable & F.get("cov", i).isNotNull() & F.get("mean", i % 2).isNotNull()
-    fitted = R.gd_from_moments(u.where(usable), [*BY, *carry, "mean", "cov"], step, max_iter, intercept=intercept)
-    unfit = u.where(~usable).select(
-        *BY,
-        *carry,
-        "mean",
-        "cov",
-        "n",
-        F.lit(None).cast("double").alias("intercept"),
-        F.lit(None).cast("array<double>").alias("weights"),
-        F.lit(0).alias("iterations"),
-        F.lit(False).alias("converged"),
-    )
-    return fitted.unionByName(unfit)
+    """Gradient descent on a prepared one-feature moment table. Groups without rows or
+    with a zero-length (or constant, when standardized) x have null moments and get null
+    coefficients, ``iterations = 0`` and ``converged = false`` from the kernel."""
+    return R.gd_from_moments(u, [*BY, *carry, "mean", "cov"], step, max_iter, intercept=intercept)
 
 
 def pair_gd_fit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vecframe.functions.scalar import is_blank
 from vecframe.operators import relational as rel
 from vecframe.sources import lines as L
-from vecframe.storage import new_output_dir, read_table, write_table
+from vecframe.storage import materialize, new_output_dir, read_table, write_table
 
 
 def _text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,7 +109,8 @@ def people_json_schema(spark: SparkSession, base_dir: str) -> DataFrame:
         .when(F.col("n_bool") == F.col("n"), "boolean")
         .otherwise("string")
     )
-    typed = per_key.select(F.col("key").alias("field"), kind.alias("type"))
+    # One row per field name, stored once so numbering does not re-read the lines.
+    typed = materialize(per_key.select(F.col("key").alias("field"), kind.alias("type")), "people_json_schema")
     return rel.number_in_order(typed, "field").select("field", "type", "position")
 
 

@@ -305,3 +305,23 @@ SELECT purchase_id, customer_id,
        amount
 FROM purchases
 """
+
+EVENT_TIME_UTC_SQL = f"""
+WITH {EFFECTIVE_PURCHASES_CTE}, parts AS (
+    SELECT purchase_id, customer_id, date, time, upper(trim(tz)) AS tz,
+           replace(date, '/', '-') AS d,
+           CASE WHEN regexp_full_match(time, '[0-9]:[0-5][0-9]') THEN '0' || time ELSE time END AS t
+    FROM effective
+), local AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                 AND regexp_full_match(t, '([01][0-9]|2[0-3]):[0-5][0-9]')
+                THEN try_strptime(d || ' ' || t, '%Y-%m-%d %H:%M') END AS local_time,
+           CASE tz WHEN 'UTC' THEN 0 WHEN 'PST' THEN -480 WHEN 'EST' THEN -300 WHEN 'CET' THEN 60
+                   WHEN 'JST' THEN 540 WHEN 'IST' THEN 330 END AS offset_minutes
+    FROM parts
+)
+SELECT purchase_id, customer_id, date, time, tz, local_time,
+       local_time - to_minutes(offset_minutes) AS event_time_utc
+FROM local
+"""

@@ -306,3 +306,106 @@ GD_THROUGH_ORIGIN_SQL = f"""
 SELECT file_name, n::BIGINT AS n, theta AS weights, t::INTEGER AS iterations, done AS converged, mse
 FROM ({_gd_sql(NO_INTERCEPT_STEP, NO_INTERCEPT_MAX_ITER, False)})
 """
+
+
+def _exact_models_cte(row_filter: str = "true") -> str:
+    """CTEs ending in ``model(file_name, n, k, intercept, w)``: the exact least-squares fit
+    of each file's kept rows matching ``row_filter``.
+
+    The centred cross-product matrix comes from ``covar_pop`` per pair of positions; the
+    normal equations are solved by Gaussian elimination (no pivoting: the matrix is
+    symmetric positive semi-definite and near-singular files are rejected first by the
+    determinant ratio) and back substitution, each a recursive CTE over list columns.
+    """
+    return f"""
+{_KEPT_CTE}, fit_rows AS (
+    SELECT file_name, line_no, label, features FROM kept WHERE {row_filter}
+), cells AS (
+    SELECT file_name, z, unnest(z) AS zi, unnest(range(1, len(z) + 1)) AS i
+    FROM (SELECT file_name, list_append(features, label) AS z FROM fit_rows)
+), cross_cells AS (
+    SELECT file_name, i, zi, unnest(z) AS zj, unnest(range(1, len(z) + 1)) AS j FROM cells
+), cm AS (
+    SELECT file_name, i, j, covar_pop(zi, zj) AS c, count(*) AS n, avg(zi) AS mi
+    FROM cross_cells GROUP BY file_name, i, j
+), mrow AS (
+    SELECT file_name, i, list(c ORDER BY j) AS crow, max(n) AS n, max(mi) AS mi FROM cm GROUP BY file_name, i
+), mom AS (
+    SELECT file_name, max(n) AS n, list(crow ORDER BY i) AS cov, list(mi ORDER BY i) AS mean
+    FROM mrow GROUP BY file_name
+), sys AS (
+    SELECT file_name, n, mean, cov, len(mean) - 1 AS k,
+           list_transform(range(1, len(mean)), lambda r: list_append(cov[r][1:len(mean) - 1], cov[r][len(mean)])) AS aug,
+           list_transform(range(1, len(mean)), lambda r: cov[r][r]) AS diag
+    FROM mom
+), elim(file_name, step, a) AS (
+    SELECT file_name, 0, aug FROM sys
+    UNION ALL
+    SELECT file_name, step + 1,
+           list_transform(range(1, len(a) + 1), lambda i:
+               CASE WHEN i <= step + 1 THEN a[i]
+                    ELSE list_transform(range(1, len(a[i]) + 1),
+                                        lambda j: a[i][j] - a[i][step + 1] / a[step + 1][step + 1] * a[step + 1][j]) END)
+    FROM elim WHERE step < len(a) - 1
+), upper_tri AS (
+    SELECT * FROM elim QUALIFY step = max(step) OVER (PARTITION BY file_name)
+), back(file_name, r, x, a) AS (
+    SELECT file_name, len(a), list_transform(range(1, len(a) + 1), lambda j: 0.0::DOUBLE), a FROM upper_tri
+    UNION ALL
+    SELECT file_name, r - 1,
+           list_transform(range(1, len(a) + 1), lambda j:
+               CASE WHEN j = r THEN (a[r][len(a) + 1]
+                                     - coalesce(list_sum(list_transform(range(r + 1, len(a) + 1), lambda c: a[r][c] * x[c])), 0.0)) / a[r][r]
+                    ELSE x[j] END),
+           a
+    FROM back WHERE r >= 1
+), solved AS (
+    SELECT file_name, x, list_aggregate(list_transform(range(1, len(a) + 1), lambda i: a[i][i]), 'product') AS det
+    FROM back QUALIFY r = min(r) OVER (PARTITION BY file_name)
+), model AS (
+    SELECT s.file_name, s.n, s.k,
+           CASE WHEN s.n > s.k AND list_min(s.diag) > 0
+                     AND v.det / list_aggregate(s.diag, 'product') >= 1e-12 THEN v.x END AS w,
+           s.mean
+    FROM sys s JOIN solved v ON v.file_name = s.file_name
+), fitted AS (
+    SELECT file_name, n, w,
+           CASE WHEN w IS NOT NULL THEN mean[k + 1] - list_dot_product(w, mean[1:k]) END AS intercept
+    FROM model
+)
+"""
+
+
+EXACT_FIT_SQL = f"""
+WITH RECURSIVE {_exact_models_cte()}, files AS (SELECT DISTINCT file_name FROM labeled_lines)
+SELECT f.file_name, coalesce(m.n, 0)::BIGINT AS n, m.intercept, m.w AS weights,
+       (SELECT avg(power(r.label - m.intercept - list_dot_product(m.w, r.features), 2))
+        FROM fit_rows r WHERE r.file_name = f.file_name AND m.w IS NOT NULL) AS mse
+FROM files f LEFT JOIN fitted m ON m.file_name = f.file_name
+"""
+
+EXACT_FIT_UNSCALED_SQL = f"""
+SELECT file_name, n, intercept, weights FROM ({EXACT_FIT_SQL})
+"""
+
+GD_VS_EXACT_SQL = f"""
+SELECT file_name, 'exact' AS method, n, intercept, weights, mse, NULL::INTEGER AS iterations FROM ({EXACT_FIT_SQL})
+UNION ALL
+SELECT file_name, 'gd', n, intercept, weights, mse, iterations FROM ({GD_WITH_INTERCEPT_SQL})
+"""
+
+SAVED_MODEL_SCORES_SQL = f"""
+WITH RECURSIVE {_exact_models_cte()}
+SELECT k.file_name, k.line_no, k.label, m.intercept + list_dot_product(m.w, k.features) AS prediction
+FROM kept k LEFT JOIN fitted m ON m.file_name = k.file_name
+"""
+
+HOLDOUT_ERROR_SQL = f"""
+WITH RECURSIVE {_exact_models_cte("line_no % 5 <> 0")}
+SELECT k.file_name,
+       count(*) FILTER (WHERE k.line_no % 5 <> 0)::BIGINT AS n_train,
+       count(*) FILTER (WHERE k.line_no % 5 = 0)::BIGINT AS n_test,
+       avg(power(k.label - m.intercept - list_dot_product(m.w, k.features), 2)) FILTER (WHERE k.line_no % 5 = 0) AS test_mse
+FROM kept k LEFT JOIN fitted m ON m.file_name = k.file_name
+GROUP BY k.file_name
+"""

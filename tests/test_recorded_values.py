@@ -225,3 +225,33 @@ def test_reloaded_models_score_like_the_fitted_ones(spark):
     assert saved.weights == fitted.weights
     assert saved.mse == fitted.mse
     assert (saved.iterations, saved.converged) == (fitted.iterations, fitted.converged)
+
+
+def test_study_gd_standardized_against_brute_force(spark, study_dir):
+    import numpy as np
+
+    rows = {r.method: r for r in studies.study_gd_standardized(spark, study_dir).collect()}
+    X = np.array([X1, X2], float).T
+    y = np.array(Y, float)
+    m, s = X.mean(axis=0), X.std(axis=0, ddof=1)
+    Z = (X - m) / s
+    theta = np.array([0.0, 0.0, 1.0])
+    iters = 0
+    for t in range(1, 601):
+        A = np.c_[Z, np.ones(len(y))]
+        new = theta - 2.0 / math.sqrt(t) * (A.T @ (A @ theta - y) / len(y))
+        iters = t
+        if t >= 2 and np.linalg.norm(new - theta) < 1e-3 * max(np.linalg.norm(new), 1.0):
+            theta = new
+            break
+        theta = new
+    w = theta[:2] / s
+    b = theta[2] - float(np.sum(theta[:2] * m / s))
+    gd = rows["gd_standardized"]
+    assert gd.iterations == iters
+    assert gd.weights == [approx(w[0], rel=1e-9), approx(w[1], rel=1e-9)]
+    assert gd.intercept == approx(b, rel=1e-9)
+    assert gd.mse == approx(float(np.mean((y - b - X @ w) ** 2)), rel=1e-9)
+    assert rows["exact"].weights == [approx(-21 / 26), approx(-55 / 52)]
+    assert rows["exact"].mse == approx(0.8426573427, rel=1e-9)
+    assert gd.mse >= rows["exact"].mse

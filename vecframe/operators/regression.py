@@ -607,7 +607,9 @@ def predict(
     return joined.withColumn(output, pred).drop("_a", "_w")
 
 
-def unscale_coefficients(model: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
+def unscale_coefficients(
+    model: DataFrame, stats: DataFrame, by: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
     """Turn a fit on standardised features back into raw feature units.
 
     ``stats`` holds per group ``mean array<double>`` and ``sd array<double>`` of the
@@ -622,6 +624,7 @@ def unscale_coefficients(model: DataFrame, stats: DataFrame, by: Sequence[str])
     ok = F.col("weights").isNotNull() & ~F.exists(raw, lambda v: v.isNull())
     return j.select(
         *by,
+        *carry,
         "n",
         F.when(ok, F.col("intercept") - shift).alias("intercept"),
         F.when(ok, raw).alias("weights"),

@@ -17,7 +17,7 @@ from vecframe.operators import regression as R
 from vecframe.operators import stats
 from vecframe.operators.relational import conform_schema
 from vecframe.sources import lines as L
-from vecframe.storage import new_output_dir, read_table, write_table
+from vecframe.storage import materialize, new_output_dir, read_table, write_table
 
 BY = ["file_name"]
 STUDY_SCHEMA = T.StructType(
@@ -197,6 +197,46 @@ def study_derived_columns(spark: SparkSession, base_dir: str, s: float = 2.5, c:
     )
 
 
+# Gradient-descent settings of the standardized experiment: those of the pair study.
+GD_STEP = 2.0
+GD_MAX_ITER = 600
+
+
+def study_gd_standardized(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The standardized experiment on the multivariate study files.
+
+    Per file, over rows with X1, X2 and Y set: gradient descent with intercept (step 2.0,
+    at most 600 steps) on the z-scored predictors (sample sd), coefficients converted
+    back to raw units (``C_i = c_i / sd_i``, ``I = i0 - sum(c_i * mean_i / sd_i)``), next
+    to the exact two-predictor fit; both with training error on the raw rows. The moment
+    table is computed once and stored; both fits read it.
+    """
+    m = materialize(_two_predictor_moments(spark, base_dir), "study_gd_standardized")
+    sd = [
+        F.when(F.col("n") > 1, F.sqrt(F.get("cov", i * 3 + i) * F.col("n") / (F.col("n") - 1)))
+        for i in range(2)
+    ]
+    z = m.withColumn("_sd", F.array(*[F.when(v > 0, v) for v in sd])).withColumn(
+        "_mx", F.slice("mean", 1, 2)
+    )
+    factors = F.array(*[F.try_divide(F.lit(1.0), F.get("_sd", i)) for i in range(2)], F.lit(1.0))
+    z = R.scale_moments(z, factors)
+    z = z.withColumn("mean", F.array(F.lit(0.0), F.lit(0.0), F.get("mean", 2)))
+    fitted = R.gd_from_moments(z, [*BY, "_sd", "_mx", "mean", "cov"], GD_STEP, GD_MAX_ITER)
+    raw = R.unscale_coefficients(
+        fitted.select(*BY, "n", "intercept", "weights", "iterations"),
+        fitted.select(*BY, F.col("_mx").alias("mean"), F.col("_sd").alias("sd")),
+        BY,
+        carry=["iterations"],
+    )
+    gd = R.with_mse(raw.join(m.select(*BY, "mean", "cov"), BY)).withColumn("method", F.lit("gd_standardized"))
+    exact = R.with_mse(R.ols_from_moments(m, 2, [*BY, "mean", "cov"])).withColumn("method", F.lit("exact"))
+    cols = [*BY, "method", "n", "intercept", "weights", "mse"]
+    return exact.select(*cols, F.lit(None).cast("int").alias("iterations")).unionByName(
+        gd.select(*cols, "iterations")
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
 def _num(cell: str) -> str:
     t = f"regexp_replace({cell}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"

@@ -240,17 +240,24 @@ pts AS ({LABELED_POINTS_SQL}), ok AS (
 """
 
 
-def _gd_sql(step: float, max_iter: int, intercept: bool) -> str:
+def _gd_sql(
+    step: float,
+    max_iter: int,
+    intercept: bool,
+    rows_cte: str = _KEPT_CTE,
+    files_sql: str = "SELECT DISTINCT file_name FROM labeled_lines",
+) -> str:
     """Gradient descent per labeled file, iterated by a recursive CTE over list columns.
 
     ``G = mean(z z^T)`` and ``q = mean(z label)`` are averaged from the kept rows (``z``
     is the features, with a trailing 1 for the intercept); the training error is the
-    mean squared residual over those rows. Columns: file_name, n, theta (weights then
-    intercept), t, done, bad, mse.
+    mean squared residual over those rows. ``rows_cte`` must define
+    ``kept(file_name, line_no, label, features)``; ``files_sql`` lists the files to
+    report. Columns: file_name, n, theta (weights then intercept), t, done, bad, mse.
     """
     z = "list_append(features, 1.0::DOUBLE)" if intercept else "features"
     return f"""
-WITH RECURSIVE {_KEPT_CTE}, zs AS (
+WITH RECURSIVE {rows_cte}, zs AS (
     SELECT file_name, line_no, label, {z} AS z FROM kept
 ), cells AS (
     SELECT file_name, line_no, label, z, unnest(z) AS zi, unnest(range(1, len(z) + 1)) AS i FROM zs
@@ -287,7 +294,7 @@ WITH RECURSIVE {_KEPT_CTE}, zs AS (
     SELECT * FROM it QUALIFY t = max(t) OVER (PARTITION BY file_name)
 ), files AS (
     SELECT file_name, count(k.line_no) AS n
-    FROM (SELECT DISTINCT file_name FROM labeled_lines) f LEFT JOIN kept k USING (file_name) GROUP BY file_name
+    FROM ({files_sql}) f LEFT JOIN kept k USING (file_name) GROUP BY file_name
 )
 SELECT f.file_name, f.n, CASE WHEN NOT l.bad THEN l.theta END AS theta, coalesce(l.t, 0) AS t,
        coalesce(l.done AND NOT l.bad, false) AS done,

@@ -397,3 +397,47 @@ SELECT file_name, line_no, id, X1 + X2 AS x1_plus_x2, X1 - X2 AS x1_minus_x2, X1
        X1 / 2.5 AS x1_div_s, Y + 10.0 AS y_plus_c, Y - 10.0 AS y_minus_c, 10.0 - Y AS c_minus_y
 FROM study
 """
+
+
+def _standardized_rows_cte() -> str:
+    return f"""{STUDY_ROWS_CTE}, complete AS (
+    SELECT file_name, line_no, X1, X2, Y,
+           avg(X1) OVER w AS m1, avg(X2) OVER w AS m2, stddev_samp(X1) OVER w AS s1, stddev_samp(X2) OVER w AS s2
+    FROM study WHERE X1 IS NOT NULL AND X2 IS NOT NULL AND Y IS NOT NULL
+    WINDOW w AS (PARTITION BY file_name)
+), kept AS (
+    SELECT file_name, line_no, Y AS label, [(X1 - m1) / s1, (X2 - m2) / s2] AS features FROM complete
+)"""
+
+
+def _gd_standardized_sql() -> str:
+    from vecframe.plans.labeled import _gd_sql
+
+    gd = _gd_sql(GD_STEP, GD_MAX_ITER, True, _standardized_rows_cte(), "SELECT DISTINCT file_name FROM study")
+    return f"""
+WITH RECURSIVE {_TWO_FIT_CTE}, scale AS (
+    SELECT file_name, avg(X1) AS m1, avg(X2) AS m2, stddev_samp(X1) AS s1, stddev_samp(X2) AS s2
+    FROM study WHERE X1 IS NOT NULL AND X2 IS NOT NULL AND Y IS NOT NULL GROUP BY file_name
+), gd AS ({gd}), gd_raw AS (
+    SELECT g.file_name, g.n, g.t,
+           g.theta[3] - g.theta[1] * c.m1 / c.s1 - g.theta[2] * c.m2 / c.s2 AS intercept,
+           [g.theta[1] / c.s1, g.theta[2] / c.s2] AS w
+    FROM gd g LEFT JOIN scale c ON c.file_name = g.file_name
+)
+SELECT m.file_name, 'exact' AS method, m.n::BIGINT AS n, m.my - m.b1 * m.m1 - m.b2 * m.m2 AS intercept,
+       CASE WHEN m.b1 IS NOT NULL THEN [m.b1, m.b2] END AS weights,
+       (SELECT avg(power(s.Y - (m.my - m.b1 * m.m1 - m.b2 * m.m2) - m.b1 * s.X1 - m.b2 * s.X2, 2)) FROM study s
+        WHERE s.file_name = m.file_name AND s.X1 IS NOT NULL AND s.X2 IS NOT NULL AND s.Y IS NOT NULL
+          AND m.b1 IS NOT NULL) AS mse,
+       NULL::INTEGER AS iterations
+FROM model m
+UNION ALL
+SELECT r.file_name, 'gd_standardized', r.n::BIGINT, r.intercept, r.w,
+       (SELECT avg(power(s.Y - r.intercept - r.w[1] * s.X1 - r.w[2] * s.X2, 2)) FROM study s
+        WHERE s.file_name = r.file_name AND s.X1 IS NOT NULL AND s.X2 IS NOT NULL AND s.Y IS NOT NULL) AS mse,
+       r.t::INTEGER
+FROM gd_raw r
+"""
+
+
+GD_STANDARDIZED_SQL = _gd_standardized_sql()

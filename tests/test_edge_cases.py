@@ -320,3 +320,19 @@ def test_number_in_order_is_dense_across_partitions(spark):
     df = spark.createDataFrame([(k,) for k in reversed(keys)], "key string").repartition(7)
     got = {r.key: r.position for r in number_in_order(df, "key").collect()}
     assert got == {k: i + 1 for i, k in enumerate(keys)}
+
+
+def test_study_lines_bind_by_position(spark):
+    from vecframe.sources import lines as L
+
+    df = spark.createDataFrame(
+        [("s.csv", 1, "d1,1,2,3,4,5"), ("s.csv", 2, "d2, 7 ,x,"), ("s.csv", 3, "d3"), ("s.csv", 4, '"d,4",1,2,3'), ("s.csv", 5, "  ")],
+        "file_name string, line_no int, value string",
+    )
+    got = {r.line_no: (r.id, r.X1, r.X2, r.Y) for r in L.study_records(df).collect()}
+    assert got == {
+        1: ("d1", 1.0, 2.0, 3.0),  # extra cells ignored
+        2: ("d2", 7.0, None, None),  # padded number read, junk and empty cells null
+        3: ("d3", None, None, None),  # missing cells null
+        4: ("d,4", 1.0, 2.0, 3.0),  # a quoted id may hold a comma
+    }

@@ -336,3 +336,14 @@ def test_study_lines_bind_by_position(spark):
         3: ("d3", None, None, None),  # missing cells null
         4: ("d,4", 1.0, 2.0, 3.0),  # a quoted id may hold a comma
     }
+
+
+def test_scoring_and_unscaling_keep_null_groups(spark):
+    rows = [(None, 1.0, 2.0), (None, 2.0, 4.1), (None, 3.0, 5.9), ("k", 1.0, 1.0), ("k", 2.0, 3.0), ("k", 4.0, 7.0)]
+    df = spark.createDataFrame(rows, "g string, x double, y double").withColumn("f", F.array("x"))
+    model = R.ols(df, "y", ["x"], ["g"])
+    scored = R.predict(df, model, "f", ["g"]).collect()
+    assert all(r.prediction is not None for r in scored)
+    stats_df = spark.createDataFrame([(None, [2.0], [1.0]), ("k", [0.0], [2.0])], "g string, mean array<double>, sd array<double>")
+    raw = {r.g: r for r in R.unscale_coefficients(model, stats_df, ["g"]).collect()}
+    assert raw[None].weights is not None and raw["k"].weights is not None

@@ -573,6 +573,21 @@ def ols_with_mse(m: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a per-group table on the group keys, matching null keys to each other.
+
+    The right side's key columns are dropped; its other columns must not clash with the
+    left side's.
+    """
+    keys = [f"_key{i}" for i in range(len(by))]
+    renamed = right.select(*[F.col(b).alias(k) for b, k in zip(by, keys)], *[c for c in right.columns if c not in by])
+    cond = None
+    for b, k in zip(by, keys):
+        e = left[b].eqNullSafe(renamed[k])
+        cond = e if cond is None else cond & e
+    return left.join(renamed, cond, how).drop(*keys)
+
+
 def dot(weights: ColumnOrName, features: ColumnOrName) -> Column:
     """Inner product of two arrays; null when either is null or holds a null."""
     prods = F.zip_with(_col(weights), _col(features), lambda w, x: w * x)
@@ -594,7 +609,7 @@ def predict(
     """
     mt = model.select(*by, F.col("intercept").alias("_a"), F.col("weights").alias("_w"))
     if by:
-        joined = rows.join(mt, on=list(by), how="left")
+        joined = join_on_keys(rows, mt, by)
     else:
         # One model row for the whole table, joined on a constant key.
         joined = rows.withColumn("_all", F.lit(0)).join(
@@ -616,7 +631,7 @@ def unscale_coefficients(
     features. With standardised coefficients ``c_i`` and intercept ``i0``:
     ``C_i = c_i / s_i`` and ``I = i0 - sum(c_i * m_i / s_i)``.
     """
-    j = model.join(stats.select(*by, F.col("mean").alias("_m"), F.col("sd").alias("_s")), list(by), "left")
+    j = join_on_keys(model, stats.select(*by, F.col("mean").alias("_m"), F.col("sd").alias("_s")), by)
     raw = F.zip_with("weights", "_s", lambda c, s: F.try_divide(c, s))
     shift = F.aggregate(
         F.zip_with(raw, "_m", lambda c, mu: c * mu), F.lit(0.0), lambda s, v: s + v

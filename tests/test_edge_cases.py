@@ -347,3 +347,16 @@ def test_scoring_and_unscaling_keep_null_groups(spark):
     stats_df = spark.createDataFrame([(None, [2.0], [1.0]), ("k", [0.0], [2.0])], "g string, mean array<double>, sd array<double>")
     raw = {r.g: r for r in R.unscale_coefficients(model, stats_df, ["g"]).collect()}
     assert raw[None].weights is not None and raw["k"].weights is not None
+
+
+def test_text_after_a_json_object_makes_the_line_bad(spark):
+    # Made-up JSON lines.
+    df = spark.createDataFrame(
+        [("j.json", 1, '{"name":"A","age":1} x'), ("j.json", 2, ' {"name":"B","age":2}\t'), ("j.json", 3, '{"a":1} {"b":2}')],
+        "file_name string, line_no int, value string",
+    )
+    from vecframe.sources import lines as L
+
+    got = {r.line_no: (r.bad_line, r.age) for r in L.people_json(df).collect()}
+    assert got[1] == (True, None)
+    assert got[2] == (False, 2)

@@ -23,6 +23,7 @@ from vecframe.functions.scalar import (
     parse_double,
     parse_int,
     parse_long,
+    trim_control,
 )
 
 ID_COLS = ("file_name", "line_no")
@@ -277,7 +278,9 @@ def json_value(value: Column | str) -> Column:
     """The line parsed as a JSON object (a VARIANT), null when it is not one object."""
     v = F.col(value) if isinstance(value, str) else value
     parsed = F.try_parse_json(v)
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    # The parser stops after the first complete value; text after it makes the line bad.
+    bounded = trim_control(v).startswith("{") & trim_control(v).endswith("}")
+    return F.when(bounded & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
 
 def json_kind(v: Column) -> Column:

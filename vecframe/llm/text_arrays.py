@@ -44,7 +44,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
 
 def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit integers so that every output bit depends on every input bit."""
-    x = x + np.uint64((seed * BASE + BASE) % 2**64)
+    x = x + np.uint64((int(seed) + 1) * BASE % 2**64)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))

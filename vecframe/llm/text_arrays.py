@@ -75,12 +75,12 @@ class RollingHash:
         return mixed((self.sums[stops] - self.sums[starts]) * powers(len(self.sums), -1)[starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(starts, stops, first)``: the words of all texts, cut at ASCII white space.
+def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, stops, first)``: the words of all texts, cut at the bytes marked in ``gaps``.
 
     Words of text ``i`` are numbers ``first[i]`` to ``first[i + 1]``.
     """
-    inside = ~SPACE[data]
+    inside = ~gaps[data]
     starts_here, stops_here = inside.copy(), inside.copy()
     starts_here[1:] &= ~inside[:-1]
     stops_here[:-1] &= ~inside[1:]

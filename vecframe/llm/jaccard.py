@@ -172,18 +172,20 @@ def linked_sets(sets: DataFrame, percent: int, block: int) -> DataFrame:
             )
 
     keyed = large.mapInArrow(keys_of, "group bigint, block bigint, set_id bigint, keys array<bigint>")
-    keyed = write_table(keyed.select("group", "block", "set_id", F.explode("keys").alias("key")), new_output_dir(spark, "jaccard"))
+    keyed = write_table(keyed, new_output_dir(spark, "jaccard"))
     for step in ("leaders", "others"):
         parts = components(spark.read.parquet(folder).select("a", "b")).withColumnsRenamed({"node": "set_id", "component": "part"})
-        now = keyed.join(parts, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
+        now = keyed.join(parts, "set_id", "left").select(
+            "group", "block", "set_id", F.coalesce("part", "set_id").alias("part"), F.explode("keys").alias("key")
+        )
         there = now.groupBy("group", "key")
         if step == "leaders":
             there = there.agg(F.min(F.struct("set_id", "block", "part")).alias("x")).select("group", "key", "x.block", "x.part")
         else:
             there = now.select("group", "key", "block", "part").distinct()
-        there = there.withColumnsRenamed({"block": "to", "part": "other"})
-        asks = now.join(there, ["group", "key"]).where("part != other and block != to")
-        asks = write_table(asks.select("group", "to", "set_id", "part").distinct(), new_output_dir(spark, "jaccard"))
+        apart = F.expr("a.group = b.group and a.key = b.key and a.part != b.part and a.block != b.block")
+        asks = now.alias("a").join(there.alias("b"), apart).select("a.group", F.col("b.block").alias("to"), "a.set_id", "a.part")
+        asks = write_table(asks.distinct(), new_output_dir(spark, "jaccard"))
         shares = asks.groupBy("group", "to").agg(F.ceil(F.count(F.lit(1)) / block).alias("shares"))
         share = F.pmod(F.xxhash64("set_id"), F.col("shares"))
         columns = ["group", "to", "share", "set_id", "shingles", "part", "listed", "asks"]

@@ -73,55 +73,49 @@ def suffix_array(text: list[int], symbols: int) -> list[int]:
     """Order of the suffixes of ``text``, whose last symbol is 0 and occurs only there.
 
     Suffixes are classified as smaller (S) or larger (L) than the next one. The substrings
-    between leftmost S suffixes are sorted by induction and named; if names repeat, the text
-    of names is sorted first, recursively. The sorted leftmost S suffixes then induce the
-    order of all L suffixes, and those the order of all S suffixes, in linear time.
+    between leftmost S suffixes are sorted and named; if names repeat, the text of names is
+    sorted first, recursively. The sorted leftmost S suffixes then induce the order of all L
+    suffixes, and those the order of all S suffixes, in linear time.
     """
     n = len(text)
-    smaller = bytearray(n)
-    smaller[n - 1] = 1
-    for i in range(n - 2, -1, -1):
-        if text[i] < text[i + 1] or (text[i] == text[i + 1] and smaller[i + 1]):
-            smaller[i] = 1
-    leftmost = [i for i in range(1, n) if smaller[i] and not smaller[i - 1]]
-    stops = np.cumsum(np.bincount(text, minlength=symbols)).tolist()
-
-    def induce(seeds: list[int]) -> list[int]:
-        order = [-1] * n
-        tails = stops.copy()
-        for i in reversed(seeds):
-            tails[text[i]] -= 1
-            order[tails[text[i]]] = i
-        heads = [0, *stops]
-        for i in order:  # grows while it is read: larger suffixes follow from the ones before
-            if i > 0 and not smaller[i - 1]:
-                symbol = text[i - 1]
-                order[heads[symbol]] = i - 1
-                heads[symbol] += 1
-        tails = stops.copy()
-        for at in range(n - 1, -1, -1):
-            i = order[at]
-            if i > 0 and smaller[i - 1]:
-                symbol = text[i - 1]
-                tails[symbol] -= 1
-                order[tails[symbol]] = i - 1
-        return order
-
     if n == 1:
         return [0]
-    follower = dict(zip(leftmost, [*leftmost[1:], n - 1]))
-    names, name, before = {}, -1, None
-    for i in induce(leftmost):
-        if i in follower:
-            piece = text[i : follower[i] + 1]
-            if piece != before:
-                name, before = name + 1, piece
-            names[i] = name
-    if name + 1 < len(leftmost):
-        order = [leftmost[i] for i in suffix_array([names[i] for i in leftmost], name + 1)]
+    codes = np.array(text)
+    turns = np.flatnonzero(codes[1:] != codes[:-1])  # an equal run is of its last symbol's kind
+    rising = np.append(codes[turns + 1] > codes[turns], True)
+    kinds = rising[np.searchsorted(turns, np.arange(n))]
+    leftmost = (np.flatnonzero(kinds[1:] & ~kinds[:-1]) + 1).tolist()
+    smaller = kinds.tolist()
+
+    # Where one substring starts another, the longer goes on with an L suffix and comes first.
+    pieces = [(*text[i : j + 1], symbols) for i, j in zip(leftmost, [*leftmost[1:], n - 1])]
+    names = {piece: name for name, piece in enumerate(sorted(set(pieces)))}
+    if len(names) < len(leftmost):
+        seeds = [leftmost[i] for i in suffix_array([names[x] for x in pieces], len(names))]
     else:
-        order = sorted(leftmost, key=names.__getitem__)
-    return induce(order)
+        seeds = [i for _, i in sorted(zip(pieces, leftmost))]
+
+    stops = np.cumsum(np.bincount(codes, minlength=symbols)).tolist()
+    order = [-1] * n
+    tails = stops.copy()
+    for i in reversed(seeds):
+        symbol = text[i]
+        tails[symbol] -= 1
+        order[tails[symbol]] = i
+    heads = [0, *stops]
+    for i in order:  # grows while it is read: larger suffixes follow from the ones before
+        if i > 0 and not smaller[i - 1]:
+            symbol = text[i - 1]
+            order[heads[symbol]] = i - 1
+            heads[symbol] += 1
+    tails = stops
+    for at in range(n - 1, -1, -1):
+        i = order[at]
+        if i > 0 and smaller[i - 1]:
+            symbol = text[i - 1]
+            tails[symbol] -= 1
+            order[tails[symbol]] = i - 1
+    return order
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:

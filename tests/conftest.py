@@ -28,10 +28,11 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         # Tests only: a fresh scratch folder when the session names no shared folder.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vecframe-test-"))
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vecframe-test-")).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     yield session
 
 

@@ -53,10 +53,10 @@ def test_gradient_descent_matches_mllib_sgd(spark):
     assert ours0.weights == pytest.approx(list(sgd0.weights), rel=1e-9)
 
 
-def test_mse_from_moments_equals_mean_of_squared_residuals(spark):
+def test_training_error_equals_mean_of_squared_residuals(spark):
     df = synthetic(spark, n=30, k=2)
     m = R.moments_of_arrays(df, "y", "f", ["g"])
-    fitted = {r.g: r for r in R.with_mse(R.ols_general(m, ["g", "mean", "cov"])).collect()}
+    fitted = {r.g: r for r in R.with_training_error(R.ols_general(m, ["g"]), df, "y", "f", ["g"]).collect()}
     for g, model in fitted.items():
         rows = [(r.y, r.f) for r in df.where(F.col("g") == g).collect()]
         res = [y - model.intercept - np.dot(model.weights, f) for y, f in rows]

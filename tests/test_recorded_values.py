@@ -221,9 +221,10 @@ def test_reloaded_models_score_like_the_fitted_ones(spark):
     folder = land(spark, {"labeled_lines": lines})
     saved = one(labeled.labeled_gd_no_intercept(spark, folder))
     m = labeled.labeled_moments(spark, folder)
-    fitted = one(R.with_mse(R.gd_from_moments(m, ["file_name", "mean", "cov"], 1e-8, 100, intercept=False)))
+    fitted = one(R.gd_from_moments(m, ["file_name"], 1e-8, 100, intercept=False))
     assert saved.weights == fitted.weights
-    assert saved.mse == fitted.mse
+    errors = [y - sum(w * x for w, x in zip(fitted.weights, row)) for y, *row in zip(Y, X1, X2)]
+    assert saved.mse == approx(sum(e * e for e in errors) / len(errors), rel=1e-12)
     assert (saved.iterations, saved.converged) == (fitted.iterations, fitted.converged)
 
 

@@ -14,9 +14,9 @@ ColumnOrName = Column | str
 
 # Characters at or below U+0020 (space and the ASCII control characters) are what
 # Java's String.trim removes; hand-split numbers are trimmed of exactly these.
-_CONTROL_OR_SPACE_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_INTEGRAL = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_CONTROL_OR_SPACE_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_INTEGRAL = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -138,59 +138,36 @@ def moments_of_arrays(
 ) -> DataFrame:
     """Moment table when each row holds its features in an ``array<double>``.
 
-    Rows must be complete and share one feature count per group. Each row emits one
-    small record per pair of positions (i <= j) of ``features + [label]``; a hash
-    aggregation on ``(by, i, j)`` folds them map-side, so the pairs never reach the
-    shuffle in bulk. The per-group result has ``p * (p + 1) / 2`` entries, bounded by
-    the feature count, and is then assembled into the moment arrays.
+    Rows must be complete and share one feature count per group. Each task sums up its rows
+    of a group as a count, means and a matrix of centred products, with numpy; these partial
+    moments, one or a few per task, are then merged per group.
     """
+    by = list(by)
     z = F.concat(_col(features), F.array(_col(label)))
-    rows = df.select(*_by_cols(by), z.alias("_z")).where(
-        F.col("_z").isNotNull() & ~F.exists("_z", lambda e: e.isNull())
-    )
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), F.size("_z") - 1),
-            lambda i: F.transform(
-                F.sequence(i, F.size("_z") - 1),
-                lambda j: F.struct(
-                    i.alias("i"),
-                    j.alias("j"),
-                    F.get("_z", i).alias("a"),
-                    F.get("_z", j).alias("b"),
-                    F.size("_z").alias("p"),
-                ),
-            ),
-        )
-    )
-    exploded = rows.select(*_by_cols(by), F.explode(pairs).alias("_e")).select(
-        *_by_cols(by), "_e.*"
-    )
-    per_pair = exploded.groupBy(*by, "i", "j", "p").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("a").alias("ma"),
-        F.covar_pop("a", "b").alias("c"),
-    )
-    collected = per_pair.groupBy(*by).agg(
-        F.max("n").alias("n"),
-        F.max("p").alias("p"),
-        F.collect_list(F.struct("i", "j", "ma", "c")).alias("_cells"),
-    )
+    rows = df.select(*_by_cols(by), z.alias("z")).where(F.col("z").isNotNull() & ~F.exists("z", lambda e: e.isNull()))
+    keys = [rows.schema[b] for b in by]
+    arrays = [T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("mean", "cov")]
+    schema = T.StructType([*keys, T.StructField("n", T.LongType()), *arrays])
 
-    def cell(i: Column, j: Column) -> Column:
-        lo = F.least(i, j)
-        hi = F.greatest(i, j)
-        found = F.filter("_cells", lambda e: (e["i"] == lo) & (e["j"] == hi))
-        return F.get(found, 0)
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            made = []
+            for _, group in pdf.groupby(by, dropna=False, sort=False):
+                values = np.stack(group["z"].to_numpy())
+                mean = values.mean(axis=0)
+                centred = values - mean
+                made.append([*group[by].iloc[0], len(group), mean, (centred.T @ centred / len(group)).ravel()])
+            yield pd.DataFrame(made, columns=schema.names)
 
-    positions = F.sequence(F.lit(0), F.col("p") - 1)
-    mean = F.transform(positions, lambda i: cell(i, i)["ma"])
-    flat = F.sequence(F.lit(0), F.col("p") * F.col("p") - 1)
-    cov = F.transform(
-        flat,
-        lambda q: cell(F.floor(q / F.col("p")).cast("int"), (q % F.col("p")).cast("int"))["c"],
-    )
-    return collected.select(*_by_cols(by), "n", mean.alias("mean"), cov.alias("cov"))
+    def merged(parts: pd.DataFrame) -> pd.DataFrame:
+        n, means = parts["n"].to_numpy(), np.stack(parts["mean"].to_numpy())
+        share = n / n.sum()
+        mean = share @ means
+        apart = means - mean
+        cov = share @ np.stack(parts["cov"].to_numpy()) + ((apart * share[:, None]).T @ apart).ravel()
+        return pd.DataFrame([[*parts[by].iloc[0], n.sum(), mean, cov]], columns=schema.names)
+
+    return rows.mapInPandas(summed, schema).groupBy(*by).applyInPandas(merged, schema)
 
 
 def scale_moments(m: DataFrame, factors: Column) -> DataFrame:
@@ -301,25 +278,36 @@ def _unpack(row_mean, row_cov) -> tuple[np.ndarray, np.ndarray]:
     return mean, cov
 
 
-def solve_normal(n: int, mean: np.ndarray, cov: np.ndarray) -> tuple[float, np.ndarray] | None:
-    """Solve the centred normal equations of one group; None when not identifiable."""
+def solve_normal(
+    n: int, mean: np.ndarray, cov: np.ndarray, shortest: bool = False
+) -> tuple[float, np.ndarray] | None:
+    """Solve the centred normal equations of one group; None when not identifiable.
+
+    With ``shortest``, collinear or constant features give the solution of least length.
+    """
     k = len(mean) - 1
     if n is None or n <= k or not (np.all(np.isfinite(mean)) and np.all(np.isfinite(cov))):
         return None
     mxx = cov[:k, :k]
     sxy = cov[:k, k]
-    diag = np.diag(mxx)
-    if np.any(diag <= 0):
-        return None
-    ratio = np.linalg.det(mxx) / np.prod(diag)
-    if not np.isfinite(ratio) or ratio < SINGULAR_RATIO:
+    scale = np.sqrt(np.diag(mxx))
+    identified = bool(np.all(scale > 0))
+    if identified:
+        # The determinant of the correlation matrix, as a logarithm: it cannot underflow.
+        correlations = mxx / scale[:, None] / scale
+        sign, size = np.linalg.slogdet(correlations)
+        identified = sign > 0 and size >= np.log(SINGULAR_RATIO)
+    if identified:
+        b = np.linalg.solve(correlations, sxy / scale) / scale
+    elif shortest:
+        b = np.linalg.pinv(mxx, rcond=1e-10, hermitian=True) @ sxy
+    else:
         return None
-    b = np.linalg.solve(mxx, sxy)
     a = float(mean[k] - b @ mean[:k])
     return a, b
 
 
-def _solve_general(m: DataFrame, by: Sequence[str]) -> DataFrame:
+def _solve_general(m: DataFrame, by: Sequence[str], shortest: bool = False) -> DataFrame:
     by = list(by)
     schema = _model_schema(m, by, [])
 
@@ -329,7 +317,7 @@ def _solve_general(m: DataFrame, by: Sequence[str]) -> DataFrame:
             for n, mean, cov in zip(pdf["n"], pdf["mean"], pdf["cov"]):
                 fit = None
                 if mean is not None and cov is not None:
-                    fit = solve_normal(int(n), *_unpack(mean, cov))
+                    fit = solve_normal(int(n), *_unpack(mean, cov), shortest)
                 intercepts.append(None if fit is None else fit[0])
                 weights.append(None if fit is None else [float(w) for w in fit[1]])
             out = pdf[by + ["n"]].copy()
@@ -340,9 +328,12 @@ def _solve_general(m: DataFrame, by: Sequence[str]) -> DataFrame:
     return m.select(*_kernel_input(by)).mapInPandas(solve, schema)
 
 
-def ols_general(m: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Exact least squares from a moment table of any feature count (per-group solve)."""
-    return _solve_general(m, by)
+def ols_general(m: DataFrame, by: Sequence[str] = (), shortest: bool = False) -> DataFrame:
+    """Exact least squares from a moment table of any feature count (per-group solve).
+
+    Collinear features give no fit or, with ``shortest``, the one with the shortest weights.
+    """
+    return _solve_general(m, by, shortest)
 
 
 def ols(
@@ -371,44 +362,6 @@ def correlation_from_moments(i: int, j: int, p: int) -> Column:
     return F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
 
 
-def mse_from_moments(intercept: Column, weights: Column) -> Column:
-    """Mean squared residual of a model over the rows summarised by a moment table.
-
-    Uses ``E[(y - a - b.x)^2] = C_yy - 2 b.C_xy + b^T C_xx b + (m_y - a - b.m_x)^2`` with
-    the population covariance ``C`` and means ``m``: the exact mean over the rows,
-    without another scan. Null when the model is null.
-    """
-    p = F.size("mean")
-    k = p - 1
-
-    def c(i: Column, j: Column) -> Column:
-        return F.get("cov", i * p + j)
-
-    idx = F.sequence(F.lit(0), k - 1)
-    b = weights
-    bias = F.get("mean", k) - intercept - F.aggregate(
-        F.zip_with(b, F.slice("mean", 1, k), lambda w, mu: w * mu), F.lit(0.0), lambda s, v: s + v
-    )
-    cross = F.aggregate(
-        F.transform(idx, lambda i: F.get(b, i) * c(i, k)), F.lit(0.0), lambda s, v: s + v
-    )
-    quad = F.aggregate(
-        F.transform(
-            idx,
-            lambda i: F.get(b, i)
-            * F.aggregate(
-                F.transform(idx, lambda j: F.get(b, j) * c(i, j)), F.lit(0.0), lambda s, v: s + v
-            ),
-        ),
-        F.lit(0.0),
-        lambda s, v: s + v,
-    )
-    value = c(k, k) - 2.0 * cross + quad + bias * bias
-    # Rounding can leave a tiny negative number where the true value is 0.
-    value = F.when(value < 0, F.lit(0.0)).otherwise(value)
-    return F.when(intercept.isNotNull() & b.isNotNull(), value)
-
-
 # ---------------------------------------------------------------------------------------
 # Gradient descent
 # ---------------------------------------------------------------------------------------
@@ -556,18 +509,6 @@ def gd_from_moments(
     return m.select(*_kernel_input(by)).mapInPandas(run, schema)
 
 
-def with_mse(fitted: DataFrame) -> DataFrame:
-    """Attach the training ``mse`` to a model table that still carries ``mean`` and
-    ``cov`` (fit with ``by=[*by, "mean", "cov"]``), then drop the moments."""
-    mse = mse_from_moments(F.col("intercept"), F.col("weights"))
-    return fitted.withColumn("mse", mse).drop("mean", "cov")
-
-
-def ols_with_mse(m: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
-    """Exact fit per group plus its training mean squared error, from one moment table."""
-    return with_mse(ols_from_moments(m, k, [*by, "mean", "cov"]))
-
-
 # ---------------------------------------------------------------------------------------
 # Scoring and unit conversion
 # ---------------------------------------------------------------------------------------
@@ -622,6 +563,36 @@ def predict(
     return joined.withColumn(output, pred).drop("_a", "_w")
 
 
+def with_training_error(
+    models: DataFrame,
+    rows: DataFrame,
+    label: ColumnOrName,
+    features: ColumnOrName,
+    by: Sequence[str],
+    keys: Sequence[str] = (),
+    weights: ColumnOrName = "weights",
+) -> DataFrame:
+    """Add ``mse``, the mean squared residual of each model over its group's complete rows.
+
+    The residuals come from the rows themselves: taken from moments, a small error would
+    drown in the rounding of large labels. ``keys`` tell the models of one group apart;
+    ``weights`` are those for ``features`` as given. A model whose error is not finite has
+    diverged: its coefficients and error are null, and ``converged``, if there, is false.
+    """
+    small = models.select(*by, *keys, F.col("intercept").alias("_a"), _col(weights).alias("_w"))
+    points = rows.select(*by, _col(label).cast("double").alias("_y"), _col(features).alias("_f"))
+    points = points.where(F.col("_y").isNotNull() & ~F.exists("_f", lambda v: v.isNull()))
+    scored = join_on_keys(points, small, by, "inner").where(F.size("_w") == F.size("_f"))
+    residual = F.col("_y") - F.col("_a") - dot("_w", "_f")
+    errors = scored.groupBy(*by, *keys).agg(F.avg(residual * residual).alias("mse"))
+    out = join_on_keys(models, errors, [*by, *keys])
+    lost = F.coalesce(F.isnan("mse") | (F.col("mse") == float("inf")), F.lit(False))
+    return out.withColumn("_lost", lost).withColumns(
+        {c: F.when(~F.col("_lost"), F.col(c)) for c in ("intercept", "weights", "mse")}
+        | ({"converged": F.col("converged") & ~F.col("_lost")} if "converged" in models.columns else {})
+    ).drop("_lost")
+
+
 def unscale_coefficients(
     model: DataFrame, stats: DataFrame, by: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:

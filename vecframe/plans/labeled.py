@@ -53,19 +53,19 @@ def labeled_points_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def labeled_ols_exact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact least squares with intercept on all features per labeled file, with mse."""
-    m = labeled_moments(spark, base_dir)
-    return R.with_mse(R.ols_general(m, [*BY, "mean", "cov"]))
+    return _with_errors(spark, base_dir, exact_models(spark, base_dir))
 
 
-def _gd(m: DataFrame, step: float, max_iter: int, intercept: bool) -> DataFrame:
-    fitted = R.gd_from_moments(m, [*BY, "mean", "cov"], step, max_iter, intercept=intercept)
-    return R.with_mse(fitted)
+def _with_errors(spark: SparkSession, base_dir: str, models: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Add each model's training error; rows of another width than the model do not count."""
+    rows = L.usable_labeled_points(read_table(spark, base_dir, "labeled_lines"))
+    return R.with_training_error(models, rows, "label", "features", BY, keys)
 
 
 def labeled_gd_intercept(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gradient descent with intercept (step 0.1, 100 steps) per file, with training mse."""
-    fitted = _gd(labeled_moments(spark, base_dir), GD_STEP, GD_MAX_ITER, True)
-    return fitted.select(*BY, "n", "intercept", "weights", "iterations", "converged", "mse")
+    fitted = R.gd_from_moments(labeled_moments(spark, base_dir), BY, GD_STEP, GD_MAX_ITER)
+    return _with_errors(spark, base_dir, fitted).select(*BY, "n", "intercept", "weights", "iterations", "converged", "mse")
 
 
 def labeled_gd_no_intercept(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,10 +74,10 @@ def labeled_gd_no_intercept(spark: SparkSession, base_dir: str) -> DataFrame:
     The fitted models are saved and reloaded; the training error is computed from the
     reloaded models, so the result shows that they score exactly as the fitted ones.
     """
-    m = materialize(labeled_moments(spark, base_dir), "labeled_gd_no_intercept")
+    m = labeled_moments(spark, base_dir)
     fitted = R.gd_from_moments(m, BY, NO_INTERCEPT_STEP, NO_INTERCEPT_MAX_ITER, intercept=False)
     reloaded = files.save_model(fitted, new_output_dir(spark, "labeled_gd_no_intercept"))
-    scored = R.with_mse(reloaded.join(m.select(*BY, "mean", "cov"), BY))
+    scored = _with_errors(spark, base_dir, reloaded)
     return scored.select(*BY, "n", "weights", "iterations", "converged", "mse")
 
 
@@ -85,12 +85,10 @@ def labeled_gd_vs_exact_compare(spark: SparkSession, base_dir: str) -> DataFrame
     """Per labeled file: exact fit next to gradient descent (step 0.1, 100 steps), both
     from one stored moment table."""
     m = materialize(labeled_moments(spark, base_dir), "labeled_gd_vs_exact_compare")
-    exact = R.with_mse(R.ols_general(m, [*BY, "mean", "cov"]))
-    gd = _gd(m, GD_STEP, GD_MAX_ITER, True)
-    cols = ["n", "intercept", "weights", "mse"]
-    return exact.select(
-        *BY, F.lit("exact").alias("method"), *cols, F.lit(None).cast("int").alias("iterations")
-    ).unionByName(gd.select(*BY, F.lit("gd").alias("method"), *cols, "iterations"))
+    exact = R.ols_general(m, BY).withColumn("method", F.lit("exact"))
+    gd = R.gd_from_moments(m, BY, GD_STEP, GD_MAX_ITER).drop("converged").withColumn("method", F.lit("gd"))
+    scored = _with_errors(spark, base_dir, exact.unionByName(gd, allowMissingColumns=True), ("method",))
+    return scored.select(*BY, "method", "n", "intercept", "weights", "mse", "iterations")
 
 
 def exact_models(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,19 +120,21 @@ def labeled_gd_holdout_eval(spark: SparkSession, base_dir: str) -> DataFrame:
     squared error on the held-out rows (line_no divisible by 5).
 
     The model is the exact least-squares fit on the training rows (the limit gradient
-    descent converges to); the held-out error is a second aggregation of scored rows.
+    descent converges to; for collinear features the one with the shortest weights); the held-out error is a second aggregation of scored rows.
     """
     rows = labeled_rows(spark, base_dir).withColumn("_test", (F.col("line_no") % 5) == 0)
     train = rows.where(~F.col("_test"))
     # The model table (stored once, a row per file) carries n_train; the scored test rows
     # give n_test and the error.
-    model = materialize(R.ols_general(R.moments_of_arrays(train, "label", "features", BY), BY), "holdout_models")
+    moments = R.moments_of_arrays(train, "label", "features", BY)
+    model = materialize(R.ols_general(moments, BY, shortest=True), "holdout_models")
     test = R.predict(rows.where(F.col("_test")), model, "features", BY)
     err = test.groupBy(*BY).agg(
         F.count(F.lit(1)).alias("n_test"),
         F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("test_mse"),
     )
-    return model.select(*BY, F.col("n").alias("n_train")).join(err, BY, "full").select(
+    every = read_table(spark, base_dir, "labeled_lines").select(*BY).distinct()
+    return every.join(model.select(*BY, F.col("n").alias("n_train")), BY, "left").join(err, BY, "left").select(
         *BY,
         F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
         F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
@@ -164,7 +164,9 @@ def standardized_fit_unscale(spark: SparkSession, base_dir: str) -> DataFrame:
     The standardized fit reads its moments off the raw ones (z = (f - m) / s is an
     affine map), and ``unscale_coefficients`` maps the coefficients back.
     """
-    return standardized_fit(labeled_rows(spark, base_dir), BY)
+    fitted = standardized_fit(labeled_rows(spark, base_dir), BY)
+    every = read_table(spark, base_dir, "labeled_lines").select(*BY).distinct()
+    return every.join(fitted, BY, "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
 
 
 def standardized_fit(rows: DataFrame, by: list[str]) -> DataFrame:

@@ -32,8 +32,15 @@ def pair_moments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unit_moments(m: DataFrame) -> DataFrame:
-    """Moments of ``u = x / sqrt(sum x^2)`` over the same rows."""
-    return R.scale_moments(m, R.unit_scale_factors(1))
+    """Moments of ``u = x / sqrt(sum x^2)`` over the same rows; ``unit`` is u for x = 1."""
+    factors = R.unit_scale_factors(1)
+    return R.scale_moments(m.withColumn("unit", F.get(factors, 0)), factors)
+
+
+def with_errors(spark: SparkSession, base_dir: str, fitted: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Add the training error of models whose weight is for ``unit * x``."""
+    raw = F.transform("weights", lambda w: w * F.col("unit"))
+    return R.with_training_error(fitted, pair_rows(spark, base_dir), "label", F.array("x"), BY, keys, raw)
 
 
 def pair_points_parse(spark: SparkSession, base_dir: str, scale: float = 1.0) -> DataFrame:
@@ -81,7 +88,7 @@ def _gd(
 
     ``step`` may name a carried column holding each row's step size.
     """
-    return _gd_on(unit_moments(m), step, max_iter, carry, intercept)
+    return _gd_on(unit_moments(m), step, max_iter, (*carry, "unit"), intercept)
 
 
 def _gd_on(
@@ -90,7 +97,7 @@ def _gd_on(
     """Gradient descent on a prepared one-feature moment table. Groups without rows or
     with a zero-length (or constant, when standardized) x have null moments and get null
     coefficients, ``iterations = 0`` and ``converged = false`` from the kernel."""
-    return R.gd_from_moments(u, [*BY, *carry, "mean", "cov"], step, max_iter, intercept=intercept)
+    return R.gd_from_moments(u, [*BY, *carry], step, max_iter, intercept=intercept)
 
 
 def pair_gd_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,16 +111,15 @@ def pair_fit_compare(spark: SparkSession, base_dir: str) -> DataFrame:
     unit-scaled x, each with its training mean squared error. The moment table is
     stored once and read by all three fits."""
     m = materialize(pair_moments(spark, base_dir), "pair_fit_compare")
-    carry = [*BY, "mean", "cov"]
-    raw = R.with_mse(R.ols_from_moments(m, 1, carry)).withColumn("method", F.lit("exact_raw"))
-    unit = R.with_mse(R.ols_from_moments(unit_moments(m), 1, carry)).withColumn("method", F.lit("exact_unit"))
-    gd = R.with_mse(_gd(m, GD_STEP, GD_MAX_ITER)).withColumn("method", F.lit("gd_unit"))
-    cols = [*BY, "method", "n", "intercept", F.get("weights", 0).alias("weight"), "mse"]
-    return (
-        raw.select(*cols, F.lit(None).cast("int").alias("iterations"))
-        .unionByName(unit.select(*cols, F.lit(None).cast("int").alias("iterations")))
-        .unionByName(gd.select(*cols, "iterations"))
-    )
+    fits = {
+        "exact_raw": R.ols_from_moments(m.withColumn("unit", F.lit(1.0)), 1, [*BY, "unit"]),
+        "exact_unit": R.ols_from_moments(unit_moments(m), 1, [*BY, "unit"]),
+        "gd_unit": _gd(m, GD_STEP, GD_MAX_ITER).drop("converged"),
+    }
+    named = [x.withColumn("method", F.lit(name)) for name, x in fits.items()]
+    every = named[0].unionByName(named[1]).unionByName(named[2], allowMissingColumns=True)
+    scored = with_errors(spark, base_dir, every, ("method",))
+    return scored.select(*BY, "method", "n", "intercept", F.get("weights", 0).alias("weight"), "mse", "iterations")
 
 
 def pair_gd_step_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,7 +129,7 @@ def pair_gd_step_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     # One moment row per (file, step): a handful of steps, so the copies stay small and all
     # runs go through a single Python stage.
     per_step = m.withColumn("step", F.explode(F.array(*[F.lit(float(a)) for a in SWEEP_STEPS])))
-    fitted = R.with_mse(_gd(per_step, "step", GD_MAX_ITER, carry=("step",)))
+    fitted = with_errors(spark, base_dir, _gd(per_step, "step", GD_MAX_ITER, carry=("step",)), ("step",))
     return fitted.select(
         *BY,
         "step",
@@ -139,7 +145,7 @@ def pair_gd_step_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 def pair_gd_no_intercept(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gradient descent through the origin on unit-scaled x per pair file (step 2.0,
     at most 600 steps): the no-intercept variant of the pair study, with training error."""
-    fitted = R.with_mse(_gd(pair_moments(spark, base_dir), GD_STEP, GD_MAX_ITER, intercept=False))
+    fitted = with_errors(spark, base_dir, _gd(pair_moments(spark, base_dir), GD_STEP, GD_MAX_ITER, intercept=False))
     return fitted.select(*BY, "n", F.get("weights", 0).alias("weight"), "mse", "iterations", "converged")
 
 
@@ -174,12 +180,12 @@ def pair_gd_standardized(spark: SparkSession, base_dir: str) -> DataFrame:
         "iterations",
         "converged",
     )
-    gd = R.with_mse(raw.join(m.select(*BY, "mean", "cov"), BY))
-    exact = R.with_mse(R.ols_from_moments(m, 1, [*BY, "mean", "cov"]))
-    cols = [*BY, "method", "n", "intercept", F.get("weights", 0).alias("weight"), "mse"]
-    return exact.withColumn("method", F.lit("exact_raw")).select(
-        *cols, F.lit(None).cast("int").alias("iterations")
-    ).unionByName(gd.withColumn("method", F.lit("gd_standardized")).select(*cols, "iterations"))
+    exact = R.ols_from_moments(m, 1, BY).withColumn("method", F.lit("exact_raw"))
+    both = exact.unionByName(
+        raw.drop("converged").withColumn("method", F.lit("gd_standardized")), allowMissingColumns=True
+    ).withColumn("unit", F.lit(1.0))
+    scored = with_errors(spark, base_dir, both, ("method",))
+    return scored.select(*BY, "method", "n", "intercept", F.get("weights", 0).alias("weight"), "mse", "iterations")
 
 
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as views.

@@ -66,7 +66,8 @@ WHERE age > 50
 
 def people_json_over_50(spark: SparkSession, base_dir: str) -> DataFrame:
     """People from the JSON files older than 50, through a named view and SQL."""
-    L.people_json(read_table(spark, base_dir, "person_json")).createOrReplaceTempView("people_json_rows")
+    rows = L.parsed_once(L.people_json(read_table(spark, base_dir, "person_json")))
+    rows.createOrReplaceTempView("people_json_rows")
     return spark.sql(OVER_50_SQL)
 
 

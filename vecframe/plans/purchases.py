@@ -26,8 +26,8 @@ PURCHASE_COLUMNS = ["purchase_id", "customer_id", "date", "time", "tz", "amount"
 VERSION_ORDER = ["ingested_at", "amount", "customer_id", "date", "time", "tz"]
 # Zone codes a purchase may carry, as written in clean records.
 ZONE_CODES = ["UTC", "PST", "EST", "CET", "JST", "IST"]
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def effective_purchases(purchases: DataFrame) -> DataFrame:
@@ -42,13 +42,18 @@ def normalized_tz(tz: str = "tz"):
 def purchase_latest_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge all purchase records into a table of the latest version of each purchase.
 
-    The merge is an upsert keyed by purchase_id into a (new) target table; a later
-    ``ingested_at`` replaces, an earlier one is ignored. The table is written and read
-    back.
+    Records arrive in two batches, the earlier and the later half. Each is an upsert keyed by
+    purchase_id into the table the one before left: a later ``ingested_at`` replaces, an
+    earlier one is ignored.
     """
-    purchases = read_table(spark, base_dir, "purchases")
-    merged = rel.merge_latest(None, purchases.select(*PURCHASE_COLUMNS), "purchase_id", VERSION_ORDER)
-    return write_table(merged, new_output_dir(spark, "purchase_latest_versions"))
+    purchases = read_table(spark, base_dir, "purchases").select(*PURCHASE_COLUMNS)
+    middle = purchases.agg(F.percentile_approx("ingested_at", 0.5).alias("at")).first()["at"]
+    early = F.coalesce(F.col("ingested_at") <= F.lit(middle).cast("timestamp_ntz"), F.lit(True))
+    table = None
+    for batch in (purchases.where(early), purchases.where(~early)):
+        merged = rel.merge_latest(table, batch, "purchase_id", VERSION_ORDER)
+        table = write_table(merged, new_output_dir(spark, "purchase_latest_versions"))
+    return table
 
 
 def valid_date(c: str = "date"):
@@ -213,12 +218,12 @@ def local_timestamp():
     Accepts ``yyyy-MM-dd`` or ``yyyy/MM/dd`` dates and ``H:mm`` or ``HH:mm`` times.
     """
     date = F.regexp_replace(F.col("date"), "/", "-")
-    time = F.when(F.col("time").rlike(r"^[0-9]:[0-5][0-9]$"), F.concat(F.lit("0"), F.col("time"))).otherwise(
+    time = F.when(F.col("time").rlike(r"^[0-9]:[0-5][0-9]\z"), F.concat(F.lit("0"), F.col("time"))).otherwise(
         F.col("time")
     )
-    ts = F.try_to_timestamp(F.concat_ws(" ", date, time), F.lit("yyyy-MM-dd HH:mm"))
+    ts = F.concat_ws(" ", date, time).try_cast("timestamp_ntz")  # no session time zone is involved
     ok = date.rlike(ISO_DATE) & time.rlike(CLOCK_TIME)
-    return F.when(ok, ts.cast("timestamp_ntz"))
+    return F.when(ok, ts)
 
 
 def purchase_event_time_utc(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -61,8 +61,9 @@ def study_ols_three(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def study_fit_mse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean squared residual of each study file's two-predictor exact fit."""
-    fitted = R.ols_with_mse(_two_predictor_moments(spark, base_dir), 2, BY)
-    return fitted.select(*BY, "n", "mse")
+    rows = study_rows(spark, base_dir)
+    fitted = study_ols_two(spark, base_dir)
+    return R.with_training_error(fitted, rows, "Y", F.array("X1", "X2"), BY).select(*BY, "n", "mse")
 
 
 def study_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,15 +101,18 @@ def study_stats_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per study file: means and centred lengths of X1 and X2 and their correlation,
     over rows where both are set."""
     rows = conform_schema(study_rows(spark, base_dir), STUDY_SCHEMA)
-    both = rows.where(F.col("X1").isNotNull() & F.col("X2").isNotNull())
-    return both.groupBy(*BY).agg(
-        F.count(F.lit(1)).alias("n"),
+    # Masked, not filtered: a file without such rows stays, with n = 0.
+    both = F.col("X1").isNotNull() & F.col("X2").isNotNull()
+    masked = rows.select(*BY, F.when(both, F.col("X1")).alias("X1"), F.when(both, F.col("X2")).alias("X2"))
+    report = masked.groupBy(*BY).agg(
+        F.count("X1").alias("n"),
         F.avg("X1").alias("mean_x1"),
         F.avg("X2").alias("mean_x2"),
         stats.centred_norm("X1", "X2").alias("norm_cx1"),
         stats.centred_norm("X2", "X1").alias("norm_cx2"),
         stats.correlation("X1", "X2").alias("r_x1_x2"),
     )
+    return report.select(*BY, "n", *[F.when(F.col("n") > 0, F.col(c)).alias(c) for c in report.columns[len(BY) + 1 :]])
 
 
 def study_column_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,12 +233,10 @@ def study_gd_standardized(spark: SparkSession, base_dir: str) -> DataFrame:
         BY,
         carry=["iterations"],
     )
-    gd = R.with_mse(raw.join(m.select(*BY, "mean", "cov"), BY)).withColumn("method", F.lit("gd_standardized"))
-    exact = R.with_mse(R.ols_from_moments(m, 2, [*BY, "mean", "cov"])).withColumn("method", F.lit("exact"))
-    cols = [*BY, "method", "n", "intercept", "weights", "mse"]
-    return exact.select(*cols, F.lit(None).cast("int").alias("iterations")).unionByName(
-        gd.select(*cols, "iterations")
-    )
+    exact = R.ols_from_moments(m, 2, BY).select("*", F.lit(None).cast("int").alias("iterations"), F.lit("exact").alias("method"))
+    both = exact.unionByName(raw.withColumn("method", F.lit("gd_standardized")))
+    scored = R.with_training_error(both, study_rows(spark, base_dir), "Y", F.array("X1", "X2"), BY, ["method"])
+    return scored.select(*BY, "method", "n", "intercept", "weights", "mse", "iterations")
 
 
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as views.

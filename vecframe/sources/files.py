@@ -20,7 +20,10 @@ _CSV_WRITE = {
     "quoteAll": "false",
     "emptyValue": '""',
     "nullValue": "",
+    "escape": '"',
 }
+# A file with line breaks in cells cannot be split between tasks, so files are kept small.
+_RECORDS_PER_FILE = 1_000_000
 # On reading, an unquoted empty cell is null and a quoted one ("") the empty string. The
 # null marker is set to a NUL character, which text data does not hold, so that "" is
 # not turned into null as well.
@@ -32,13 +35,15 @@ _CSV_READ = {
     "emptyValue": "",
     "nullValue": "\u0000",
     "enforceSchema": "true",
+    "escape": '"',
+    "multiLine": "true",
 }
 
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header line into a new folder ``path``."""
-    df.write.mode("errorifexists").options(**_CSV_WRITE).csv(path)
+    df.write.mode("errorifexists").options(**_CSV_WRITE, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

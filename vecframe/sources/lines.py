@@ -123,16 +123,25 @@ def student_roster(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def csv_cells(value: Column | str, n: int) -> Column:
-    """The first ``n`` cells of one CSV record as strings, by position.
+# A cell with the comma before it: quoted, with doubled quotes inside, or up to the next comma.
+CSV_CELL = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
-    Spark's CSV parser handles double quotes (a quoted cell may hold commas); an empty
-    unquoted cell and a missing cell are null, extra cells are ignored.
+
+def csv_cells(value: Column | str) -> Column:
+    """All cells of one CSV record, an array of strings.
+
+    Double quotes enclose a cell, which may then hold commas and, doubled, quotes. An empty
+    cell without quotes is null.
     """
     v = F.col(value) if isinstance(value, str) else value
-    schema = ", ".join(f"c{i} STRING" for i in range(1, n + 1))
-    # Unquoted empty cells are null; a NUL null marker keeps a quoted "" as "".
-    return F.from_csv(v, schema, {"mode": "PERMISSIVE", "nullValue": "\u0000"})
+    cells = F.regexp_extract_all(F.concat(F.lit(","), v), F.lit(CSV_CELL), F.lit(1))
+    quoted = r'(?s)"(.*)"'
+    return F.transform(
+        cells,
+        lambda c: F.when(c.rlike(rf"\A{quoted}\z"), F.replace(F.regexp_extract(c, quoted, 1), F.lit('""'), F.lit('"'))).when(
+            c != "", c
+        ),
+    )
 
 
 def study_records(lines: DataFrame) -> DataFrame:
@@ -141,16 +150,16 @@ def study_records(lines: DataFrame) -> DataFrame:
     Blank lines give no row. Numbers may be surrounded by white space; an empty, missing
     or non-numeric number is null, and an empty id is null.
     """
-    cells = csv_cells("value", 4)
+    cells = csv_cells("value")
     return (
         lines.where(~is_blank("value"))
         .select(*ID_COLS, cells.alias("_c"))
         .select(
             *ID_COLS,
-            F.col("_c.c1").alias("id"),
-            parse_double("_c.c2", trim=True).alias("X1"),
-            parse_double("_c.c3", trim=True).alias("X2"),
-            parse_double("_c.c4", trim=True).alias("Y"),
+            F.get("_c", 0).alias("id"),
+            parse_double(F.get("_c", 1), trim=True).alias("X1"),
+            parse_double(F.get("_c", 2), trim=True).alias("X2"),
+            parse_double(F.get("_c", 3), trim=True).alias("Y"),
         )
     )
 
@@ -179,28 +188,23 @@ def people_csv_positional(lines: DataFrame) -> DataFrame:
     The header's names are ignored. The age is a long only when the untrimmed cell is a
     sign and digits.
     """
-    cells = csv_cells("value", 2)
-    return csv_with_header(lines).select(
+    return csv_with_header(lines).select("file_name", "line_no", csv_cells("value").alias("_c")).select(
         "file_name",
         "line_no",
-        cells["c1"].alias("name"),
-        parse_long(cells["c2"], trim=False).alias("age"),
+        F.get("_c", 0).alias("name"),
+        parse_long(F.get("_c", 1), trim=False).alias("age"),
     )
 
 
 def people_csv_by_header(lines: DataFrame) -> DataFrame:
     """People CSV data lines bound by the names in each file's header, all strings."""
-    cells = csv_cells("value", 2)
-    head = csv_cells("header", 2)
+    names = F.transform(csv_cells("header"), lambda c: F.lower(F.trim(c)))
+    rows = csv_with_header(lines).select("file_name", "line_no", csv_cells("value").alias("_c"), names.alias("_names"))
 
     def pick(name: str) -> Column:
-        h1 = F.lower(F.trim(head["c1"]))
-        h2 = F.lower(F.trim(head["c2"]))
-        return F.when(h1 == name, cells["c1"]).when(h2 == name, cells["c2"])
+        return F.get("_c", F.array_position("_names", name).cast("int") - 1).alias(name)
 
-    return csv_with_header(lines).select(
-        "file_name", "line_no", pick("name").alias("name"), pick("age").alias("age")
-    )
+    return rows.select("file_name", "line_no", pick("name"), pick("age"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -277,10 +281,12 @@ def complete_labeled_points(lines: DataFrame) -> DataFrame:
 def json_value(value: Column | str) -> Column:
     """The line parsed as a JSON object (a VARIANT), null when it is not one object."""
     v = F.col(value) if isinstance(value, str) else value
-    parsed = F.try_parse_json(v)
-    # The parser stops after the first complete value; text after it makes the line bad.
-    bounded = trim_control(v).startswith("{") & trim_control(v).endswith("}")
-    return F.when(bounded & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    # The parser stops after the first complete value. Inside an array that ends with a 0 of
+    # our own, anything after the object would show as another element or an error.
+    parsed = F.try_parse_json(F.concat(F.lit("["), v, F.lit(",0]")))
+    first = F.try_variant_get(parsed, "$[0]", "variant")
+    alone = F.try_variant_get(parsed, "$[1]", "int").eqNullSafe(F.lit(0)) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def json_kind(v: Column) -> Column:

@@ -109,6 +109,10 @@ def read_study_fits(spark: SparkSession, target_dir: str) -> DataFrame:
     return latest.select("file_name", "m.n", "m.intercept", "m.weights")
 
 
+# Not date_trunc, which reads a local time in the session's time zone.
+HOUR_OF_ACTION = "at - make_dt_interval(0, 0, minute(at), extract(SECOND FROM at))"
+
+
 def start_hourly_action_counts(
     spark: SparkSession,
     source_dir: str,
@@ -127,7 +131,7 @@ def start_hourly_action_counts(
     actions = _source(spark, source_dir, ACTION_SCHEMA, files_per_batch)
     counts = (
         actions.dropDuplicates(["uid", "action", "at"])
-        .groupBy(F.date_trunc("hour", "at").cast("timestamp_ntz").alias("hour"), "action")
+        .groupBy(F.expr(HOUR_OF_ACTION).alias("hour"), "action")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     w = (

@@ -41,8 +41,9 @@ def findings(text: Column) -> Column:
     """Array of ``(value, before, after)``: every candidate with the text on both sides."""
     values = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     between = F.when(text.rlike(CANDIDATE), F.split(text, CANDIDATE, -1))
+    beside = F.arrays_zip(values.alias("value"), between.alias("before"), F.slice(between, 2, F.length(text) + 1).alias("after"))
     return F.transform(
-        F.arrays_zip(values.alias("value"), between.alias("before"), F.slice(between, 2, F.length(text) + 1).alias("after")),
+        F.filter(beside, lambda x: x["value"].isNotNull()),  # there is one text more between them than values
         lambda x: F.struct(
             x["value"].alias("value"), F.right(x["before"], F.lit(BESIDE)).alias("before"), F.left(x["after"], F.lit(BESIDE)).alias("after")
         ),

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecframe.llm.text_arrays import BYTE_VALUES, RollingHash, mixed, text_slices
@@ -69,53 +69,85 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return text, first - base, last - base, anchors[at[first]].view(np.int64), content.view(np.int64)
 
 
-def suffix_array(text: list[int], symbols: int) -> list[int]:
+def induced_order(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Order of all suffixes that follows from the order of the leftmost S suffixes, ``seeds``.
+
+    A suffix comes to its place in the bucket of its first symbol when the one after it is
+    read. Buckets are read in turn, each in waves: what a wave adds to its own bucket, which
+    takes a run of one symbol, is the next wave. ``stops`` are the ends of the buckets.
+    """
+    symbols = text.astype(np.uint16)  # numpy sorts these by radix
+    starts = np.append(0, stops[:-1])
+    order = np.zeros(len(text), np.int64)
+
+    def ahead(wave: np.ndarray, kind: bool) -> tuple[np.ndarray, ...]:
+        """The suffixes of a kind that start one before the wave's, by bucket, and their ranks there."""
+        found = wave[wave > 0] - 1
+        found = found[smaller[found] == kind]
+        found = found[np.argsort(symbols[found], kind="stable")]
+        counts = np.bincount(symbols[found], minlength=len(stops))
+        return found, symbols[found], np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts), counts
+
+    found, to, rank, seeded = ahead(seeds + 1, True)
+    order[stops[to] - seeded[to] + rank] = found
+    heads, tails = starts.copy(), stops.copy()
+    for symbol, done in enumerate(starts):
+        while done < heads[symbol]:
+            wave, done = order[done : heads[symbol]], heads[symbol]
+            found, to, rank, counts = ahead(wave, False)
+            order[heads[to] + rank] = found
+            heads += counts
+        if seeded[symbol]:
+            found, to, rank, counts = ahead(order[stops[symbol] - seeded[symbol] : stops[symbol]], False)
+            order[heads[to] + rank] = found
+            heads += counts
+    for symbol in range(len(stops) - 1, 0, -1):
+        done = stops[symbol]
+        while done > tails[symbol]:
+            wave, done = order[tails[symbol] : done], tails[symbol]
+            found, to, rank, counts = ahead(wave[::-1], True)
+            order[tails[to] - 1 - rank] = found
+            tails -= counts
+        if heads[symbol] > starts[symbol]:
+            found, to, rank, counts = ahead(order[starts[symbol] : heads[symbol]][::-1], True)
+            order[tails[to] - 1 - rank] = found
+            tails -= counts
+    return order
+
+
+def suffix_array(text: np.ndarray, symbols: int) -> np.ndarray:
     """Order of the suffixes of ``text``, whose last symbol is 0 and occurs only there.
 
     Suffixes are classified as smaller (S) or larger (L) than the next one. The substrings
-    between leftmost S suffixes are sorted and named; if names repeat, the text of names is
-    sorted first, recursively. The sorted leftmost S suffixes then induce the order of all L
-    suffixes, and those the order of all S suffixes, in linear time.
+    between leftmost S suffixes are sorted by induction and named; if names repeat, the text
+    of names is sorted first, recursively. The sorted leftmost S suffixes then induce the
+    order of all others in linear time. Names are written with two digits, which keeps their
+    order and the number of buckets small.
     """
     n = len(text)
     if n == 1:
-        return [0]
-    codes = np.array(text)
-    turns = np.flatnonzero(codes[1:] != codes[:-1])  # an equal run is of its last symbol's kind
-    rising = np.append(codes[turns + 1] > codes[turns], True)
-    kinds = rising[np.searchsorted(turns, np.arange(n))]
-    leftmost = (np.flatnonzero(kinds[1:] & ~kinds[:-1]) + 1).tolist()
-    smaller = kinds.tolist()
-
-    # Where one substring starts another, the longer goes on with an L suffix and comes first.
-    pieces = [(*text[i : j + 1], symbols) for i, j in zip(leftmost, [*leftmost[1:], n - 1])]
-    names = {piece: name for name, piece in enumerate(sorted(set(pieces)))}
-    if len(names) < len(leftmost):
-        seeds = [leftmost[i] for i in suffix_array([names[x] for x in pieces], len(names))]
-    else:
-        seeds = [i for _, i in sorted(zip(pieces, leftmost))]
-
-    stops = np.cumsum(np.bincount(codes, minlength=symbols)).tolist()
-    order = [-1] * n
-    tails = stops.copy()
-    for i in reversed(seeds):
-        symbol = text[i]
-        tails[symbol] -= 1
-        order[tails[symbol]] = i
-    heads = [0, *stops]
-    for i in order:  # grows while it is read: larger suffixes follow from the ones before
-        if i > 0 and not smaller[i - 1]:
-            symbol = text[i - 1]
-            order[heads[symbol]] = i - 1
-            heads[symbol] += 1
-    tails = stops
-    for at in range(n - 1, -1, -1):
-        i = order[at]
-        if i > 0 and smaller[i - 1]:
-            symbol = text[i - 1]
-            tails[symbol] -= 1
-            order[tails[symbol]] = i - 1
-    return order
+        return np.zeros(1, np.int64)
+    turns = np.flatnonzero(text[1:] != text[:-1])  # an equal run is of its last symbol's kind
+    rising = np.append(text[turns + 1] > text[turns], True)
+    smaller = rising[np.searchsorted(turns, np.arange(n))]
+    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    stops = np.cumsum(np.bincount(text, minlength=symbols))
+
+    number = np.full(n, -1)
+    number[leftmost] = np.arange(len(leftmost))
+    seeds = number[induced_order(text, smaller, leftmost, stops)]
+    seeds = seeds[seeds >= 0]
+    ends = np.append(leftmost[1:], n - 1) + 1
+    pieces = RollingHash(mixed(text.astype(np.uint64)))(leftmost, ends) + (ends - leftmost).astype(np.uint64)
+    names = np.zeros(len(leftmost), np.int64)
+    names[seeds[1:]] = np.cumsum(pieces[seeds[1:]] != pieces[seeds[:-1]])
+    most = int(names.max())
+    if most + 1 < len(names):
+        base = int(most**0.5) + 1
+        digits = np.stack(np.divmod(names[:-1], base), axis=1).ravel() + 1
+        order = suffix_array(np.append(digits, 0), base + 1)
+        seeds = order[order % 2 == 0] // 2
+    return induced_order(text, smaller, leftmost[seeds], stops)
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
@@ -147,7 +179,7 @@ def repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
         symbols[end - 1 - len(x) : end - 1] = x.astype(np.int64) + 2
         symbols[end - 1] = 1
         left[end - 1 - len(x) : end - 1] = np.arange(len(x), 0, -1)
-    order = np.array(suffix_array(symbols.tolist(), 258))
+    order = suffix_array(symbols, 258)
     data = np.concatenate([np.append(x, np.uint8(0)) for x in [*texts, np.zeros(0, np.uint8)]])
     shared = common_prefixes(data, order, length) >= length
     windows = left >= length
@@ -177,17 +209,19 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                     [pa.array(x) for x in (rows[row + text], *found)], ["row", "first", "last", "anchor", "content"]
                 )
 
-    schema = "row bigint, first bigint, last bigint, anchor bigint, content bigint"
-    same = Window.partitionBy("anchor", "content")
-    parts = docs.mapInArrow(cut, schema).repartition("anchor").select(
-        "*", F.count(F.lit(1)).over(same).alias("copies"), F.row_number().over(same.orderBy("row", "first")).alias("copy")
-    )
-    shared = Window.partitionBy("anchor")
-    parts = parts.withColumn("kinds", F.sum((F.col("copy") == 1).cast("long")).over(shared))
-    parts = write_table(parts.where("copies > 1 or kinds > 1"), new_output_dir(spark, "repeats"))
-    whole = parts.where("copies > 1").select("row", "first", "last")
-
-    unclear = parts.where("kinds > 1 and copy = 1")
+    # Counted with partial sums, so that no task reads all places of a frequent anchor.
+    folder = new_output_dir(spark, "repeats")
+    parts = docs.mapInArrow(cut, "row bigint, first bigint, last bigint, anchor bigint, content bigint")
+    parts = write_table(parts, f"{folder}/all")
+    again = parts.groupBy("anchor").count().where("count > 1").select("anchor")
+    parts = write_table(parts.join(again, "anchor"), f"{folder}/shared")
+    place = F.min(F.struct("row", "first", "last")).alias("place")
+    kinds = write_table(parts.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), place), f"{folder}/kinds")
+    copied = kinds.where("copies > 1").select("anchor", "content")
+    whole = parts.join(copied, ["anchor", "content"]).select("row", "first", "last")
+
+    several = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
+    unclear = kinds.join(several, "anchor").select("anchor", "place.*")
     size = unclear.agg(F.sum(F.col("last") - F.col("first") + length)).first()[0] or 0
     spots = unclear.groupBy("row").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("spots"))
 

@@ -115,21 +115,37 @@ def induced_order(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, stop
     return order
 
 
+def ordered_names(names: np.ndarray, reach: int = 1) -> np.ndarray:
+    """Order of the suffixes of a text of names, of which the last occurs only once.
+
+    Names that still repeat are joined with those ``reach`` places on, and the text of joined
+    names is sorted in the same way. It takes at most as many turns as the length has bits.
+    """
+    order = np.argsort(names)
+    new = names[order[1:]] != names[order[:-1]]
+    if new.all():
+        return order
+    ranks = np.zeros(len(names), np.int64)
+    ranks[order[1:]] = np.cumsum(new)
+    joined = ranks * (len(names) + 1)
+    joined[:-reach] += ranks[reach:] + 1
+    return ordered_names(joined, 2 * reach)
+
+
 def suffix_array(text: np.ndarray, symbols: int) -> np.ndarray:
     """Order of the suffixes of ``text``, whose last symbol is 0 and occurs only there.
 
     Suffixes are classified as smaller (S) or larger (L) than the next one. The substrings
     between leftmost S suffixes are sorted by induction and named; if names repeat, the text
     of names is sorted first, recursively. The sorted leftmost S suffixes then induce the
-    order of all others in linear time. Names are written with two digits, which keeps their
-    order and the number of buckets small.
+    order of all others in linear time.
     """
     n = len(text)
     if n == 1:
         return np.zeros(1, np.int64)
     turns = np.flatnonzero(text[1:] != text[:-1])  # an equal run is of its last symbol's kind
     rising = np.append(text[turns + 1] > text[turns], True)
-    smaller = rising[np.searchsorted(turns, np.arange(n))]
+    smaller = np.repeat(rising, np.diff(np.concatenate([[-1], turns, [n - 1]])))
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     stops = np.cumsum(np.bincount(text, minlength=symbols))
 
@@ -141,26 +157,18 @@ def suffix_array(text: np.ndarray, symbols: int) -> np.ndarray:
     pieces = RollingHash(mixed(text.astype(np.uint64)))(leftmost, ends) + (ends - leftmost).astype(np.uint64)
     names = np.zeros(len(leftmost), np.int64)
     names[seeds[1:]] = np.cumsum(pieces[seeds[1:]] != pieces[seeds[:-1]])
-    most = int(names.max())
-    if most + 1 < len(names):
-        base = int(most**0.5) + 1
-        digits = np.stack(np.divmod(names[:-1], base), axis=1).ravel() + 1
-        order = suffix_array(np.append(digits, 0), base + 1)
-        seeds = order[order % 2 == 0] // 2
-    return induced_order(text, smaller, leftmost[seeds], stops)
+    return induced_order(text, smaller, leftmost[ordered_names(names)], stops)
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """For each suffix in text order, what it shares with the one before it in ``order``.
+def common_prefixes(data: np.ndarray, previous: np.ndarray, places: np.ndarray, most: int) -> np.ndarray:
+    """What the suffixes at ``places``, in text order, share with those at ``previous``.
 
     Lengths are cut at ``most``. Each is found by halving steps with rolling hashes.
     """
-    previous = np.full(len(order), len(data))
-    previous[order[1:]] = order[:-1]
-    rolling, here, shared = RollingHash(BYTE_VALUES[data]), np.arange(len(data)), np.zeros(len(data), np.int64)
+    rolling, shared = RollingHash(BYTE_VALUES[data]), np.zeros(len(places), np.int64)
     step = 1 << (most.bit_length() - 1)
     while step:
-        a, b = here + shared, previous + shared
+        a, b = places + shared, previous + shared
         ok = np.flatnonzero((np.maximum(a, b) + step <= len(data)) & (shared + step <= most))
         same = rolling(a[ok], a[ok] + step) == rolling(b[ok], b[ok] + step)
         shared[ok[same]] += step
@@ -181,12 +189,11 @@ def repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
         left[end - 1 - len(x) : end - 1] = np.arange(len(x), 0, -1)
     order = suffix_array(symbols, 258)
     data = np.concatenate([np.append(x, np.uint8(0)) for x in [*texts, np.zeros(0, np.uint8)]])
-    shared = common_prefixes(data, order, length) >= length
-    windows = left >= length
+    windows = left >= length  # equal ones stand side by side, with no shorter suffix between
     previous = np.full(len(order), -1)
     previous[order[1:]] = order[:-1]
-    pair = np.flatnonzero(shared & windows)
-    pair = pair[windows[previous[pair]]]
+    pair = np.flatnonzero(windows & windows[previous])
+    pair = pair[common_prefixes(data, previous[pair], pair, length) >= length]
     repeated = np.zeros(len(order) + 1, bool)
     repeated[pair] = repeated[previous[pair]] = True
     edges = np.flatnonzero(np.diff(np.concatenate([[False], repeated])))

@@ -24,7 +24,7 @@ from vecframe.storage import read_table
 
 GAP = "▁"  # stands for a space
 UNKNOWN_PENALTY = 10
-SLICE_CHARS = 1 << 19
+SLICE_CHARS = 1 << 21
 CELLS_AT_ONCE = 1 << 21
 
 

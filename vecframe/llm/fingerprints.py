@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +20,10 @@ from pyspark.sql import functions as F
 from vecframe.storage import new_output_dir, read_table, write_table
 
 BITS = 128
+# Different texts that share 80 % of their five-word shingles lay 11 bits apart in the median, and
+# none of 293 measured pairs more than 19.
+RADIUS = 21
+EDGES = (0, 21, 42, 64)  # the blocks of each half
 DOCS_PER_RANGE = 1024
 MOST_RANGES = 1 << 16
 TWO_LANES = (1 << 32) + 1
@@ -74,33 +77,44 @@ def as_hex(a: Column, b: Column) -> Column:
     return F.lower(F.concat(F.lpad(F.hex(a), 16, "0"), F.lpad(F.hex(b), 16, "0")))
 
 
-def block_keys(radius: int) -> Column:
-    """The entries of a fingerprint (columns ``a``, ``b``) in every permuted block table.
-
-    The bits fall into ``radius + 2`` blocks. Fingerprints within the radius differ in at
-    most ``radius`` blocks, so they agree in two at least, and meet in the table for them.
-    """
-    n = radius + 2
-    edges = [BITS * i // n for i in range(n + 1)]
-    digits = F.concat(*(F.lpad(F.bin(half), 64, "0") for half in "ab"))
-    blocks = [F.substring(digits, lo + 1, hi - lo) for lo, hi in zip(edges, edges[1:])]
-    return F.array(*[F.xxhash64(F.lit(f"{i},{j}"), blocks[i], blocks[j]) for i, j in combinations(range(n), 2)])
+def block(table: int, a: Column, b: Column) -> Column:
+    """The bits of a fingerprint that a block table is ordered by."""
+    start, stop = EDGES[table % 3 : table % 3 + 2]
+    return F.shiftrightunsigned(a if table < 3 else b, start).bitwiseAND(F.lit((1 << stop - start) - 1))
 
 
-def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3) -> DataFrame:
+def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Every pair of a query's fingerprint and an indexed one within ``radius`` bits.
 
     Both inputs have columns ``a`` and ``b``; repeats count once, so a group of copies costs
     one entry. Returns ``query_a``, ``query_b``, ``a``, ``b``, ``distance``.
-    """
 
-    def table(df: DataFrame) -> DataFrame:
-        return df.select("a", "b").distinct().select("a", "b", F.explode(block_keys(radius)).alias("key"))
-
-    asked = table(queries).withColumnsRenamed({"a": "query_a", "b": "query_b"})
+    Each of six permuted block tables holds every fingerprint under another block of its
+    bits. The ``radius + 1`` bits that would be too many are dealt out over the blocks, so
+    fingerprints within the radius differ in fewer than its share in one block at least. A
+    query asks each table for its own block with up to that many bits exchanged.
+    """
+    spark = queries.sparkSession
+    tables = 2 * (len(EDGES) - 1)
+    most = [(radius + tables - i) // tables - 1 for i in range(tables)]
+    widths = [stop - start for start, stop in zip(EDGES, EDGES[1:])] * 2
+    each = F.inline(F.array(*[F.struct(F.lit(i).alias("table"), F.lit(most[i]).alias("most"), F.lit(1 << widths[i]).alias("end")) for i in range(tables)]))
+    exchanged = spark.range(1 << max(widths)).where(F.bit_count("id") <= max(most)).select("id", each)
+    exchanged = exchanged.where("bit_count(id) <= most AND id < end").select("table", F.col("id").alias("bits"))
+
+    blocks = F.array(*[block(i, F.col("a"), F.col("b")) for i in range(tables)])
+    index = fingerprints.select("a", "b").distinct().select("a", "b", F.posexplode(blocks).alias("table", "block"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # few rows here become many
+    asked = queries.select("a", "b").distinct().repartition(tasks).crossJoin(F.broadcast(exchanged))
+    asked = asked.select(
+        F.col("a").alias("query_a"), F.col("b").alias("query_b"), "table", F.get(blocks, F.col("table")).bitwiseXOR(F.col("bits")).alias("block")
+    )
+    a, b = (F.col(f"query_{half}").bitwiseXOR(F.col(half)) for half in "ab")
+    first = F.coalesce(*[F.when(F.bit_count(block(i, a, b)) <= most[i], F.lit(i)) for i in range(tables)])
     apart = distance(F.col("query_a"), F.col("query_b"), F.col("a"), F.col("b"))
-    met = asked.join(table(fingerprints), "key").withColumn("distance", apart)
-    return met.where(F.col("distance") <= radius).drop("key").distinct()
+    same = (asked["table"] == index["table"]) & (asked["block"] == index["block"])
+    met = asked.join(index, same & (apart <= radius) & (first == asked["table"]))
+    return met.select("query_a", "query_b", "a", "b", apart.alias("distance"))
 
 
 def in_ranges(docs: DataFrame) -> DataFrame:
@@ -173,7 +187,7 @@ def fingerprints_with_edits(documents: DataFrame) -> DataFrame:
     return both.select("*", *nexts).where("rank != 1").drop("range", "place", "rank")
 
 
-def document_fingerprints(spark: SparkSession, tables: str, radius: int = 3, every: int = 50) -> DataFrame:
+def document_fingerprints(spark: SparkSession, tables: str, radius: int = RADIUS, every: int = 50) -> DataFrame:
     """Fingerprints of all documents, how far an edit moves them, and their near copies.
 
     ``near_edited`` and ``near_next`` are the shares of equal bits between a document's

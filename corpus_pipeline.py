@@ -24,8 +24,14 @@ def with_text(docs: DataFrame, text) -> DataFrame:
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no known language; name the language of those that lack it."""
-    found = language.predicted(docs.select(COLUMNS), language.train(docs))
+    """Drop texts in no known language; name the language of those that lack it.
+
+    Without labelled texts to learn languages from, only texts that have no letter go.
+    """
+    trained = language.train(docs)
+    if trained is None:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    found = language.predicted(docs.select(COLUMNS), trained)
     known = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 

@@ -8,6 +8,7 @@ are those that occur in ``T`` or more of the inverted lists of its shingles.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,21 +45,35 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield mixed(whole)
 
 
+@cache
+def run_lengths(size: int, percent: int) -> set[int]:
+    """Lengths of the rows that a set shares with any similar one, for each size of their union."""
+    lengths = {RUN}
+    for union in range(size, min(size * 100 // percent, RUN * (size + 1)) + 1):
+        apart = union * (100 - percent) // 100
+        lengths.add(min(RUN, -(-(union - apart) // (apart + 1))))
+    return lengths - {0}
+
+
 def run_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two different sets with the required similarity share at least one.
 
     In a union of ``u`` hashes at most ``d = u * (100 - percent) / 100`` belong to one set
     only. They cut the sorted union into ``d + 1`` runs of shared hashes, so the first
     ``RUN * (d + 1)`` hashes hold ``RUN`` shared ones in a row, neighbours in both sets. A key
-    is the hash of such a row. Passages that occur in many documents hardly ever give equal
+    is the hash of such a row. Smaller unions may hold shorter rows only, so a set that can be
+    part of one has keys of that length too. Passages that occur in many documents hardly ever give equal
     keys, because other shingles of the documents come between theirs.
     """
     apart = len(shingles) * (100 - percent) // percent
     head = shingles[: RUN * (apart + 1)] if apart else shingles[:0]
-    keys = head
+    lengths = run_lengths(len(shingles), percent)
+    keys, made = head, [head] if 1 in lengths else []
     for i in range(1, RUN):
         keys = mixed(keys[: max(0, len(head) - i)], i) + head[i:]
-    return keys
+        if i + 1 in lengths:
+            made.append(keys)
+    return np.concatenate(made)
 
 
 def set_ids(sets: list[np.ndarray]) -> pa.Array:

@@ -134,10 +134,13 @@ def segments_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def train(labelled: DataFrame, sample: int = 2000, steps: int = 400) -> tuple[ByteGru, list[str]] | None:
     """A network for the values of ``lang``, or None without any labelled text.
 
-    It learns from at most ``sample`` rows, chosen by a hash of their text, in one task.
+    It learns from at most ``sample`` different rows, chosen by a hash of their text, in one
+    task. Copies are left out by their hashes, so that no more texts than chosen ones move.
     """
-    chosen = labelled.where("lang is not null and text is not null").select("text", "lang")
-    chosen = chosen.orderBy(F.xxhash64("text"), "lang").limit(sample).coalesce(1)
+    known = labelled.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    keys = known.select("hash", "lang").distinct().orderBy("hash", "lang").limit(sample)
+    chosen = known.join(F.broadcast(keys), ["hash", "lang"]).dropDuplicates(["hash", "lang"])
+    chosen = chosen.orderBy("hash", "lang").limit(sample).select("text", "lang").coalesce(1)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments, names = [], []

@@ -39,8 +39,9 @@ def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones."""
     groups = jaccard.similar_documents(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(COLUMNS)
+    others = groups.where("doc_id != component_id").select("doc_id", "text_hash").distinct()
+    rows = docs.withColumn("text_hash", F.xxhash64("text"))  # an id can occur with several texts
+    return rows.join(others, ["doc_id", "text_hash"], "left_anti").dropDuplicates(["doc_id", "text"]).select(COLUMNS)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -215,14 +215,15 @@ def linked_sets(sets: DataFrame, percent: int, block: int) -> DataFrame:
 
 
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, block: int = 2048) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id``: documents joined by similar wording.
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``component_id``: documents joined by similar wording.
 
     Two documents are linked when their sets of ``size``-word shingles have a Jaccard
     similarity of ``percent`` or more; ``component_id`` is the smallest id reachable over
     links. The join is exact, and copies are compared once for all of them.
 
     A null or empty text has no shingles and no links, and a row without ``doc_id`` no
-    component. Repeated rows and ids keep a row each. Other columns are ignored.
+    component. Repeated rows and ids keep a row each; ``text_hash``, the text's ``xxhash64``,
+    tells them apart. Other columns are ignored.
     """
     spark = documents.sparkSession
     docs = documents.select("doc_id", "text")
@@ -231,7 +232,8 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, bl
         for batch in batches:
             sets = list(shingle_sets(batch["text"], size))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(map(len, sets), pa.int64()), set_ids(sets)], ["doc_id", "n_shingles", "set_id"]
+                [batch["doc_id"], batch["text_hash"], pa.array(map(len, sets), pa.int64()), set_ids(sets)],
+                ["doc_id", "text_hash", "n_shingles", "set_id"],
             )
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +252,8 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, bl
             made = [batch["group"], batch["set_id"], pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(made, ["group", "set_id", "shingles"]).filter(pa.array(same))
 
-    marked = write_table(docs.mapInArrow(mark, "doc_id bigint, n_shingles bigint, set_id bigint"), new_output_dir(spark, "jaccard"))
+    marked = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(mark, "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint")
+    marked = write_table(marked, new_output_dir(spark, "jaccard"))
     keys = docs.where("doc_id is not null").mapInArrow(runs, "set_id bigint, keys array<bigint>")
     keys = keys.select("set_id", F.explode("keys").alias("key"))
     leader = keys.select(F.col("set_id").alias("a"), F.min("set_id").over(Window.partitionBy("key")).alias("b"))
@@ -266,10 +269,10 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, bl
         "set_id", F.coalesce("smallest", "doc_id").alias("component_id")
     )
     return marked.join(known, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
+        "doc_id", "text_hash", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
 
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:
     """Components of all documents that share 85 % of their four-word shingles."""
-    return similar_documents(read_table(spark, tables, "documents"), size=4, percent=85)
+    return similar_documents(read_table(spark, tables, "documents"), size=4, percent=85).drop("text_hash")

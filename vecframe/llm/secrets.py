@@ -1,8 +1,10 @@
 """Find credentials in texts, with a random forest that removes false alarms.
 
-Any long run of letters and digits is a candidate. A forest judges it by its length, its
-changes between kinds of characters, how much of it ordinary words cover, the path of its
-document and the words beside it. The forest is trained on labelled findings and then written
+Candidates are whatever follows a word such as ``password`` and ``=`` or ``:``, up to white
+space or the closing quote; keys with a known prefix; and any other run of 12 or more letters
+and digits, if a digit is among the first 100. A forest judges them by their length, their
+changes between kinds of characters, how much of them ordinary words cover, the path of the
+document and the words beside them. The forest is trained on labelled findings and then written
 out as a Spark expression, so that scanning stays in the scan of the documents: no shuffle,
 no Python.
 """
@@ -18,7 +20,17 @@ from pyspark.sql import functions as F
 
 from vecframe.storage import read_table
 
-CANDIDATE = r"(?<![A-Za-z0-9/+_-])(?=[A-Za-z/+_-]{0,99}[0-9])[A-Za-z0-9/+_-]{12,}+"
+LABEL = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|credentials?|auth)"
+GIVEN = r"[\"']?\s{0,3}[=:]\s{0,3}"
+PREFIXED = r"(?:A[KS]IA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36}|glpat-[\w-]{20}|xox[abprs]-[\w-]{10,}|[rs]k_live_\w{16,}|AIza[\w-]{35})(?![\w-])"
+BEHIND_LABEL = "|".join([
+    rf"(?<={LABEL}{GIVEN}\")[^\s\"]+",
+    rf"(?<={LABEL}{GIVEN}')[^\s']+",
+    rf"(?<={LABEL}{GIVEN})[^\s\"'=:]\S*(?<![.,;)}}\]])",
+])
+# A name that ends in a label is left to stand before its value.
+RUN = rf"(?=[A-Za-z/+_-]{{0,99}}[0-9])[A-Za-z0-9/+_-]{{12,}}+(?:(?<!{LABEL})|(?!{GIVEN}))"
+CANDIDATE = rf"(?<![A-Za-z0-9/+_-])(?=\S)(?:(?<=[=:]\s{{0,3}}[\"']?)(?:{BEHIND_LABEL})|{PREFIXED}|{RUN})"
 BESIDE = 40
 MASK = "[secret]"
 
@@ -30,10 +42,12 @@ ORDINARY = (
     "network note number object order output package page part placeholder print product profile project public "
     "record release report request resource response result sample schema section server service session "
     "source stage state status string style summary system table target template test text theme thread title "
-    "type update user value version video view volume week window"
+    "type update user value version video view volume week window "
+    "changed empty enter false forgot here invalid missing must never none null optional required reset should string true unknown your"
 ).split()
 CREDENTIAL = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer)\W{0,6}$"
 IDENTIFIER = r"(?i)(commit|sha(1|256)?|md5|hash|digest|checksum|uuid|isbn|order|invoice|card|id|revision|build|version)\W{0,6}$"
+REFERENCE = r"(?i)^([$%]?[{(<\[]|%s|[$][a-z_]+$|https?:|[a-z_]+([.][a-z_]+)*[(\[]|[a-z_]+([.][a-z_]+)+$|[*x.]+$)"
 HARMLESS_PATH = r"(?i)(^|[/_.-])(tests?|docs?|examples?|fixtures?|samples?|mocks?)([/_.-]|$)"
 
 
@@ -66,6 +80,10 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
         flag(value, "^[0-9]+$"),
         flag(value, "^[0-9a-f]+$"),
         flag(value, "^[A-Z]{4}[0-9A-Z]+$"),
+        flag(value, f"^{PREFIXED}"),
+        flag(value, "^[A-Za-z]?[a-z]+$"),
+        flag(value, REFERENCE),
+        flag(before, r"(?i)(pass(word|wd|phrase)?|pwd)\W{0,6}$"),
         flag(before, CREDENTIAL),
         flag(before, IDENTIFIER),
         flag(before, r"[=:]\s*[\"']?$"),
@@ -75,7 +93,7 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
     )
 
 
-def example_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
+def example_findings(spark: SparkSession, n: int = 12000) -> DataFrame:
     """Labelled findings to train on where no reviewed ones exist: all are made up here.
 
     Values are cut from hashes of row numbers and set between typical neighbours.
@@ -87,11 +105,19 @@ def example_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
         ("left(h, 40)", "commit ", 0), ("left(h, 32)", "md5: ", 0), ("left(h, 64)", "sha256=", 0), ("left(h, 40)", "of the ", 0),
         ("left(d, 16)", "and the ", 0), ("left(d, 12)", "order ", 0), ("left(d, 16)", "card ", 0), ("left(h, 24)", "example.com/", 0),
         ("'release_notes_' || left(d, 4)", "see ", 0), ("'user-profile-image-' || left(d, 3)", "the ", 0),
-        ("'test_value_' || left(d, 6)", "password=", 0), ("'example-token-' || left(d, 4)", "token = ", 0),
+        ("'AKIA' || left(l, 16)", "and then ", 1), ("'ghp_' || left(h, 36)", "with ", 1), ("'AKIA' || left(l, 16)", "key: ", 1),
+        ("left(m, 4) || '!' || right(m, 4)", "password=", 1), ("left(b, 3) || '@' || right(b, 3)", "pwd: '", 1),
+        ("left(m, 9) || '#'", 'secret = "', 1), ("left(m, 10)", "password: ", 1), ("left(b, 8)", "token=", 1),
+        ("left(lower(l), n)", "password=", 1), ("left(lower(l), n)", "password: ", 1),
+        ("w", "password: ", 0), ("w", "password=", 0), ("w", "token: ", 0), ("left(lower(l), n)", "the secret: ", 0), ("left(lower(l), n)", "token: ", 0),
+        ("'${' || left(l, n)", "password=", 0), ("'${' || left(l, 4) || '_' || left(u, n)", "password=", 0), ("'get_' || left(lower(l), n) || '('", "token = ", 0), ("w || '.' || left(lower(l), n)", "token=", 0), ("'$' || left(lower(l), n)", 'secret = "', 0), ("w || '_' || w || '('", "password = ", 0), ("left(lower(l), n) || '['", "token = ", 0), ("'self.' || w", "password=", 0), ("'<' || left(lower(l), n) || '>'", "secret: ", 0),
+        ("'https://' || left(lower(l), n) || '.com/' || left(h, n)", "token: ", 0), ("'test_value_' || left(d, 6)", "password=", 0), ("'example-token-' || left(d, 4)", "token = ", 0),
     ]
     rows = spark.range(n).selectExpr("id", "sha2(string(id), 256) AS h").selectExpr(
         "id", "h", "translate(upper(h), '01', 'XQ') AS u", "regexp_replace(base64(unhex(h)), '[=]', '') AS b",
-        "rpad(translate(h, 'abcdef', ''), 16, '4') AS d",
+        "rpad(translate(h, 'abcdef', ''), 16, '4') AS d", "translate(upper(h), '0123456789', 'GHKMPRTVYZ') AS l",
+        "translate(regexp_replace(base64(unhex(h)), '[=]', ''), '0123456789+/', 'ghkmprtvyzQW') AS m",
+        f"element_at(split('{' '.join(ORDINARY)}', ' '), int(pmod(hash(id), {len(ORDINARY)})) + 1) AS w", "int(4 + pmod(hash(h), 9)) AS n",
     )
     pick = lambda i: F.element_at(F.array(*[F.expr(k[i]) if i == 0 else F.lit(k[i]) for k in kinds]), (F.col("id") % len(kinds) + 1).cast("int"))
     path = F.when(F.hash("id") % 10 == 0, "src/tests/data").otherwise("src/main")
@@ -102,7 +128,7 @@ def train(labelled: DataFrame, trees: int = 15, depth: int = 5) -> RandomForestC
     """A forest from findings with ``value``, ``before``, ``after``, ``path`` and ``label`` (0 or 1)."""
     known = features(*map(F.col, ("value", "before", "after", "path")))
     rows = labelled.select(array_to_vector(known).alias("features"), F.col("label").cast("double").alias("label"))
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=11).fit(rows)
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=11).fit(rows)
 
 
 def forest_expression(forest: RandomForestClassificationModel, known: Column) -> Column:
@@ -142,9 +168,16 @@ def scanned(documents: DataFrame, forest: RandomForestClassificationModel, path:
 
 
 def masked(documents: DataFrame, forest: RandomForestClassificationModel, least: float = 0.5) -> DataFrame:
-    """The documents with every credential in ``text`` replaced by ``[secret]``."""
+    """The documents with every credential in ``text`` replaced by ``[secret]``.
+
+    Long ones are replaced wherever they occur, those of less than 12 characters only behind
+    the text that gave them away, since they can be part of other words.
+    """
+    short = lambda x: F.length(x["value"]) < 12
     secret = F.filter("found", lambda x: x["probability"] >= least)
-    text = F.aggregate(secret, F.col("text"), lambda text, x: F.replace(text, x["value"], F.lit(MASK)))
+    behind = lambda text, x: F.replace(text, F.concat(x["before"], x["value"]), F.concat(x["before"], F.lit(MASK)))
+    text = F.aggregate(F.filter(secret, short), F.col("text"), behind)
+    text = F.aggregate(F.filter(secret, lambda x: ~short(x)), text, lambda text, x: F.replace(text, x["value"], F.lit(MASK)))
     return scanned(documents, forest).withColumn("text", text).drop("found")
 
 

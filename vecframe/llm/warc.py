@@ -20,7 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# A head may lack its end tag. It also ends at text, and at any tag that cannot stand in it.
+HIDDEN = re.compile(
+    r"""<!--.*?(?:-->|\Z) | <(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)
+    | <head\b[^<>]*> (?:
+        \s+ | <!--.*?(?:-->|\Z) | <(title|script|style|noscript|template)\b.*?(?:</\2\s*>|\Z)
+        | <(?:meta|link|base|basefont|bgsound)\b (?: (?:"[^"]*"|'[^']*'|[^>"'])*> | [^>]*> )
+        | </(?!(?:head|body|html|br)\b)[^<>]*>
+    )* (?:</head\s*>)?""",
+    re.S | re.I | re.X,
+)
 BREAKS = re.compile(r"</?(?:p|div|br|hr|h[1-6]|li|ul|ol|tr|table|td|th|section|article|header|footer|nav|main|pre|blockquote)\b[^<>]*>", re.I)
 TAG = re.compile(r"<[/!?a-zA-Z][^<>]*>")
 TITLE = re.compile(r"<title\b[^<>]*>(.*?)(?:</title|\Z)", re.S | re.I)

@@ -10,6 +10,7 @@ same records.
 from __future__ import annotations
 
 import re
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
@@ -35,6 +36,7 @@ TAG = re.compile(r"<[/!?a-zA-Z][^<>]*>")
 TITLE = re.compile(r"<title\b[^<>]*>(.*?)(?:</title|\Z)", re.S | re.I)
 LINK = re.compile(r"<a\b[^<>]*?\bhref\s*=\s*(?:\"([^\"<>]*)\"|'([^'<>]*)'|([^\s\"'<>]+))", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+CHUNK = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 SCHEMA = "record_type string, record_id string, refers_to string, target_uri string, headers map<string,string>, block string"
 TYPES = {x: pa.string() for x in ("record_type", "record_id", "refers_to", "target_uri")} | {
     "headers": pa.map_(pa.string(), pa.string()), "block": pa.string()
@@ -54,6 +56,47 @@ def split_message(data: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return first, [(name.strip(), value.strip()) for name, _, value in parts], body
 
 
+def unchunked(body: bytes) -> bytes:
+    """The content of a body sent in chunks; a body that does not start with one as it is."""
+    parts, at = [], 0
+    while (size := CHUNK.match(body, at)) and int(size[1], 16):
+        at = size.end() + int(size[1], 16)
+        parts.append(body[size.end() : at])
+    return b"".join(parts) if parts or size else body
+
+
+def inflated(body: bytes) -> bytes:
+    """The content of a gzip or deflate body, as far as it goes; any other body as it is."""
+    for form in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):  # with a gzip or zlib header, without one
+        made, rest = [], body
+        try:
+            while rest:
+                stream = zlib.decompressobj(form)
+                made.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            pass
+        if made:
+            return b"".join(made)
+    return body
+
+
+def content(body: bytes, headers: list[tuple[str, str]]) -> bytes:
+    """An HTTP body without the codings that its headers name (chunked, gzip, deflate).
+
+    Archives often store the plain body under the original headers, so a body that is not in
+    the named form stays. Other codings are left.
+    """
+    for header in ("transfer-encoding", "content-encoding"):
+        codings = ",".join(value for name, value in headers if name.lower() == header).lower().split(",")
+        for coding in reversed([x.strip() for x in codings]):
+            if coding == "chunked":
+                body = unchunked(body)
+            elif coding in ("gzip", "x-gzip", "deflate"):
+                body = inflated(body)
+    return body
+
+
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, a line for each block, without blank lines."""
     text = unescape(TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page))))
@@ -72,10 +115,11 @@ def derived(record: bytes) -> list[tuple]:
     status, http, body = split_message(block)
     kind = next((value for name, value in http if name.lower() == "content-type"), "")
     charset = CHARSET.search(kind)
+    plain = content(body, http)
     try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace")
+        page = plain.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        page = body.decode("utf-8", "replace")
+        page = plain.decode("utf-8", "replace")
     title = TITLE.search(page)
     links = dict.fromkeys(unescape(a or b or c) for a, b, c in LINK.findall(HIDDEN.sub(" ", page)))
     about = [

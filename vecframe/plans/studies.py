@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 from vecframe.functions import scalar as S
 from vecframe.operators import regression as R
 from vecframe.operators import stats
-from vecframe.operators.relational import conform_schema
+from vecframe.operators.relational import conform_schema, split_by_reason
 from vecframe.sources import lines as L
+from vecframe.sources.files import read_text_lines
 from vecframe.storage import materialize, new_output_dir, read_table, write_table
 
 BY = ["file_name"]
@@ -43,6 +44,18 @@ def study_csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(typed, new_output_dir(spark, "study_records"))
 
 
+def study_files_checked_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of header-less study CSV files; set aside records that don't fit.
+
+    Fitting records are written to a table, the others, kept as written, to a quarantine
+    table. Returns the rows of both, with the line in ``bad_record`` for those set aside.
+    """
+    checked = L.study_records_checked(read_text_lines(spark, folder))
+    typed = [f.name for f in STUDY_SCHEMA.fields]
+    clean, bad = split_by_reason(checked, "bad_record", new_output_dir(spark, "study_files"), typed)
+    return clean.withColumn("bad_record", F.lit(None).cast("string")).unionByName(bad)
+
+
 def _two_predictor_moments(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.moments(study_rows(spark, base_dir), "Y", ["X1", "X2"], BY)
 

@@ -7,10 +7,12 @@ becomes null rather than failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vecframe.storage import new_output_dir, write_table
+
 # CSV options that keep strings exactly as stored: no trimming, and an empty string
 # written in quotes so that it stays distinct from a null (written as nothing).
 _CSV_WRITE = {
@@ -64,13 +66,50 @@ def read_csv_headerless(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.read.options(**{**_CSV_READ, "header": "false"}).schema(schema).csv(path)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as one row per line (``file_name, value``), blank lines kept.
+def name_within(spark: SparkSession, folder: str) -> Column:
+    """The path of the file a row comes from, starting below ``folder``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    top = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+    # Spark gives the path as a URI, in which a plus sign stands for itself.
+    whole = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    local = F.regexp_replace(whole, r"^[^/:]+:(//[^/]*)?(?=/)", "")
+    return F.substring(local, len(top.rstrip("/")) + 2, 1 << 30)
+
+
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files below ``folder`` as one row per line (``file_name, value``).
+
+    A line ends at LF, CR or CR LF; blank lines are kept. Large files are split between
+    tasks. ``file_name`` is the path below the folder.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    return lines.select(name_within(spark, folder).alias("file_name"), "value")
+
+
+def land_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files below ``folder`` as a landing table: ``file_name, line_no, value``.
 
-    Files are split across tasks like any text input, so a large file is read in
-    parallel; the source file of each line comes from the scan's file metadata.
+    Lines are those of :func:`read_text_lines`, numbered from 1 in each file. Tasks read a
+    large file in parts and can't know how many lines come before theirs. So the lines are
+    stored with the byte at which their part begins and their place in reading order. Then
+    the lines of each part are counted, and those of earlier parts added to the place.
     """
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    landed = new_output_dir(spark, "landed_lines")
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        name_within(spark, folder).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+    lines = write_table(lines, landed)
+    parts = lines.groupBy("file_name", "part").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    parts = parts.select("file_name", "part", (before - F.col("first") + 1).alias("shift"))
+    return lines.join(parts, ["file_name", "part"]).select(
+        "file_name", (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "value"
+    )
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecframe.functions.scalar import (
+    empty_to_null,
     field,
     is_blank,
     is_white,
@@ -127,17 +128,21 @@ def student_roster(lines: DataFrame) -> DataFrame:
 CSV_CELL = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
+def csv_fields(value: Column | str) -> Column:
+    """The cells of one CSV record as written, quotes included."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.regexp_extract_all(F.concat(F.lit(","), v), F.lit(CSV_CELL), F.lit(1))
+
+
 def csv_cells(value: Column | str) -> Column:
     """All cells of one CSV record, an array of strings.
 
     Double quotes enclose a cell, which may then hold commas and, doubled, quotes. An empty
     cell without quotes is null.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    cells = F.regexp_extract_all(F.concat(F.lit(","), v), F.lit(CSV_CELL), F.lit(1))
     quoted = r'(?s)"(.*)"'
     return F.transform(
-        cells,
+        csv_fields(value),
         lambda c: F.when(c.rlike(rf"\A{quoted}\z"), F.replace(F.regexp_extract(c, quoted, 1), F.lit('""'), F.lit('"'))).when(
             c != "", c
         ),
@@ -164,6 +169,27 @@ def study_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def study_records_checked(lines: DataFrame) -> DataFrame:
+    """Header-less study CSV lines with ``bad_record``, the whole line if it doesn't fit.
+
+    A record fits ``id, X1, X2, Y`` when every quote that opens a cell is closed, there are
+    exactly four cells, and each of the last three is empty or a decimal number, white space
+    around it allowed. Of a record that doesn't fit nothing is bound. Blank lines give no row.
+    """
+    numbers = {name: F.get("_c", i) for i, name in enumerate(("X1", "X2", "Y"), start=1)}
+    unclosed = F.exists("_f", lambda c: c.startswith('"') & (F.regexp_count(c, F.lit('"')) % 2 == 1))
+    fits = (F.size("_c") == 4) & ~unclosed
+    for cell in numbers.values():
+        fits = fits & (cell.isNull() | is_blank(cell) | parse_double(cell, trim=True).isNotNull())
+    rows = lines.where(~is_blank("value")).withColumns({"_c": csv_cells("value"), "_f": csv_fields("value")})
+    return rows.withColumn("_fits", fits).select(
+        *[c for c in ID_COLS if c in lines.columns],
+        F.when(F.col("_fits"), empty_to_null(F.get("_c", 0))).alias("id"),
+        *[F.when(F.col("_fits"), parse_double(cell, trim=True)).alias(name) for name, cell in numbers.items()],
+        F.when(~F.col("_fits"), F.col("value")).alias("bad_record"),
+    )
+
+
 def csv_with_header(lines: DataFrame) -> DataFrame:
     """Data lines of CSV files with a header, with the header line's cells attached.
 

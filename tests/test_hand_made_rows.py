@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vecframe.functions.scalar import parse_double, parse_long
 from vecframe.operators import regression as R
-from vecframe.plans import bodies, labeled, people, purchases, studies
+from vecframe.plans import bodies, labeled, orders, people, purchases, studies
 
 
 @pytest.fixture()
@@ -94,3 +95,35 @@ def test_local_times_ignore_the_session_time_zone(spark, zone):
         assert row[0] == "2025-03-09 02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_small_residuals_next_to_a_steep_line(spark):
+    # y = 1e7 x + 3, but for residuals of 0.9 whose sum is 0 for each x.
+    rows = [(g, float(x), 1e7 * x + 3 + e) for g in ("a", None) for x in range(1, 400) for e in (0.9, -0.9)]
+    df = spark.createDataFrame(rows, "g string, x double, y double").repartition(5)
+    fits = R.fits_of_arrays(df, "y", F.array("x"), ["g"])
+    for r in [*orders.fit_line_report(df, "y", "x", ["g"]).collect(), *fits.select(F.get("weights", 0).alias("slope"), F.sqrt("mse").alias("rmse")).collect()]:
+        assert (r.slope, r.rmse) == (pytest.approx(1e7, rel=1e-12), pytest.approx(0.9, abs=1e-6))
+
+
+def test_fits_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(R, "FACTORS_MERGED", 3)
+    monkeypatch.setattr(R, "FACTOR_NUMBERS_PER_TASK", 20)
+    rng = np.random.default_rng(4)
+    rows = []
+    for g in range(6):
+        x = rng.normal(1e6 * g, 1 + g, (60, 3))
+        rows += [(g, v, float(y)) for v, y in zip(x.tolist(), x @ [1, -2, 3] + g + rng.normal(size=60))]
+    rows += [(0, [1.0, None, 2.0], 1.0), (0, None, 1.0), (0, [1.0, 2.0, 3.0], None), (7, None, None), (8, [1.0, 2.0, 0.1], 3.0)]
+    rows += [(9, [float(i), 0.1, float(i * i)], float(i)) for i in range(9)]
+    df = spark.createDataFrame(rows, "g int, f array<double>, y double").repartition(11)
+    found = {r.g: r for r in R.fits_of_arrays(df, "y", "f", ["g"]).collect()}
+    for g in range(6):
+        own = [(f, y) for h, f, y in rows[:360] if h == g]
+        x, y = np.array([f for f, _ in own]), np.array([y for _, y in own])
+        a = np.column_stack([np.ones(60), x - x.mean(axis=0)])
+        w, *_ = np.linalg.lstsq(a, y, rcond=None)
+        assert found[g].n == 60 and found[g].weights == pytest.approx(w[1:], rel=1e-6)
+        assert found[g].mse == pytest.approx(np.mean((y - a @ w) ** 2), rel=1e-6)
+    assert (found[7].n, found[7].mean, found[8].n, found[8].weights) == (0, None, 1, None)
+    assert found[9].weights is None and found[9].cov[5] == 0  # a constant feature, exactly

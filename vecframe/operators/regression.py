@@ -32,7 +32,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +43,10 @@ ColumnOrName = Column | str
 # treated as singular: det(M) / prod(diag(M)) is the determinant of the correlation
 # matrix of the features, 1 for uncorrelated and 0 for collinear ones.
 SINGULAR_RATIO = 1e-12
+# Factors that meet in one task of the first merge, for up to the square of this many tasks.
+FACTORS_MERGED = 256
+# A task that holds more numbers than this in its factors hands them on and starts again.
+FACTOR_NUMBERS_PER_TASK = 1 << 23
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -130,44 +134,131 @@ def stacked_moments(
     return grouped.select(*_by_cols(by), F.inline(F.array(*rows)))
 
 
-def moments_of_arrays(
-    df: DataFrame,
-    label: ColumnOrName,
-    features: ColumnOrName,
-    by: Sequence[str],
-) -> DataFrame:
-    """Moment table when each row holds its features in an ``array<double>``.
+def _triangle(blocks: Sequence[np.ndarray]) -> np.ndarray:
+    """The square triangular factor of all blocks' rows together."""
+    rows = np.vstack(blocks)
+    factor = np.zeros((rows.shape[1], rows.shape[1]))
+    made = np.linalg.qr(rows, mode="r")
+    factor[: len(made)] = made
+    return factor
+
+
+def _triangles(df: DataFrame, label: ColumnOrName, features: ColumnOrName, by: Sequence[str]) -> DataFrame:
+    """Per group the factor ``R`` of a QR factorisation of its rows ``(1, features, label)``.
 
-    Rows must be complete and share one feature count per group. Each task sums up its rows
-    of a group as a count, means and a matrix of centred products, with numpy; these partial
-    moments, one or a few per task, are then merged per group.
+    ``R`` is all that a fit needs, and unlike sums of products it keeps small residuals next
+    to large values. A task updates one factor per group while it reads; it hands on as many
+    as it has groups, however many rows. These are merged in two stages, so that a group
+    spread over thousands of tasks never meets whole in one. Values are taken relative to
+    ``origin``, a row of the group, which makes a constant column exactly 0.
     """
     by = list(by)
-    z = F.concat(_col(features), F.array(_col(label)))
-    rows = df.select(*_by_cols(by), z.alias("z")).where(F.col("z").isNotNull() & ~F.exists("z", lambda e: e.isNull()))
-    keys = [rows.schema[b] for b in by]
-    arrays = [T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("mean", "cov")]
-    schema = T.StructType([*keys, T.StructField("n", T.LongType()), *arrays])
+    z = F.concat(_col(features), F.array(_col(label))).cast("array<double>")
+    complete = F.coalesce(~F.exists(z, lambda e: e.isNull()), F.lit(False))
+    rows = df.select(*_by_cols(by), F.when(complete, z).alias("z"))
+    arrays = [T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("origin", "factor")]
+    schema = T.StructType([*(rows.schema[b] for b in by), T.StructField("n", T.LongType()), *arrays, T.StructField("part", T.IntegerType())])
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, groups, held = TaskContext.get().partitionId(), {}, 0
+
+        def made() -> pd.DataFrame:
+            flat = [[*keys, n, origin, None if factor is None else factor.ravel(), part] for keys, n, origin, factor in groups.values()]
+            return pd.DataFrame(flat, columns=schema.names)
+
         for pdf in batches:
-            made = []
-            for _, group in pdf.groupby(by, dropna=False, sort=False):
-                values = np.stack(group["z"].to_numpy())
-                mean = values.mean(axis=0)
-                centred = values - mean
-                made.append([*group[by].iloc[0], len(group), mean, (centred.T @ centred / len(group)).ravel()])
-            yield pd.DataFrame(made, columns=schema.names)
+            for key, group in pdf.groupby(by, dropna=False, sort=False):
+                keys, n, origin, factor = groups.get(key) or (list(group[by].iloc[0]), 0, None, None)
+                found = group["z"].dropna().to_numpy()
+                if len(found):
+                    values = np.stack(found)
+                    if factor is None:
+                        origin, factor = values[0], np.zeros((0, values.shape[1] + 1))
+                        held += (values.shape[1] + 1) ** 2
+                    factor = _triangle([factor, np.column_stack([np.ones(len(values)), values - origin])])
+                groups[key] = keys, n + len(found), origin, factor
+            if held > FACTOR_NUMBERS_PER_TASK:
+                yield made()
+                groups, held = {}, 0
+        if groups:
+            yield made()
 
     def merged(parts: pd.DataFrame) -> pd.DataFrame:
-        n, means = parts["n"].to_numpy(), np.stack(parts["mean"].to_numpy())
-        share = n / n.sum()
-        mean = share @ means
-        apart = means - mean
-        cov = share @ np.stack(parts["cov"].to_numpy()) + ((apart * share[:, None]).T @ apart).ravel()
-        return pd.DataFrame([[*parts[by].iloc[0], n.sum(), mean, cov]], columns=schema.names)
+        full = parts[parts["n"] > 0]
+        origin = factor = None
+        if len(full):
+            origin, blocks = full["origin"].iloc[0], []
+            for own, flat in zip(full["origin"], full["factor"]):
+                block = np.array(flat).reshape(len(own) + 1, -1)
+                block[:, 1:] += np.outer(block[:, 0], own - origin)
+                blocks.append(block)
+            factor = _triangle(blocks).ravel()
+        return pd.DataFrame([[*parts[by].iloc[0], parts["n"].sum(), origin, factor, parts["part"].iloc[0]]], columns=schema.names)
+
+    partial = rows.mapInPandas(summed, schema)
+    some = partial.groupBy(*by, F.col("part") % FACTORS_MERGED).applyInPandas(merged, schema)
+    return some.groupBy(*by).applyInPandas(merged, schema).drop("part")
+
+
+def fits_of_arrays(
+    df: DataFrame, label: ColumnOrName, features: ColumnOrName, by: Sequence[str], shortest: bool = False
+) -> DataFrame:
+    """Exact least squares per group from one pass, when each row holds its features in an array.
+
+    Returns the moment table with ``intercept``, ``weights`` and ``mse``, the mean squared
+    residual. Only rows without nulls count, and they must share one feature count per group.
+    Collinear features give no fit or, with ``shortest``, the one with the shortest weights.
+    """
+    by = list(by)
+    factors = _triangles(df, label, features, by)
+    arrays = [T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("mean", "cov", "weights")]
+    numbers = [T.StructField(c, T.DoubleType()) for c in ("intercept", "mse")]
+    schema = T.StructType([*(factors.schema[b] for b in by), T.StructField("n", T.LongType()), *arrays, *numbers])
 
-    return rows.mapInPandas(summed, schema).groupBy(*by).applyInPandas(merged, schema)
+    def solved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            made = []
+            for n, origin, flat in zip(pdf["n"], pdf["origin"], pdf["factor"]):
+                if not n:
+                    made.append([None] * 5)
+                    continue
+                factor = np.array(flat).reshape(len(origin) + 1, -1)
+                mean, centred = origin + factor[0, 1:] / factor[0, 0], factor[1:, 1:]
+                weights = solve_triangle(int(n), centred, shortest)
+                made.append([mean, (centred.T @ centred / n).ravel(), weights, None, None])
+                if weights is not None:
+                    residual = centred[:, -1] - centred[:, :-1] @ weights
+                    made[-1][3:] = mean[-1] - weights @ mean[:-1], residual @ residual / n
+            out = pdf[[*by, "n"]].copy()
+            for i, field in enumerate([*arrays, *numbers]):
+                out[field.name] = pd.Series([x[i] for x in made], dtype="object" if i < 3 else "float64", index=pdf.index)
+            yield out
+
+    return factors.mapInPandas(solved, schema)
+
+
+def solve_triangle(n: int, centred: np.ndarray, shortest: bool = False) -> np.ndarray | None:
+    """Weights from the factor of a group's centred features and label; None if not identifiable.
+
+    As in :func:`solve_normal`, but without squaring the features.
+    """
+    features, label = centred[:, :-1], centred[:, -1]
+    k = features.shape[1]
+    if n <= k or not np.all(np.isfinite(centred)):
+        return None
+    lengths = np.linalg.norm(features, axis=0)
+    sizes = np.abs(np.diag(features))
+    if np.all(lengths > 0) and np.all(sizes > 0) and 2 * np.log(sizes / lengths).sum() >= np.log(SINGULAR_RATIO):
+        return np.linalg.solve(features[:k], label[:k])
+    return np.linalg.pinv(features, rcond=1e-5) @ label if shortest else None
+
+
+def moments_of_arrays(df: DataFrame, label: ColumnOrName, features: ColumnOrName, by: Sequence[str]) -> DataFrame:
+    """Moment table when each row holds its features in an ``array<double>``.
+
+    Groups without a complete row are left out; see :func:`fits_of_arrays`.
+    """
+    return fits_of_arrays(df, label, features, by).where("n > 0").select(*by, "n", "mean", "cov")
 
 
 def scale_moments(m: DataFrame, factors: Column) -> DataFrame:
@@ -350,7 +441,7 @@ def ols_arrays(
     df: DataFrame, label: ColumnOrName, features: ColumnOrName, by: Sequence[str]
 ) -> DataFrame:
     """Exact least squares when features are held in one array column per row."""
-    return _solve_general(moments_of_arrays(df, label, features, by), by)
+    return fits_of_arrays(df, label, features, by).where("n > 0").select(*by, "n", "intercept", "weights")
 
 
 def correlation_from_moments(i: int, j: int, p: int) -> Column:

@@ -31,19 +31,24 @@ def labeled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.complete_labeled_points(read_table(spark, base_dir, "labeled_lines"))
 
 
-def labeled_moments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Moment table of every labeled file; a file without usable rows gets n = 0.
+def labeled_fits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moments and exact fit of every labeled file; a file without usable rows gets n = 0.
 
-    Moments are aggregated per (file, feature count) in one pass; each file then keeps
-    the group of its largest feature count, picked from the small moment table instead
-    of joining every row with a per-file maximum.
+    One pass fits each (file, feature count); each file then keeps the fit of its largest
+    feature count, picked from that small table instead of joining every row with a
+    per-file maximum.
     """
     lines = read_table(spark, base_dir, "labeled_lines")
-    per_width = R.moments_of_arrays(L.usable_labeled_points(lines), "label", "features", [*BY, "k"])
-    widest = per_width.groupBy(*BY).agg(F.max_by(F.struct("n", "mean", "cov"), "k").alias("_m"))
-    m = widest.select(*BY, "_m.n", "_m.mean", "_m.cov")
+    per_width = R.fits_of_arrays(L.usable_labeled_points(lines), "label", "features", [*BY, "k"])
+    columns = [c for c in per_width.columns if c not in (*BY, "k")]
+    widest = per_width.groupBy(*BY).agg(F.max_by(F.struct(*columns), "k").alias("_m")).select(*BY, "_m.*")
     files_seen = lines.select("file_name").distinct()
-    return files_seen.join(m, BY, "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
+    return files_seen.join(widest, BY, "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
+
+
+def labeled_moments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moment table of every labeled file; a file without usable rows gets n = 0."""
+    return labeled_fits(spark, base_dir).select(*BY, "n", "mean", "cov")
 
 
 def labeled_points_parse(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,7 +58,7 @@ def labeled_points_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def labeled_ols_exact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact least squares with intercept on all features per labeled file, with mse."""
-    return _with_errors(spark, base_dir, exact_models(spark, base_dir))
+    return labeled_fits(spark, base_dir).select(*BY, "n", "intercept", "weights", "mse")
 
 
 def _with_errors(spark: SparkSession, base_dir: str, models: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -92,7 +97,7 @@ def labeled_gd_vs_exact_compare(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def exact_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.ols_general(labeled_moments(spark, base_dir), BY)
+    return labeled_fits(spark, base_dir).select(*BY, "n", "intercept", "weights")
 
 
 def save_labeled_models(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
@@ -126,8 +131,8 @@ def labeled_gd_holdout_eval(spark: SparkSession, base_dir: str) -> DataFrame:
     train = rows.where(~F.col("_test"))
     # The model table (stored once, a row per file) carries n_train; the scored test rows
     # give n_test and the error.
-    moments = R.moments_of_arrays(train, "label", "features", BY)
-    model = materialize(R.ols_general(moments, BY, shortest=True), "holdout_models")
+    fits = R.fits_of_arrays(train, "label", "features", BY, shortest=True)
+    model = materialize(fits.select(*BY, "n", "intercept", "weights"), "holdout_models")
     test = R.predict(rows.where(F.col("_test")), model, "features", BY)
     err = test.groupBy(*BY).agg(
         F.count(F.lit(1)).alias("n_test"),

@@ -30,23 +30,20 @@ def order_revenue_fit_by_flag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_line_report(df: DataFrame, label: str, feature: str, by: list[str]) -> DataFrame:
-    """n, intercept, slope, r and rmse of a one-feature exact fit per group."""
+    """n, intercept, slope, r and rmse of a one-feature exact fit per group.
+
+    The residuals are those of the rows; both passes share the shuffle that made ``df``.
+    """
     m = R.moments(df, label, [feature], by)
-    sxx = F.get("cov", 0)
-    fitted = (F.col("n") > 1) & (sxx != 0)
-    slope = F.when(fitted, F.try_divide(F.get("cov", 1), sxx))
-    intercept = F.get("mean", 1) - slope * F.get("mean", 0)
-    r = F.when(fitted, R.correlation_from_moments(0, 1, 2))
-    # Mean squared residual of the exact fit: var(y) - slope * cov(x, y).
-    mse = F.get("cov", 3) - slope * F.get("cov", 1)
-    rmse = F.sqrt(F.when(mse < 0, F.lit(0.0)).otherwise(mse))
-    return m.select(
+    r = m.select(*by, R.correlation_from_moments(0, 1, 2).alias("r"))
+    fits = R.join_on_keys(R.ols_from_moments(m, 1, by), r, by)
+    return R.with_training_error(fits, df, label, F.array(feature), by).select(
         *by,
         "n",
-        intercept.alias("intercept"),
-        slope.alias("slope"),
-        r.alias("r"),
-        F.when(fitted, rmse).alias("rmse"),
+        "intercept",
+        F.get("weights", 0).alias("slope"),
+        F.when(F.col("weights").isNotNull(), F.col("r")).alias("r"),
+        F.sqrt("mse").alias("rmse"),
     )
 
 

@@ -67,16 +67,13 @@ def study_ols_two(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def study_ols_three(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact least squares of Y on X1, X2 and X1*X2 with intercept, per study file."""
-    rows = study_rows(spark, base_dir)
-    m = R.moments(rows, "Y", ["X1", "X2", F.col("X1") * F.col("X2")], BY)
-    return R.ols_from_moments(m, 3, BY)
+    features = F.array("X1", "X2", F.col("X1") * F.col("X2"))
+    return R.fits_of_arrays(study_rows(spark, base_dir), "Y", features, BY).select(*BY, "n", "intercept", "weights")
 
 
 def study_fit_mse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean squared residual of each study file's two-predictor exact fit."""
-    rows = study_rows(spark, base_dir)
-    fitted = study_ols_two(spark, base_dir)
-    return R.with_training_error(fitted, rows, "Y", F.array("X1", "X2"), BY).select(*BY, "n", "mse")
+    """Mean squared residual of each study file's two-predictor exact fit, from one pass."""
+    return R.fits_of_arrays(study_rows(spark, base_dir), "Y", F.array("X1", "X2"), BY).select(*BY, "n", "mse")
 
 
 def study_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,7 +245,7 @@ def study_gd_standardized(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     exact = R.ols_from_moments(m, 2, BY).select("*", F.lit(None).cast("int").alias("iterations"), F.lit("exact").alias("method"))
     both = exact.unionByName(raw.withColumn("method", F.lit("gd_standardized")))
-    scored = R.with_training_error(both, study_rows(spark, base_dir), "Y", F.array("X1", "X2"), BY, ["method"])
+    scored = R.with_training_error(both, L.parsed_once(study_rows(spark, base_dir)), "Y", F.array("X1", "X2"), BY, ["method"])
     return scored.select(*BY, "method", "n", "intercept", "weights", "mse", "iterations")
 
 

@@ -272,6 +272,7 @@ def test_label_function_forms_agree(spark):
     by_sql = [r[0] for r in spark.sql("SELECT dt_label(date, time, tz) FROM label_rows").collect()]
     by_expr = [r[0] for r in df.select(datetime_label("date", "time", "tz")).collect()]
     by_pandas = [r[0] for r in df.select(udfs.datetime_label_vectorized("date", "time", "tz")).collect()]
+    assert [r[0] for r in df.select(udfs.datetime_label_arrow("date", "time", "tz")).collect()] == by_pandas
     assert by_sql == by_expr == by_pandas == ["2025-01-01 10:30 UTC", "null 10:30 null", "2025/01/02 null  pst"]
 
 

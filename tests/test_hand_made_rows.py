@@ -1,11 +1,14 @@
 """Small tables with results worked out by hand. All rows here are made up for the tests."""
 
+from datetime import date, datetime, timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vecframe.functions.scalar import parse_double, parse_long
 from vecframe.operators import regression as R
+from vecframe.operators.relational import join_group_values
 from vecframe.plans import bodies, labeled, orders, people, purchases, studies
 
 
@@ -127,3 +130,43 @@ def test_fits_from_many_tasks(spark, monkeypatch):
         assert found[g].mse == pytest.approx(np.mean((y - a @ w) ** 2), rel=1e-6)
     assert (found[7].n, found[7].mean, found[8].n, found[8].weights) == (0, None, 1, None)
     assert found[9].weights is None and found[9].cov[5] == 0  # a constant feature, exactly
+
+
+def purchase_table(spark, folder, rows):
+    schema = "purchase_id bigint, customer_id bigint, date string, time string, tz string, amount double, ingested_at timestamp_ntz"
+    full = [(i, c, d, "10:00", "UTC", a, datetime(2025, 1, 1, minute=m)) for i, c, d, a, m in rows]
+    spark.createDataFrame(full, schema).write.parquet(f"{folder}/purchases.parquet")
+    return str(folder)
+
+
+def test_outliers_of_a_busy_customer(spark, tmp_path, monkeypatch):
+    rows = [(i, 1, None, 10.0 + i % 2, 0) for i in range(500)] + [(900, 1, None, 99.0, 0), (901, 1, None, -70.0, 0), (902, None, None, 1e9, 0)]
+    rows += [(1000 + i, 2 + i % 20, None, 5.0 + (i == 7) * 1000, 0) for i in range(480)] + [(2000, 50, None, 1.0, 0), (900, 1, None, 10.0, 1)]
+    folder = purchase_table(spark, tmp_path, rows)
+    found = {(r.purchase_id, r.customer_id): r.z for r in purchases.purchase_amount_outliers(spark, folder).collect()}
+    assert set(found) == {(901, 1), (1007, 9)}  # 900 was corrected to an ordinary amount
+    one = np.array([5.0] * 23 + [1005.0])
+    assert found[1007, 9] == pytest.approx((1005 - one.mean()) / one.std(ddof=1))
+
+
+def test_only_the_largest_groups_are_sent_to_every_task(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id", "CASE WHEN id < 600 THEN 0 ELSE id % 7 END AS k")
+    rows.groupBy("k").agg(F.count("id").alias("n"), F.max("id").alias("top")).where("k != 3").write.parquet(f"{tmp_path}/groups")
+    groups = spark.read.parquet(f"{tmp_path}/groups")
+    tops = {r.k: r.top for r in groups.collect()}
+    found = join_group_values(rows, groups, "k", "n", largest=2).collect()
+    assert sorted(r.id for r in found) == sorted(r.id for r in rows.where("k != 3").collect())
+    assert all(r.top == tops[r.k] for r in found)
+
+
+@pytest.mark.parametrize("days, fitted", [({"2025-02-28": 6, "2025-03-03": 3}, lambda x: 3.6 - 0.9 * x), ({"2025-01-01": 5}, lambda x: None), ({}, None)])
+def test_days_without_sales_count_in_the_forecast(spark, tmp_path, days, fitted):
+    rows = [(i, 1, d, float(a), 0) for i, (d, a) in enumerate(days.items())] + [(90, 1, "2025-02-30", 9.0, 0), (91, 1, "2025/01/01", 9.0, 0), (92, 1, "2024-01-01", None, 0)]
+    found = purchases.daily_revenue_forecast(spark, purchase_table(spark, tmp_path, rows), ahead=3).orderBy("day").collect()
+    if days:
+        first, last = (date.fromisoformat(f(days)) for f in (min, max))
+        span = [first + timedelta(i) for i in range((last - first).days + 4)]
+        assert [(r.day, r.revenue) for r in found] == [(d, days.get(str(d), 0) if d <= last else None) for d in span]
+        assert [r.fitted for r in found] == [fitted(i) if fitted(i) is None else pytest.approx(fitted(i)) for i in range(len(span))]
+    else:
+        assert not found

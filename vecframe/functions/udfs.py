@@ -12,6 +12,8 @@ from __future__ import annotations
 import sys
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -51,5 +53,11 @@ def datetime_label_vectorized(date: pd.Series, time: pd.Series, tz: pd.Series) -
     return _label_part(date) + " " + _label_part(time) + " " + _label_part(tz)
 
 
-# Ship the vectorized function with the task by value, so executors need only pandas.
+@F.arrow_udf(T.StringType())
+def datetime_label_arrow(date: pa.Array, time: pa.Array, tz: pa.Array) -> pa.Array:
+    """The same label from Arrow arrays alone: no copy into pandas, and no loop over rows."""
+    return pc.binary_join_element_wise(date, time, tz, " ", null_handling="replace", null_replacement="null")
+
+
+# Ship the vectorized functions with the task by value, so executors need only pandas and pyarrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

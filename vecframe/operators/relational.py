@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vecframe.storage import new_output_dir, write_table
 
 
 def latest_versions(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -39,6 +40,19 @@ def merge_latest(target: DataFrame | None, updates: DataFrame, key: str, order:
     return latest_versions(rows, key, order)
 
 
+def join_group_values(rows: DataFrame, groups: DataFrame, key: str, size: str, largest: int = 1000) -> DataFrame:
+    """Join a stored table with a row per group back to the rows, however unequal the groups.
+
+    ``size`` names the column of ``groups`` with the number of rows. The ``largest`` groups are
+    sent to every task, so their rows stay where they are. None of the others can hold more
+    than a ``largest``-th of all rows, and these are shuffled. Rows without a group are left out.
+    """
+    sent = groups.orderBy(F.desc(size), key).limit(largest)
+    shuffled = groups.join(F.broadcast(sent.select(key)), key, "left_anti")
+    there = rows.join(F.broadcast(sent), key)
+    return there.unionByName(rows.join(F.broadcast(sent.select(key)), key, "left_anti").join(shuffled, key))
+
+
 def count_by(df: DataFrame, key: Column | str, name: str = "n") -> DataFrame:
     """Rows per value of ``key``; null is its own group."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
@@ -121,3 +135,23 @@ def number_in_order(df: DataFrame, key: str, name: str = "position") -> DataFram
     return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
         "_part", "_local", "_offset"
     )
+
+
+def running_totals(df: DataFrame, key: str, order: Sequence[str], value: str, job: str) -> DataFrame:
+    """Add ``position`` (from 1) and ``total``, the sum of ``value`` so far, within each key.
+
+    ``order`` must tell the rows of a key apart. A key may hold most of the table: the rows are
+    stored in ranges of (key, order), each range is numbered and summed up by itself, and the
+    counts and sums of a key's earlier ranges, one row per range, are added.
+    """
+    run = new_output_dir(df.sparkSession, job, "ranges")
+    stored = write_table(df.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()), run)
+    so_far = Window.partitionBy("_range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = stored.withColumns({"position": F.count(F.lit(1)).over(so_far), "total": F.sum(value).over(so_far)})
+    ranges = stored.groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.select(
+        key, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum")
+    )
+    added = {"position": F.col("position") + F.col("_n"), "total": F.col("total") + F.col("_sum")}
+    return within.join(before, [key, "_range"]).withColumns(added).drop("_range", "_n", "_sum")

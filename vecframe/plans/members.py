@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vecframe.functions.scalar import code_point_length, empty_to_null, trim_unicode
 from vecframe.operators import regression as R
-from vecframe.plans.purchases import effective_purchases
+from vecframe.plans.purchases import EFFECTIVE_PURCHASES_CTE, effective_purchases, valid_date
 from vecframe.storage import new_output_dir, read_table, write_table
 
 ACTION_KEY = ["uid", "action", "at"]
@@ -127,6 +127,33 @@ def customer_spend_vs_age_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def member_profile_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One profile per member from member data, purchases and actions, written as a table.
+
+    Purchases and actions are first reduced to a row per customer, actions by way of a row
+    per action code, so that no busy member's rows meet in one task.
+    """
+    members = read_table(spark, base_dir, "members").select("uid", "age", "subscribed")
+    purchases = effective_purchases(read_table(spark, base_dir, "purchases")).groupBy(F.col("customer_id").alias("uid")).agg(
+        F.count(F.lit(1)).alias("n_purchases"),
+        F.sum("amount").alias("spend"),
+        F.max(F.when(valid_date("date"), F.col("date")).cast("date")).alias("last_purchase"),
+    )
+    codes = read_table(spark, base_dir, "member_actions").select(*ACTION_KEY).distinct().groupBy("uid", "action").agg(
+        F.count(F.lit(1)).alias("n"), F.max("at").alias("at")
+    )
+    often = F.when(F.col("action").isNotNull(), F.struct("n", (-F.col("action").cast("long")).alias("code")))
+    actions = codes.groupBy("uid").agg(
+        F.sum("n").alias("n_actions"), F.max("at").alias("last_action_at"), (-F.max(often)["code"]).cast("int").alias("top_action")
+    )
+    profiles = members.join(purchases, "uid", "left").join(actions, "uid", "left").select(
+        "uid", "age", "subscribed",
+        F.coalesce("n_purchases", F.lit(0).cast("long")).alias("n_purchases"), "spend", "last_purchase",
+        F.coalesce("n_actions", F.lit(0).cast("long")).alias("n_actions"), "last_action_at", "top_action",
+    )
+    return write_table(profiles, new_output_dir(spark, "member_profiles"))
+
+
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
 _WS = r"[\p{Z}\t\n\x0B\f\r\x{85}]"
 MEMBERS_CLEAN_SQL = f"""
@@ -201,3 +228,21 @@ SELECT subscribed, n::BIGINT AS n,
        CASE WHEN vx > 0 AND vy > 0 THEN cxy / sqrt(vx * vy) END AS r
 FROM f
 """
+
+MEMBER_PROFILES_SQL = f"""
+WITH {EFFECTIVE_PURCHASES_CTE}, bought AS (
+    SELECT customer_id AS uid, count(*) AS n_purchases, sum(amount) AS spend,
+           max(CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                     AND strftime(try_strptime(date, '%Y-%m-%d'), '%Y-%m-%d') = date
+                    THEN try_strptime(date, '%Y-%m-%d')::DATE END) AS last_purchase
+    FROM effective GROUP BY customer_id
+), done AS (SELECT DISTINCT uid, action, "at" FROM member_actions),
+acted AS (SELECT uid, count(*) AS n_actions, max("at") AS last_action_at FROM done GROUP BY uid),
+top AS (
+    SELECT uid, action AS top_action FROM done WHERE action IS NOT NULL GROUP BY uid, action
+    QUALIFY row_number() OVER (PARTITION BY uid ORDER BY count(*) DESC, action) = 1
+)
+SELECT uid, age, subscribed, coalesce(n_purchases, 0)::BIGINT AS n_purchases, spend, last_purchase,
+       coalesce(n_actions, 0)::BIGINT AS n_actions, last_action_at, top_action
+FROM members LEFT JOIN bought USING (uid) LEFT JOIN acted USING (uid) LEFT JOIN top USING (uid)
+"""

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from vecframe.functions import udfs
 from vecframe.functions.scalar import datetime_label
+from vecframe.operators import regression as R
 from vecframe.operators import relational as rel
-from vecframe.storage import new_output_dir, read_table, write_table
+from vecframe.storage import materialize, new_output_dir, read_table, write_table
 
 PURCHASE_COLUMNS = ["purchase_id", "customer_id", "date", "time", "tz", "amount", "ingested_at"]
 # Version order of a purchase: later arrival first, then the tie-breaking columns.
@@ -208,6 +209,64 @@ def purchase_labels_dataframe(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.select("purchase_id", "customer_id", datetime_label("date", "time", "tz").alias("dt_label"), "amount")
 
 
+def customer_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer's purchases and refunds in the order booked, with a running balance.
+
+    Lines are ordered by ``ingested_at``, then purchase_id. The label comes from a Python
+    function used as a column. The statements are written as a table.
+    """
+    used = effective_purchases(read_table(spark, base_dir, "purchases")).where("customer_id IS NOT NULL AND amount IS NOT NULL")
+    lines = rel.running_totals(used, "customer_id", ["ingested_at", "purchase_id"], "amount", "customer_statements")
+    statements = lines.select(
+        "customer_id",
+        F.col("position").alias("line_no"),
+        "purchase_id",
+        udfs.datetime_label_arrow("date", "time", "tz").alias("dt_label"),
+        "amount",
+        F.round("total", 2).alias("balance"),
+    )
+    return write_table(statements, new_output_dir(spark, "customer_statements", "lines"))
+
+
+def purchase_amount_outliers(spark: SparkSession, base_dir: str, most: float = 3.0) -> DataFrame:
+    """Effective purchases more than ``most`` standard deviations from their customer's mean.
+
+    One customer can hold a large share of all purchases. Their mean comes from partial sums
+    and is sent to that customer's rows rather than the rows to it. Customers with a single
+    purchase, or with equal amounts, have no outliers.
+    """
+    run = new_output_dir(spark, "purchase_outliers")
+    used = effective_purchases(read_table(spark, base_dir, "purchases")).where("customer_id IS NOT NULL AND amount IS NOT NULL")
+    used = write_table(used.select("purchase_id", "customer_id", "amount"), f"{run}/purchases")
+    customers = used.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("amount").alias("customer_mean"), F.stddev_samp("amount").alias("sd")
+    )
+    customers = write_table(customers.where("sd > 0"), f"{run}/customers")
+    z = F.try_divide(F.col("amount") - F.col("customer_mean"), F.col("sd"))
+    scored = rel.join_group_values(used, customers, "customer_id", "n").withColumn("z", z)
+    return scored.where(F.abs("z") > most).select("purchase_id", "customer_id", "amount", "customer_mean", "z")
+
+
+def daily_revenue_forecast(spark: SparkSession, base_dir: str, ahead: int = 28) -> DataFrame:
+    """Revenue of every day and its straight-line trend, continued for ``ahead`` days.
+
+    Days without purchases count as 0. The trend is the exact least-squares line over all days
+    from the first to the last purchase; with a single day there is none.
+    """
+    eff = effective_purchases(read_table(spark, base_dir, "purchases")).where(F.col("amount").isNotNull() & valid_date("date"))
+    sold = eff.groupBy(F.col("date").cast("date").alias("day")).agg(F.sum("amount").alias("revenue"))
+    sold = materialize(sold, "daily_revenue")  # a row per day, read for the span and for the sums
+    span = sold.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
+    days = span.select("*", F.explode(F.sequence("first", F.date_add("last", ahead))).alias("day"))
+    days = days.join(sold, "day", "left").select(
+        "day",
+        F.datediff("day", "first").cast("double").alias("x"),
+        F.when(F.col("day") <= F.col("last"), F.coalesce("revenue", F.lit(0.0))).alias("revenue"),
+    )
+    trend = R.ols(days, "revenue", ["x"])
+    return R.predict(days.withColumn("f", F.array("x")), trend, "f", [], "fitted").select("day", "revenue", "fitted")
+
+
 # Offsets from UTC of the zone codes, in hours, as fixed standard-time offsets.
 ZONE_OFFSET_HOURS = {"UTC": 0.0, "PST": -8.0, "EST": -5.0, "CET": 1.0, "JST": 9.0, "IST": 5.5}
 
@@ -330,3 +389,39 @@ SELECT purchase_id, customer_id, date, time, tz, local_time,
        local_time - to_minutes(offset_minutes) AS event_time_utc
 FROM local
 """
+
+AMOUNT_OUTLIERS_SQL = f"""
+WITH {EFFECTIVE_PURCHASES_CTE}, customers AS (
+    SELECT customer_id, avg(amount) AS customer_mean, stddev_samp(amount) AS sd
+    FROM effective WHERE customer_id IS NOT NULL AND amount IS NOT NULL GROUP BY customer_id
+)
+SELECT purchase_id, customer_id, amount, customer_mean, (amount - customer_mean) / sd AS z
+FROM effective JOIN customers USING (customer_id)
+WHERE sd > 0 AND abs(amount - customer_mean) / sd > 3
+"""
+
+DAILY_REVENUE_SQL = f"""
+WITH {EFFECTIVE_PURCHASES_CTE}, sold AS (
+    SELECT try_strptime(date, '%Y-%m-%d')::DATE AS day, sum(amount) AS revenue
+    FROM effective
+    WHERE amount IS NOT NULL AND regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+      AND strftime(try_strptime(date, '%Y-%m-%d'), '%Y-%m-%d') = date
+    GROUP BY day
+), span AS (SELECT min(day) AS first, max(day) AS last FROM sold),
+days AS (
+    SELECT unnest(generate_series(first, last + INTERVAL 28 DAY, INTERVAL 1 DAY))::DATE AS day, first, last FROM span
+), filled AS (
+    SELECT day, day - first AS x, CASE WHEN day <= last THEN coalesce(revenue, 0) END AS revenue
+    FROM days LEFT JOIN sold USING (day)
+), fit AS (SELECT regr_slope(revenue, x) AS slope, regr_intercept(revenue, x) AS intercept FROM filled)
+SELECT day, revenue, intercept + slope * x AS fitted FROM filled, fit
+"""
+
+CUSTOMER_STATEMENTS_SQL = f"""
+WITH {EFFECTIVE_PURCHASES_CTE}
+SELECT customer_id, row_number() OVER booked AS line_no, purchase_id,
+       coalesce(date, 'null') || ' ' || coalesce(time, 'null') || ' ' || coalesce(tz, 'null') AS dt_label,
+       amount, round(sum(amount) OVER booked, 2) AS balance
+FROM effective WHERE customer_id IS NOT NULL AND amount IS NOT NULL
+WINDOW booked AS (PARTITION BY customer_id ORDER BY ingested_at, purchase_id ROWS UNBOUNDED PRECEDING)
+"""

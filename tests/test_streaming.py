@@ -3,6 +3,7 @@ after each wave and restarted from its checkpoint, and the final tables equal th
 results with nothing lost or counted twice."""
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +13,7 @@ from vecframe.plans.purchases import PURCHASE_COLUMNS, VERSION_ORDER
 from vecframe.sources import lines as L
 from vecframe.streaming import lines as SL
 from vecframe.streaming import purchases as SP
+from vecframe.streaming.sinks import current_version
 
 PURCHASE_SCHEMA = T.StructType(
     [
@@ -142,3 +144,26 @@ def test_windowed_spend_closes_windows_by_watermark(spark):
     assert got[("2025-01-01", 7)] == (1, 5.0)  # the late 100.0 record was dropped
     assert got[("2025-01-02", 7)] == (1, 3.0)
     assert got[("2025-01-10", 7)] == (1, 1.0)
+
+
+def test_windowed_spend_counts_a_corrected_purchase_once(spark):
+    landing, target, ckpt = folders()
+    first = [(1, 7, "2025-01-01", "10:00", "UTC", 5.0, "2025-01-01 10:01:00"), (2, 7, "2025-01-01", "11:00", "UTC", 1.0, "2025-01-01 11:00:00")]
+    corrected = [(1, 7, "2025-01-01", "10:00", "UTC", 8.0, "2025-01-01 18:00:00"), (9, 8, "2025-01-02", "10:00", "UTC", None, "2025-01-02 10:00:00")]
+    old = [(1, 7, "2025-01-01", "10:00", "UTC", 5.0, "2025-01-01 10:01:00"), (3, None, "2025-01-01", "10:00", "UTC", 5.0, "2025-01-01 10:01:00")]
+    for wave in (first, corrected, old, [(5, 8, "2025-02-01", "10:00", "UTC", 1.0, "2025-02-01 10:00:00")]):
+        purchases(spark, wave).coalesce(1).write.mode("append").parquet(landing)
+        SP.start_windowed_spend(spark, landing, PURCHASE_SCHEMA, target, ckpt, state_partitions=2).awaitTermination()
+    got = SP.read_windowed_spend(spark, target).selectExpr("customer_id", "string(date(window_start))", "n_records", "spend")
+    assert sorted(map(tuple, got.collect())) == [(7, "2025-01-01", 2, 9.0), (8, "2025-01-02", 1, None)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") != "2"
+
+
+def test_each_batch_leaves_one_row_per_purchase(spark):
+    landing, target, ckpt = folders()
+    for day in range(1, 6):
+        purchases(spark, [(i, 7, None, None, None, float(day), f"2025-01-0{day} 00:00:00") for i in (1, day)]).coalesce(1).write.mode("append").parquet(landing)
+    SP.start_purchase_upsert(spark, landing, PURCHASE_SCHEMA, target, ckpt, files_per_batch=1).awaitTermination()
+    stored = spark.read.parquet(current_version(spark, target))
+    assert sorted((r.purchase_id, r.amount) for r in stored.collect()) == [(1, 5.0), (2, 2.0), (3, 3.0), (4, 4.0), (5, 5.0)]
+    assert len(list(Path(target).glob("version=*"))) == 2

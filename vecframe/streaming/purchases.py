@@ -15,7 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 from vecframe.operators import relational as rel
 from vecframe.plans.purchases import PURCHASE_COLUMNS, VERSION_ORDER, local_timestamp, normalized_tz
 from vecframe.plans.purchases import ZONE_OFFSET_HOURS
-from vecframe.streaming.sinks import batch_writer, read_batches
+from vecframe.sources.lines import parsed_once
+from vecframe.streaming.sinks import batch_writer, current_version, read_batches, version_writer
+
+SPEND_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("n_records", T.LongType()),
+        T.StructField("spend", T.DoubleType()),
+    ]
+)
 
 
 def purchase_source(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
@@ -34,28 +45,25 @@ def start_purchase_upsert(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the upsert stream: each micro-batch is reduced to its latest versions and
-    written as one batch folder of the target table.
+    """Start the upsert stream: each micro-batch is merged into the target table, which
+    always holds one row per purchase_id. The merge orders versions by ``ingested_at`` and
+    the tie-breaking columns, so one that arrives after a newer one never wins.
 
     With ``available_now`` the query processes what has landed and stops; otherwise it
     keeps running and picks up new files as they arrive.
     """
     stream = purchase_source(spark, source_dir, schema, files_per_batch).select(*PURCHASE_COLUMNS)
-    writer = batch_writer(target_dir, lambda b: rel.latest_versions(b, "purchase_id", VERSION_ORDER))
+    writer = version_writer(target_dir, lambda table, batch: rel.merge_latest(table, batch, "purchase_id", VERSION_ORDER))
     w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
 def read_latest_purchases(spark: SparkSession, target_dir: str, schema: T.StructType) -> DataFrame:
-    """The upserted table: one row per purchase_id, the latest version over all batches.
-
-    A version that arrived after a newer one never wins, because the merge orders by
-    ``ingested_at`` and the tie-breaking columns, not by arrival.
-    """
-    cols = T.StructType([schema[c] for c in PURCHASE_COLUMNS])
-    batches = read_batches(spark, target_dir, cols).drop("batch_id")
-    return rel.latest_versions(batches, "purchase_id", VERSION_ORDER)
+    """The upserted table as the last batch left it: one row per purchase_id."""
+    rows = T.StructType([schema[c] for c in PURCHASE_COLUMNS])
+    folder = current_version(spark, target_dir)
+    return spark.createDataFrame([], rows) if folder is None else spark.read.schema(rows).parquet(folder)
 
 
 def event_time_utc() -> F.Column:
@@ -79,37 +87,51 @@ def start_windowed_spend(
     lateness: str = "2 days",
     files_per_batch: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the windowed spend stream.
 
     Spend per customer in tumbling event-time windows of the purchase instant (UTC). The
     watermark trails the largest event time seen by ``lateness``; a window is written
     once the watermark passes its end, and records older than the watermark are dropped.
-    Exact repeats of a record (same purchase_id and ingested_at) are counted once.
-    Output rows are appended to the target through Spark's exactly-once file sink.
+
+    The state holds the latest version of each purchase in an open window, so a correction
+    takes the place of the old amount and a repeat changes nothing. All purchases of a window
+    leave the state in one batch, which sums them up per customer. A correction that moves a
+    purchase to another window leaves the old one as it was.
+
+    Each batch with closed windows appends its rows to the target, once. ``state_partitions``
+    sets how many parts the state has, each saved with every batch, also one without rows; it
+    is fixed when a checkpoint begins and defaults to the session's shuffle partitions.
     """
-    stream = purchase_source(spark, source_dir, schema, files_per_batch)
-    events = (
-        stream.select("purchase_id", "customer_id", "amount", "ingested_at", event_time_utc().alias("event_time"))
-        .where(F.col("event_time").isNotNull() & F.col("customer_id").isNotNull())
+    if state_partitions:
+        spark = spark.newSession()  # the caller's settings stay as they are
+        spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    version = F.struct("ingested_at", "amount", "customer_id")
+    source = purchase_source(spark, source_dir, schema, files_per_batch)
+    rows = source.select("purchase_id", version.alias("version"), event_time_utc().alias("event_time"))
+    purchases = (
+        parsed_once(rows)  # the filter on event_time would work it out many times over
+        .where(F.col("event_time").isNotNull())
         .withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["purchase_id", "ingested_at"])
-    )
-    spend = events.groupBy(F.window("event_time", window).alias("w"), "customer_id").agg(
-        F.count(F.lit(1)).alias("n_records"), F.sum("amount").alias("spend")
-    )
-    out = spend.select(
-        "customer_id",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "n_records",
-        "spend",
-    )
-    w = (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", target_dir)
-        .option("checkpointLocation", checkpoint_dir)
+        .groupBy(F.window("event_time", window).alias("w"), "purchase_id")
+        .agg(F.max("version").alias("version"))
     )
+
+    def spend(closed: DataFrame) -> DataFrame:
+        sums = closed.where("version.customer_id IS NOT NULL").groupBy("version.customer_id", "w").agg(
+            F.count(F.lit(1)).alias("n_records"), F.sum("version.amount").alias("spend")
+        )
+        return sums.select(
+            "customer_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_records", "spend"
+        )
+
+    w = purchases.writeStream.outputMode("append").foreachBatch(batch_writer(target_dir, spend))
+    w = w.option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
+
+
+def read_windowed_spend(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The closed windows: ``customer_id, window_start, window_end, n_records, spend``."""
+    return read_batches(spark, target_dir, SPEND_SCHEMA).drop("batch_id")

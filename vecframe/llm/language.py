@@ -70,13 +70,14 @@ class ByteGru:
         np.exp(scores, out=scores)
         return scores / scores.sum(axis=-1, keepdims=True)
 
-    def gradients(self, segments: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean cross-entropy over all bytes, back through time."""
+    def gradients(self, segments: np.ndarray, classes: np.ndarray, used: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradients of the mean cross-entropy over the ``used`` first bytes of each segment,
+        back through time."""
         kept: list = []
         states = self.read(segments, kept)
         wrong = self.label(states)
         wrong[:, np.arange(len(classes)), classes] -= 1
-        wrong /= wrong.shape[0] * wrong.shape[1]
+        wrong *= (np.arange(len(wrong))[:, None] < used)[..., None] / np.float32(used.sum())
         u, w = self.units, self.weights
         both = np.stack([wrong, wrong[::-1]], axis=1)  # in each direction's own order
         grads = {"out": np.einsum("tdnu,tdnc->duc", states[1:], both), "bias": wrong.sum(axis=(0, 1))}
@@ -102,7 +103,9 @@ class ByteGru:
         ])
         return grads
 
-    def fit(self, segments: np.ndarray, classes: np.ndarray, steps: int, batch: int = 256, rate: float = 0.02) -> None:
+    def fit(
+        self, segments: np.ndarray, classes: np.ndarray, used: np.ndarray, steps: int, batch: int = 256, rate: float = 0.02
+    ) -> None:
         """Adam on random batches, with as many segments of each class."""
         rng = np.random.default_rng(1)
         members = [np.flatnonzero(classes == c) for c in range(len(self.weights["bias"]))]
@@ -111,7 +114,7 @@ class ByteGru:
         for step in range(1, steps + 1):
             some = np.concatenate([rng.choice(x, batch // len(members) + 1) for x in members])
             now = rate * min(1, 2 * (1 - step / (steps + 1)))
-            for k, g in self.gradients(segments[some], classes[some]).items():
+            for k, g in self.gradients(segments[some], classes[some], used[some]).items():
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
                 size = np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8
@@ -143,17 +146,18 @@ def train(labelled: DataFrame, sample: int = 2000, steps: int = 400) -> tuple[By
     chosen = chosen.orderBy("hash", "lang").limit(sample).select("text", "lang").coalesce(1)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments, names = [], []
+        segments, names, sizes = [], [], []
         for batch in batches:
             langs = np.array(batch["lang"].to_pylist(), object)
             for row, data, offsets in text_slices(batch["text"]):
                 some, text, used = segments_of(data, offsets)
-                segments.append(some[used == SEGMENT])
-                names.append(langs[row + text[used == SEGMENT]])
+                segments.append(some)
+                names.append(langs[row + text])
+                sizes.append(used)
         if sum(map(len, segments)):
             known, classes = np.unique(np.concatenate(names).astype(str), return_inverse=True)
             model = ByteGru(len(known))
-            model.fit(np.concatenate(segments), classes, steps)
+            model.fit(np.concatenate(segments), classes, np.concatenate(sizes), steps)
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((model, known.tolist()))])], ["model"])
 
     made = chosen.mapInArrow(learn, "model binary").collect()
@@ -163,11 +167,11 @@ def train(labelled: DataFrame, sample: int = 2000, steps: int = 400) -> tuple[By
 def predicted(documents: DataFrame, trained: tuple[ByteGru, list[str]] | None) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the mean probability of that language.
 
-    Every byte of every text counts. Texts that are null or have no letter are ``und`` with
+    They take the place of columns with these names. Every byte of every text counts. Texts that are null or have no letter are ``und`` with
     score 0, as are all texts without a trained network.
     """
     if trained is None:
-        return documents.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return documents.drop("lang_pred", "score").withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     model, names = trained
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +196,7 @@ def predicted(documents: DataFrame, trained: tuple[ByteGru, list[str]] | None) -
     out = rows.mapInArrow(label, f"given {given}, lang_pred string, score double")
     readable = F.coalesce(F.col("given.text").rlike(r"\p{L}"), F.lit(False))
     return out.select(
-        "given.*",
+        *[F.col("given")[c].alias(c) for c in documents.columns if c not in ("lang_pred", "score")],
         F.when(readable, F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(readable, F.col("score")).otherwise(0.0).alias("score"),
     )

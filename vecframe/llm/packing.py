@@ -51,13 +51,34 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Token ids of whole texts.
+
+    The faster library gives up on a run of about a million spaces or line breaks; the slower
+    one encodes such a text.
+    """
+
+    def __init__(self, path: str):
+        self.path, self.fast, self.slow = path, load_encoding(path), None
+
+    def __call__(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            if self.slow is None:
+                from tokenizers import Tokenizer
+
+                self.slow = Tokenizer.from_file(self.path)
+            return self.slow.encode(text, add_special_tokens=False).ids
+
+
 def cut_documents(batches: Iterator[pa.RecordBatch], path: str, size: int) -> Iterator[pa.RecordBatch]:
     """A row for each piece, numbered among this task's pieces of equal length."""
-    encoding, seen, task = load_encoding(path), defaultdict(int), TaskContext.get().partitionId()
+    encode, seen, task = Encoder(path), defaultdict(int), TaskContext.get().partitionId()
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), END_ID], "<u4")
+            ids = np.array([*encode(text.as_py() or ""), END_ID], "<u4")
             stop = (len(ids) - 1) % size + 1
             start = piece = 0
             while start < len(ids):

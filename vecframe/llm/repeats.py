@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecframe.llm.text_arrays import BYTE_VALUES, RollingHash, mixed, text_slices
-from vecframe.storage import new_output_dir, read_table, write_table
+from vecframe.storage import new_output_dir, read_table, remove_table, write_table
 
 ANCHOR = 64
 SHARD_BYTES = 1 << 20
@@ -220,14 +220,16 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     folder = new_output_dir(spark, "repeats")
     parts = docs.mapInArrow(cut, "row bigint, first bigint, last bigint, anchor bigint, content bigint")
     parts = write_table(parts, f"{folder}/all")
-    again = parts.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored, since Spark splits a frequent anchor's rows only in a join of plain tables.
+    again = write_table(parts.groupBy("anchor").count().where("count > 1").select("anchor"), f"{folder}/again")
     parts = write_table(parts.join(again, "anchor"), f"{folder}/shared")
+    remove_table(spark, f"{folder}/all")
     place = F.min(F.struct("row", "first", "last")).alias("place")
     kinds = write_table(parts.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), place), f"{folder}/kinds")
     copied = kinds.where("copies > 1").select("anchor", "content")
     whole = parts.join(copied, ["anchor", "content"]).select("row", "first", "last")
 
-    several = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
+    several = write_table(kinds.groupBy("anchor").count().where("count > 1").select("anchor"), f"{folder}/several")
     unclear = kinds.join(several, "anchor").select("anchor", "place.*")
     size = unclear.agg(F.sum(F.col("last") - F.col("first") + length)).first()[0] or 0
     spots = unclear.groupBy("row").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("spots"))
@@ -250,7 +252,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
 def without_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     """Take every passage of ``length`` bytes or more that occurs again out of all documents.
 
-    Adds ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed
+    Adds, in place of any columns with these names, ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed
     runs) to the input's columns. All copies of a passage go, wherever they are; passages are
     judged on the texts as given and never cross documents. A null text counts as empty.
     """
@@ -281,7 +283,8 @@ def without_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     joined = docs.join(runs, "row", "left").select("given", "text", "runs")
     given = joined.schema["given"].dataType.simpleString()
     out = joined.mapInArrow(cleaned, f"given {given}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
-    return out.select("given.*", "kept", "n_bytes", "n_removed", "n_spans")
+    made = ["kept", "n_bytes", "n_removed", "n_spans"]
+    return out.select(*[F.col("given")[c].alias(c) for c in documents.columns if c not in made], *made)
 
 
 def repeat_report(spark: SparkSession, tables: str) -> DataFrame:

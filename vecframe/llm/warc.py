@@ -37,6 +37,7 @@ TITLE = re.compile(r"<title\b[^<>]*>(.*?)(?:</title|\Z)", re.S | re.I)
 LINK = re.compile(r"<a\b[^<>]*?\bhref\s*=\s*(?:\"([^\"<>]*)\"|'([^'<>]*)'|([^\s\"'<>]+))", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 CHUNK = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+MOST_UNPACKED = 1 << 28
 SCHEMA = "record_type string, record_id string, refers_to string, target_uri string, headers map<string,string>, block string"
 TYPES = {x: pa.string() for x in ("record_type", "record_id", "refers_to", "target_uri")} | {
     "headers": pa.map_(pa.string(), pa.string()), "block": pa.string()
@@ -65,14 +66,20 @@ def unchunked(body: bytes) -> bytes:
     return b"".join(parts) if parts or size else body
 
 
-def inflated(body: bytes) -> bytes:
-    """The content of a gzip or deflate body, as far as it goes; any other body as it is."""
+def inflated(body: bytes, most: int = MOST_UNPACKED) -> bytes:
+    """The content of a gzip or deflate body, as far as it goes; any other body as it is.
+
+    So is one of more than ``most`` bytes: a few kilobytes can be packed to fill any memory.
+    """
     for form in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):  # with a gzip or zlib header, without one
         made, rest = [], body
         try:
             while rest:
                 stream = zlib.decompressobj(form)
-                made.append(stream.decompress(rest))
+                made.append(stream.decompress(rest, most + 1))
+                most -= len(made[-1])
+                if most < 0:
+                    return body
                 rest = stream.unused_data
         except zlib.error:
             pass
@@ -118,7 +125,7 @@ def derived(record: bytes) -> list[tuple]:
     plain = content(body, http)
     try:
         page = plain.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, UnicodeError):  # no such encoding, or one that is not for pages
         page = plain.decode("utf-8", "replace")
     title = TITLE.search(page)
     links = dict.fromkeys(unescape(a or b or c) for a, b, c in LINK.findall(HIDDEN.sub(" ", page)))

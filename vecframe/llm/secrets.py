@@ -1,17 +1,19 @@
 """Find credentials in texts, with a random forest that removes false alarms.
 
 Candidates are whatever follows a word such as ``password`` and ``=`` or ``:``, up to white
-space or the closing quote; keys with a known prefix; and any other run of 12 or more letters
-and digits, if a digit is among the first 100. A forest judges them by their length, their
-changes between kinds of characters, how much of them ordinary words cover, the path of the
-document and the words beside them. The forest is trained on labelled findings and then written
+space or the closing quote; passwords in addresses; keys with a known prefix; words of 8 or
+more characters that mix letters, digits and other signs; and any other run of 12 or more
+letters and digits, if a digit is among the first 100. A forest judges them by their length,
+their changes between kinds of characters, how much of them ordinary words cover, the path of
+the document and the words beside them. It is trained on reviewed findings and then written
 out as a Spark expression, so that scanning stays in the scan of the documents: no shuffle,
-no Python.
+no Python. Ordinary words are those most frequent in the corpus and around the findings.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vecframe.storage import read_table
 
-LABEL = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|credentials?|auth)"
+LABEL = r"(?i:pass(?:word|wd|wort|phrase)?|mot de passe|contraseña|pwd|secret|token|api.?key|access.?key|private.?key|credentials?|auth|bearer)"
 GIVEN = r"[\"']?\s{0,3}[=:]\s{0,3}"
 PREFIXED = r"(?:A[KS]IA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36}|glpat-[\w-]{20}|xox[abprs]-[\w-]{10,}|[rs]k_live_\w{16,}|AIza[\w-]{35})(?![\w-])"
 BEHIND_LABEL = "|".join([
@@ -30,11 +32,14 @@ BEHIND_LABEL = "|".join([
 ])
 # A name that ends in a label is left to stand before its value.
 RUN = rf"(?=[A-Za-z/+_-]{{0,99}}[0-9])[A-Za-z0-9/+_-]{{12,}}+(?:(?<!{LABEL})|(?!{GIVEN}))"
-CANDIDATE = rf"(?<![A-Za-z0-9/+_-])(?=\S)(?:(?<=[=:]\s{{0,3}}[\"']?)(?:{BEHIND_LABEL})|{PREFIXED}|{RUN})"
+IN_ADDRESS = r"(?<=://[^\s/:@]{1,99}:)[^\s@]++(?=@)"
+# Letters and digits with a sign among them or at the end, as in passwords written in prose.
+MIXED = r"(?<=\s)(?=[^\s0-9]{0,99}[0-9])(?=[^\s\p{L}]{0,99}\p{L})(?=[\p{L}0-9]{0,99}[^\p{L}0-9\s.,;:)}\]/@'\"])[^\s\"'/:=()@]{8,}(?=\s|[.,;]\s|\z)(?<![.,;])"
+CANDIDATE = rf"(?<![A-Za-z0-9/+_-])(?=\S)(?:(?<=[=:]\s{{0,3}}[\"']?)(?:{BEHIND_LABEL}|{IN_ADDRESS})|{PREFIXED}|{RUN}|{MIXED})"
 BESIDE = 40
 MASK = "[secret]"
 
-# Words that make a long identifier readable, and so no credential.
+# Words that make a long identifier readable, or stand where a value would; the corpus adds its own.
 ORDINARY = (
     "account address article asset backup build cache chapter class client code common config content data date "
     "default demo document draft dummy error event example feature field figure file final frame group header "
@@ -45,10 +50,11 @@ ORDINARY = (
     "type update user value version video view volume week window "
     "changed empty enter false forgot here invalid missing must never none null optional required reset should string true unknown your"
 ).split()
-CREDENTIAL = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer)\W{0,6}$"
-IDENTIFIER = r"(?i)(commit|sha(1|256)?|md5|hash|digest|checksum|uuid|isbn|order|invoice|card|id|revision|build|version)\W{0,6}$"
+CREDENTIAL = rf"{LABEL}\W{{0,6}}$"
+IDENTIFIER = r"(?i)(commit|sha(1|256)?|md5|hash|digest|checksum|etag|uuid|isbn|order|invoice|card|id|revision|build|version)\W{0,6}$"
 REFERENCE = r"(?i)^([$%]?[{(<\[]|%s|[$][a-z_]+$|https?:|[a-z_]+([.][a-z_]+)*[(\[]|[a-z_]+([.][a-z_]+)+$|[*x.]+$)"
-HARMLESS_PATH = r"(?i)(^|[/_.-])(tests?|docs?|examples?|fixtures?|samples?|mocks?)([/_.-]|$)"
+TEST_PATH = r"(?i)(^|[/_.-])(tests?|fixtures?|mocks?)([/_.-]|$)"
+EXAMPLE_PATH = r"(?i)(^|[/_.-])(docs?|examples?|samples?)([/_.-]|$)"
 
 
 def findings(text: Column) -> Column:
@@ -64,71 +70,73 @@ def findings(text: Column) -> Column:
     )
 
 
-def features(value: Column, before: Column, after: Column, path: Column) -> Column:
+def ordinary_words(texts: DataFrame, most: int = 500) -> list[str]:
+    """The ``most`` frequent words of 3 letters or more in the column ``text``, in lower case."""
+    words = texts.select(F.explode(F.regexp_extract_all(F.col("text"), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
+    counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).groupBy(F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
+    return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(most).collect()]
+
+
+def features(value: Column, before: Column, after: Column, path: Column, words: list[str]) -> Column:
     """What the forest knows of a finding, as an array of numbers."""
     n = F.length(value)
-    kinds = ["[a-z]+", "[A-Z]+", "[0-9]+", "[^A-Za-z0-9]+"]
+    kinds = [r"\p{Ll}+", r"\p{Lu}+", "[0-9]+", r"[^\p{L}0-9]+"]
     runs = [F.regexp_count(value, F.lit(kind)) for kind in kinds]
     share = lambda pattern: F.length(F.regexp_replace(value, pattern, "")) / n
     flag = lambda where, pattern: F.coalesce(where.rlike(pattern), F.lit(False)).cast("double")
+    ordinary = "|".join(sorted({*ORDINARY, *words}, key=len, reverse=True))
     return F.array(
         n.cast("double"),
         (reduce(Column.__add__, runs) - 1) / n,
         1 - share("[0-9]"),
-        1 - share("[A-Z]"),
-        1 - share("(?i)" + "|".join(ORDINARY)),
+        1 - share(r"\p{Lu}"),
+        1 - share(r"[^\p{L}0-9]"),
+        1 - share(f"(?iu)(?:{ordinary})"),
+        flag(value, f"(?iu)^(?:{ordinary})$"),
         flag(value, "^[0-9]+$"),
         flag(value, "^[0-9a-f]+$"),
-        flag(value, "^[A-Z]{4}[0-9A-Z]+$"),
+        flag(value, "^[0-9a-f]{8}-[0-9a-f-]{27}$"),
         flag(value, f"^{PREFIXED}"),
-        flag(value, "^[A-Za-z]?[a-z]+$"),
+        flag(value, r"^\p{L}?\p{Ll}+$"),
         flag(value, REFERENCE),
-        flag(before, r"(?i)(pass(word|wd|phrase)?|pwd)\W{0,6}$"),
+        flag(before, r"(?i)(pass(word|wd|wort|phrase)?|mot de passe|contraseña|pwd)\W{0,6}$"),
         flag(before, CREDENTIAL),
         flag(before, IDENTIFIER),
         flag(before, r"[=:]\s*[\"']?$"),
-        flag(before, r"[/.&?#]$"),
+        flag(before, r"://[^\s/]*:$"),
+        flag(before, r"(?i)\b(the|an?|this|that|le|la|el|un|une|der|die|das)\s+\p{L}+\W{1,3}$"),
+        flag(before, r"[/.&?#,]$"),
         flag(after, r"^[/.&?#][A-Za-z0-9]"),
-        flag(path, HARMLESS_PATH),
+        flag(after, "^@"),
+        flag(after, r"^ \p{Ll}"),
+        flag(path, TEST_PATH),
+        flag(path, EXAMPLE_PATH),
     )
 
 
-def example_findings(spark: SparkSession, n: int = 12000) -> DataFrame:
-    """Labelled findings to train on where no reviewed ones exist: all are made up here.
+class Judge(NamedTuple):
+    """A forest, or None without anything to learn from, and the ordinary words it knows."""
 
-    Values are cut from hashes of row numbers and set between typical neighbours.
-    """
-    kinds = [  # value, before, is it a credential
-        ("left(h, 18)", "password=", 1), ("left(h, 40)", 'token = "', 1), ("left(h, 32)", "api_key: ", 1),
-        ("'AKIA' || left(u, 16)", "and then ", 1), ("'AKIA' || left(u, 16)", "key ", 1), ("left(b, 40)", "secret_access_key = ", 1),
-        ("left(b, 24)", "Authorization: Bearer ", 1), ("left(b, 20)", "passwd: '", 1),
-        ("left(h, 40)", "commit ", 0), ("left(h, 32)", "md5: ", 0), ("left(h, 64)", "sha256=", 0), ("left(h, 40)", "of the ", 0),
-        ("left(d, 16)", "and the ", 0), ("left(d, 12)", "order ", 0), ("left(d, 16)", "card ", 0), ("left(h, 24)", "example.com/", 0),
-        ("'release_notes_' || left(d, 4)", "see ", 0), ("'user-profile-image-' || left(d, 3)", "the ", 0),
-        ("'AKIA' || left(l, 16)", "and then ", 1), ("'ghp_' || left(h, 36)", "with ", 1), ("'AKIA' || left(l, 16)", "key: ", 1),
-        ("left(m, 4) || '!' || right(m, 4)", "password=", 1), ("left(b, 3) || '@' || right(b, 3)", "pwd: '", 1),
-        ("left(m, 9) || '#'", 'secret = "', 1), ("left(m, 10)", "password: ", 1), ("left(b, 8)", "token=", 1),
-        ("left(lower(l), n)", "password=", 1), ("left(lower(l), n)", "password: ", 1),
-        ("w", "password: ", 0), ("w", "password=", 0), ("w", "token: ", 0), ("left(lower(l), n)", "the secret: ", 0), ("left(lower(l), n)", "token: ", 0),
-        ("'${' || left(l, n)", "password=", 0), ("'${' || left(l, 4) || '_' || left(u, n)", "password=", 0), ("'get_' || left(lower(l), n) || '('", "token = ", 0), ("w || '.' || left(lower(l), n)", "token=", 0), ("'$' || left(lower(l), n)", 'secret = "', 0), ("w || '_' || w || '('", "password = ", 0), ("left(lower(l), n) || '['", "token = ", 0), ("'self.' || w", "password=", 0), ("'<' || left(lower(l), n) || '>'", "secret: ", 0),
-        ("'https://' || left(lower(l), n) || '.com/' || left(h, n)", "token: ", 0), ("'test_value_' || left(d, 6)", "password=", 0), ("'example-token-' || left(d, 4)", "token = ", 0),
-    ]
-    rows = spark.range(n).selectExpr("id", "sha2(string(id), 256) AS h").selectExpr(
-        "id", "h", "translate(upper(h), '01', 'XQ') AS u", "regexp_replace(base64(unhex(h)), '[=]', '') AS b",
-        "rpad(translate(h, 'abcdef', ''), 16, '4') AS d", "translate(upper(h), '0123456789', 'GHKMPRTVYZ') AS l",
-        "translate(regexp_replace(base64(unhex(h)), '[=]', ''), '0123456789+/', 'ghkmprtvyzQW') AS m",
-        f"element_at(split('{' '.join(ORDINARY)}', ' '), int(pmod(hash(id), {len(ORDINARY)})) + 1) AS w", "int(4 + pmod(hash(h), 9)) AS n",
-    )
-    pick = lambda i: F.element_at(F.array(*[F.expr(k[i]) if i == 0 else F.lit(k[i]) for k in kinds]), (F.col("id") % len(kinds) + 1).cast("int"))
-    path = F.when(F.hash("id") % 10 == 0, "src/tests/data").otherwise("src/main")
-    return rows.select(pick(0).alias("value"), pick(1).alias("before"), F.lit(" and").alias("after"), path.alias("path"), pick(2).alias("label"))
+    forest: RandomForestClassificationModel | None
+    words: list[str]
 
 
-def train(labelled: DataFrame, trees: int = 15, depth: int = 5) -> RandomForestClassificationModel:
-    """A forest from findings with ``value``, ``before``, ``after``, ``path`` and ``label`` (0 or 1)."""
-    known = features(*map(F.col, ("value", "before", "after", "path")))
-    rows = labelled.select(array_to_vector(known).alias("features"), F.col("label").cast("double").alias("label"))
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=11).fit(rows)
+def train(findings: DataFrame, words: list[str], trees: int = 15, depth: int = 7) -> Judge:
+    """A forest from ``findings`` with ``value``, ``before``, ``after``, ``path`` and
+    ``is_credential``; those without a ruling are left out."""
+    ruled = findings.where("is_credential IS NOT NULL AND value != ''")
+    known = features(*map(F.col, ("value", "before", "after", "path")), words)
+    rows = ruled.select(array_to_vector(known).alias("features"), F.col("is_credential").cast("double").alias("label"))
+    if rows.select("label").distinct().count() < 2:
+        return Judge(None, words)
+    return Judge(RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=11).fit(rows), words)
+
+
+def trained_on(spark: SparkSession, tables: str, documents: DataFrame) -> Judge:
+    """A judge from the reviewed table ``secret_findings`` and the words of the documents."""
+    findings = read_table(spark, tables, "secret_findings")
+    beside = findings.select(F.concat_ws(" ", "before", "value", "after").alias("text"))
+    return train(findings, sorted({*ordinary_words(documents), *ordinary_words(beside, 60)}))
 
 
 def forest_expression(forest: RandomForestClassificationModel, known: Column) -> Column:
@@ -146,28 +154,36 @@ def forest_expression(forest: RandomForestClassificationModel, known: Column) ->
     return reduce(Column.__add__, trees) / len(trees)
 
 
-def scanned(documents: DataFrame, forest: RandomForestClassificationModel, path: str = "source") -> DataFrame:
+def probability(judge: Judge, known: Column, value: Column) -> Column:
+    """Of a candidate being a credential. Without a forest only keys with a known prefix are."""
+    if judge.forest is None:
+        return value.rlike(f"^{PREFIXED}").cast("double")
+    return forest_expression(judge.forest, known)
+
+
+def scanned(documents: DataFrame, judge: Judge, path: str = "source") -> DataFrame:
     """Add ``found``: an array of ``(value, before, probability)`` for every candidate in ``text``.
 
-    A null text has none. ``path`` names the column that tells where a document is from.
+    It takes the place of a column with this name. A null text has none. ``path`` names the
+    column that tells where a document is from.
     """
     known = F.transform(
         findings(F.col("text")),
         lambda x: F.struct(
             x["value"].alias("value"), x["before"].alias("before"),
-            features(x["value"], x["before"], x["after"], F.col(path)).alias("features"),
+            features(x["value"], x["before"], x["after"], F.col(path), judge.words).alias("features"),
         ),
     )
     judged = F.transform(
         known,
         lambda x: F.struct(
-            x["value"].alias("value"), x["before"].alias("before"), forest_expression(forest, x["features"]).alias("probability")
+            x["value"].alias("value"), x["before"].alias("before"), probability(judge, x["features"], x["value"]).alias("probability")
         ),
     )
     return documents.withColumn("found", F.coalesce(judged, F.array().cast("array<struct<value:string,before:string,probability:double>>")))
 
 
-def masked(documents: DataFrame, forest: RandomForestClassificationModel, least: float = 0.5) -> DataFrame:
+def masked(documents: DataFrame, judge: Judge, least: float = 0.5) -> DataFrame:
     """The documents with every credential in ``text`` replaced by ``[secret]``.
 
     Long ones are replaced wherever they occur, those of less than 12 characters only behind
@@ -178,7 +194,8 @@ def masked(documents: DataFrame, forest: RandomForestClassificationModel, least:
     behind = lambda text, x: F.replace(text, F.concat(x["before"], x["value"]), F.concat(x["before"], F.lit(MASK)))
     text = F.aggregate(F.filter(secret, short), F.col("text"), behind)
     text = F.aggregate(F.filter(secret, lambda x: ~short(x)), text, lambda text, x: F.replace(text, x["value"], F.lit(MASK)))
-    return scanned(documents, forest).withColumn("text", text).drop("found")
+    rows = scanned(documents.withColumn("given", F.struct("*")), judge)
+    return rows.select(*[text.alias("text") if c == "text" else F.col("given")[c].alias(c) for c in documents.columns])
 
 
 def secret_findings(spark: SparkSession, tables: str, least: float = 0.5) -> DataFrame:
@@ -188,7 +205,7 @@ def secret_findings(spark: SparkSession, tables: str, least: float = 0.5) -> Dat
     gives no credential away.
     """
     docs = read_table(spark, tables, "documents").select("doc_id", "source", "text")
-    rows = scanned(docs, train(example_findings(spark))).select("doc_id", F.posexplode("found").alias("nth", "x"))
+    rows = scanned(docs, trained_on(spark, tables, docs)).select("doc_id", F.posexplode("found").alias("nth", "x"))
     return rows.select(
         "doc_id", "nth",
         F.left("x.value", F.lit(4)).alias("starts_with"),

@@ -52,9 +52,8 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark."""
-    forest = secrets.train(secrets.example_findings(spark))
-    return with_text(secrets.masked(docs, forest), F.col("text"))
+    """Replace credentials by a mark; the reviewed findings in ``sf_dir`` tell what they are."""
+    return with_text(secrets.masked(docs, secrets.trained_on(spark, sf_dir, docs)), F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecframe.storage import new_output_dir, write_table
@@ -13,17 +13,17 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns ``a`` and ``b`` of one type. Each round hangs every node's larger
     neighbours on its smallest neighbour, then does the same with its smaller ones, until
-    each component is a star. The number of rounds grows with the logarithm of the longest
-    chain. Every round's links are written to the shared folder, so a lost executor costs
+    each component is a star. The smallest neighbours come from partial minima and are joined
+    back, so the neighbours of one node can be spread over many tasks. The number of rounds
+    grows with the logarithm of the longest chain. Every round's links are written to the shared folder, so a lost executor costs
     one round at most, and the driver sees only a count and a checksum.
     """
     spark = links.sparkSession
-    around = Window.partitionBy("a")
 
     def hang(pairs: DataFrame, larger: bool) -> DataFrame:
         seen = pairs.union(pairs.select("b", "a")) if larger else pairs
-        least = F.least(F.col("a"), F.min("b").over(around))
-        stars = seen.select("a", "b", least.alias("least"))
+        least = seen.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
+        stars = seen.join(least, "a")
         if larger:
             made = stars.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         else:

@@ -76,6 +76,26 @@ def run_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(made)
 
 
+def shared_keys(ids: np.ndarray, keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows (set, key) over which the sets ``ids`` hang together as over all their ``keys``.
+
+    Only the smallest set of each key keeps it. Another set of that key gets a key of its own
+    instead, which it shares with the smallest one. So a key that very many sets have leaves
+    one row for each batch of sets.
+    """
+    flat = np.concatenate([np.zeros(0, np.uint64), *keys])
+    owner = np.repeat(ids, [len(x) for x in keys])
+    order = np.argsort(flat)
+    flat, owner = flat[order], owner[order]
+    starts = np.flatnonzero(np.concatenate([np.ones(len(flat[:1]), bool), flat[1:] != flat[:-1]]))
+    least = np.minimum.reduceat(owner, starts) if len(starts) else owner
+    leader = np.repeat(least, np.diff(np.append(starts, len(flat))))
+    apart = owner != leader
+    pairs = np.unique(np.stack([owner[apart], leader[apart]]), axis=1)
+    own = mixed(pairs[0].view(np.uint64), 11)
+    return np.concatenate([least, *pairs]), np.concatenate([flat[starts], own, own]).view(np.int64)
+
+
 def set_ids(sets: list[np.ndarray]) -> pa.Array:
     """One number for equal sets; null for an empty one."""
     return pa.array([int(mixed(x, 7).sum(dtype=np.uint64).astype(np.int64)) if len(x) else None for x in sets], pa.int64())
@@ -242,8 +262,10 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, bl
             sets = list(shingle_sets(batch["text"], size))
             ids = set_ids(sets)
             new = [i for i, x in enumerate(ids.to_pylist()) if x is not None and x not in seen and not seen.add(x)]
-            keys = [run_keys(sets[i], percent).view(np.int64) for i in new]
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(new, pa.int64())), pa.array(keys, pa.list_(pa.int64()))], ["set_id", "keys"])
+            kept = ids.take(pa.array(new, pa.int64())).to_numpy(zero_copy_only=False).astype(np.int64)
+            rows = shared_keys(kept, [run_keys(sets[i], percent) for i in new])
+            made = pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["set_id", "key"])
+            yield from (made.slice(i, 1 << 16) for i in range(0, len(made), 1 << 16))
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,8 +276,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, bl
 
     marked = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(mark, "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint")
     marked = write_table(marked, new_output_dir(spark, "jaccard"))
-    keys = docs.where("doc_id is not null").mapInArrow(runs, "set_id bigint, keys array<bigint>")
-    keys = keys.select("set_id", F.explode("keys").alias("key"))
+    keys = docs.where("doc_id is not null").mapInArrow(runs, "set_id bigint, key bigint")
     leader = keys.select(F.col("set_id").alias("a"), F.min("set_id").over(Window.partitionBy("key")).alias("b"))
     near = write_table(leader.where("a != b").distinct(), new_output_dir(spark, "jaccard"))
     groups = components(near).withColumnsRenamed({"node": "set_id", "component": "group"})

@@ -32,6 +32,7 @@ HIDDEN = re.compile(
     re.S | re.I | re.X,
 )
 BREAKS = re.compile(r"</?(?:p|div|br|hr|h[1-6]|li|ul|ol|tr|table|td|th|section|article|header|footer|nav|main|pre|blockquote)\b[^<>]*>", re.I)
+LINE_END = re.compile(r"<pre\b.*?(?:</pre\s*>|\Z)|[\r\n]+", re.S | re.I)
 TAG = re.compile(r"<[/!?a-zA-Z][^<>]*>")
 TITLE = re.compile(r"<title\b[^<>]*>(.*?)(?:</title|\Z)", re.S | re.I)
 LINK = re.compile(r"<a\b[^<>]*?\bhref\s*=\s*(?:\"([^\"<>]*)\"|'([^'<>]*)'|([^\s\"'<>]+))", re.I)
@@ -105,8 +106,12 @@ def content(body: bytes, headers: list[tuple[str, str]]) -> bytes:
 
 
 def plain_text(page: str) -> str:
-    """The visible text of an HTML page, a line for each block, without blank lines."""
-    text = unescape(TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page))))
+    """The visible text of an HTML page, a line for each block, without blank lines.
+
+    Line ends of the page itself are spaces, but for preformatted text.
+    """
+    page = LINE_END.sub(lambda found: found[0] if found[0][0] == "<" else " ", HIDDEN.sub(" ", page))
+    text = unescape(TAG.sub("", BREAKS.sub("\n", page)))
     lines = (" ".join(x.split()) for x in text.split("\n"))
     return "\n".join(x for x in lines if x)
 

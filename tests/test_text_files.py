@@ -1,5 +1,6 @@
 """Text files read in parts by several tasks. All lines are made up for the tests."""
 
+import gzip
 import random
 import re
 
@@ -7,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from vecframe.plans.studies import study_files_checked_load
+from vecframe.sources import files as S
 from vecframe.sources import lines as L
 from vecframe.sources.files import land_text_files
 
 
-@pytest.fixture
-def small_parts(spark):
-    """Files are split every 100 bytes, so line ends fall on both sides of the cuts."""
+@pytest.fixture(params=[0, 500, S._SMALL_FILE])
+def small_parts(spark, monkeypatch, request):
+    """Files are split every 100 bytes, so line ends fall on both sides of the cuts. No, some or all files are read whole."""
+    monkeypatch.setattr(S, "_SMALL_FILE", request.param)
     kept = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
     spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
     spark.conf.set("spark.sql.files.openCostInBytes", "1")
@@ -39,6 +42,32 @@ def test_lines_are_numbered_across_tasks(spark, small_parts, tmp_path):
     assert sorted(tuple(r) for r in land_text_files(spark, str(tmp_path)).collect()) == sorted(want)
 
 
+def test_files_read_whole_give_the_lines_of_those_read_in_parts(spark, monkeypatch, tmp_path):
+    mark = b"\xef\xbb\xbf"
+    files = {"mark": mark + b"a,1\r\n" + mark + b"b", "only mark": mark, "latin": "ä\rß\x85\x0b\u00a0\n\n".encode("latin-1"), "end": b"\r\n", "x.gz": gzip.compress(b"a\nb\n")}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+
+    def read():
+        return sorted(map(tuple, land_text_files(spark, str(tmp_path)).select("file_name", "line_no", F.hex(F.col("value").cast("binary"))).collect()))
+
+    whole = read()
+    monkeypatch.setattr(S, "_SMALL_FILE", 0)
+    assert whole == read() and len(whole) == 8
+
+
+def test_many_small_files_share_tasks(spark, tmp_path):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for i in range(1200):
+        (tmp_path / f"{i}.csv").write_text(f"d{i},1,2,3\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        lines = S.read_text_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() <= 1000 and lines.distinct().count() == 1200
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_records_that_do_not_fit_are_set_aside(spark, small_parts, tmp_path):
     fit = {
         "d1,1,2,3": ("d1", 1, 2, 3), '"d,""2""",1.5, -2e1 ,"3"': ('d,"2"', 1.5, -20, 3), ",,,": (None,) * 4, "d3,,  ,.5": ("d3", None, None, 0.5),

@@ -40,7 +40,11 @@ _CSV_READ = {
     "escape": '"',
     "multiLine": "true",
 }
-
+# Text files of up to this many bytes are read whole, unless their name says that they are packed.
+_SMALL_FILE = 1 << 20
+_PACKED = r"\.(bz2|deflate|gz|lz4|passthrough|snappy|zst)$"
+# Spark gives a task a few dozen small files, and each task writes files of its own. This many tasks share them.
+_SMALL_FILE_TASKS = 1000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -77,14 +81,35 @@ def name_within(spark: SparkSession, folder: str) -> Column:
     return F.substring(local, len(top.rstrip("/")) + 2, 1 << 30)
 
 
+def _lines_of_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the text files below ``folder``: ``file_name, part, place, value``.
+
+    ``part`` is the byte of the file at which a task began to read, and ``place`` counts up
+    over the lines of that part. Spark's text reader can split and unpack files, but takes
+    longer to open one than to read a thousand lines. So small files are read whole.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    file_name = name_within(spark, folder).alias("file_name")
+    small = (F.col("_metadata.file_size") <= _SMALL_FILE) & ~F.col("_metadata.file_name").rlike(_PACKED)
+    parts = reader.text(folder).where(~small).select(
+        file_name, F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("place"), "value"
+    )
+    # In this charset each byte is one character, so that text which isn't UTF-8 stays as it is.
+    text = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
+    files = reader.format("binaryFile").load(folder).where(small).select(file_name, text.alias("text"))
+    lines = F.split("text", r"(?>\r\n|\r|\n)(?!\z)", -1)  # the last line keeps its end
+    whole = files.coalesce(_SMALL_FILE_TASKS).where("text != ''").select("file_name", F.posexplode(lines).alias("place", "line"))
+    value = F.encode(F.rtrim("line", F.lit("\r\n")), "ISO-8859-1").cast("string")
+    return parts.union(whole.select("file_name", F.lit(0).cast("long"), F.col("place").cast("long"), value))
+
+
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The text files below ``folder`` as one row per line (``file_name, value``).
 
     A line ends at LF, CR or CR LF; blank lines are kept. Large files are split between
     tasks. ``file_name`` is the path below the folder.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
-    return lines.select(name_within(spark, folder).alias("file_name"), "value")
+    return _lines_of_files(spark, folder).select("file_name", "value")
 
 
 def land_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,14 +120,7 @@ def land_text_files(spark: SparkSession, folder: str) -> DataFrame:
     stored with the byte at which their part begins and their place in reading order. Then
     the lines of each part are counted, and those of earlier parts added to the place.
     """
-    landed = new_output_dir(spark, "landed_lines")
-    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
-        name_within(spark, folder).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("part"),
-        F.monotonically_increasing_id().alias("place"),
-        "value",
-    )
-    lines = write_table(lines, landed)
+    lines = write_table(_lines_of_files(spark, folder), new_output_dir(spark, "landed_lines"))
     parts = lines.groupBy("file_name", "part").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
     earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("n").over(earlier), F.lit(0))

@@ -140,10 +140,15 @@ def csv_cells(value: Column | str) -> Column:
     Double quotes enclose a cell, which may then hold commas and, doubled, quotes. An empty
     cell without quotes is null.
     """
+    return unquoted(csv_fields(value))
+
+
+def unquoted(fields: Column | str) -> Column:
+    """Cells as written without the quotes that enclose them; an empty one is null."""
     quoted = r'(?s)"(.*)"'
     return F.transform(
-        csv_fields(value),
-        lambda c: F.when(c.rlike(rf"\A{quoted}\z"), F.replace(F.regexp_extract(c, quoted, 1), F.lit('""'), F.lit('"'))).when(
+        fields,
+        lambda c: F.when(c.startswith('"') & c.rlike(rf"\A{quoted}\z"), F.replace(F.regexp_extract(c, quoted, 1), F.lit('""'), F.lit('"'))).when(
             c != "", c
         ),
     )
@@ -176,16 +181,19 @@ def study_records_checked(lines: DataFrame) -> DataFrame:
     exactly four cells, and each of the last three is empty or a decimal number, white space
     around it allowed. Of a record that doesn't fit nothing is bound. Blank lines give no row.
     """
-    numbers = {name: F.get("_c", i) for i, name in enumerate(("X1", "X2", "Y"), start=1)}
+    names = ("X1", "X2", "Y")
     unclosed = F.exists("_f", lambda c: c.startswith('"') & (F.regexp_count(c, F.lit('"')) % 2 == 1))
     fits = (F.size("_c") == 4) & ~unclosed
-    for cell in numbers.values():
-        fits = fits & (cell.isNull() | is_blank(cell) | parse_double(cell, trim=True).isNotNull())
-    rows = lines.where(~is_blank("value")).withColumns({"_c": csv_cells("value"), "_f": csv_fields("value")})
+    for i in range(1, 4):
+        cell = F.get("_c", i)
+        fits = fits & (F.get("_x", i - 1).isNotNull() | cell.isNull() | is_blank(cell))
+    # Each step is used several times by the next one, and worked out once.
+    rows = lines.where(~is_blank("value")).withColumn("_f", csv_fields("value")).withColumn("_c", unquoted("_f"))
+    rows = rows.withColumn("_x", F.array(*[parse_double(F.get("_c", i), trim=True) for i in range(1, 4)]))
     return rows.withColumn("_fits", fits).select(
         *[c for c in ID_COLS if c in lines.columns],
         F.when(F.col("_fits"), empty_to_null(F.get("_c", 0))).alias("id"),
-        *[F.when(F.col("_fits"), parse_double(cell, trim=True)).alias(name) for name, cell in numbers.items()],
+        *[F.when(F.col("_fits"), F.get("_x", i)).alias(name) for i, name in enumerate(names)],
         F.when(~F.col("_fits"), F.col("value")).alias("bad_record"),
     )
 
